@@ -32,8 +32,13 @@ from vitrine.operators import pages
 from vitrine.operators import reports
 from vitrine.operators import runlog
 from vitrine.operators import staging
-from vitrine.session import shared_dir
+from vitrine.plans import crawl, transform, warehouse
+from vitrine.plans.control_log import ControlLog, batch_id_for
+from vitrine.session import new_work_path, shared_dir
+from vitrine.sources import crawl_files, exports
 from vitrine.sources.tables import read_table
+from vitrine.sources.tables import table_path as read_table_path
+from vitrine.streaming import jobs as streams
 
 RUN_TIME = dt.datetime(2026, 2, 1, 0, 0, 0)
 MART_CUTOFF = dt.datetime(2025, 1, 20, 0, 0, 0)
@@ -291,9 +296,7 @@ def product_slug_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
-    from vitrine.plans.transform import stage_row_counts as counts
-
-    return counts(_t(spark, base, "listings"), _t(spark, base, "product_dim"), RUN_TIME)
+    return transform.stage_row_counts(_t(spark, base, "listings"), _t(spark, base, "product_dim"), RUN_TIME)
 
 
 # ---------------------------------------------------------------- run log
@@ -415,3 +418,171 @@ def resume_crawl_after_stop(spark: SparkSession, base: str) -> DataFrame:
     done = _t(spark, base, "listings").select(
         pages.cut_at(F.col("url"), "?").alias("url")).filter(F.col("url").isNotNull()).distinct()
     return deduped.join(done, "url", "left_anti").select("site_id", "url", "pos")
+
+
+# ---------------------------------------------------------------- files and plans
+
+
+def _workspace(spark: SparkSession, name: str) -> str:
+    return new_work_path(spark, name)
+
+
+def raw_text_landing(spark: SparkSession, base: str) -> DataFrame:
+    return exports.land_raw_text(_t(spark, base, "listings"), _workspace(spark, "general"))
+
+
+def json_sink_by_source(spark: SparkSession, base: str) -> DataFrame:
+    return crawl_files.write_json_by_source(_t(spark, base, "listings"),
+                                            _workspace(spark, "crawl_outputs"))
+
+
+def hub_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    staged = _staged(spark, base)
+    outputs = {
+        "staging": staged,
+        "dim_product": _t(spark, base, "product_dim"),
+        "dim_source": staged.select(staging.product_key("source").alias("source"))
+        .filter(F.col("source").isNotNull()).distinct(),
+        "dim_date": cal.date_dimension(spark),
+        "dim_price_history": reports.price_history(staged),
+    }
+    return exports.export_csv_hub(outputs, _workspace(spark, "hub"))
+
+
+def date_key_resync(spark: SparkSession, base: str) -> DataFrame:
+    calendar, days = _calendar(spark)
+    keyed = transform.resync_date_keys(_staged(spark, base), calendar, days)
+    written = transform.write_staging(keyed, _workspace(spark, "staging"))
+    return cal.date_key_resync_counts(written)
+
+
+def transform_history_run(spark: SparkSession, base: str) -> DataFrame:
+    ws = _workspace(spark, "transform")
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    result = transform.run_history_transform(_t(spark, base, "listings"),
+                                             _t(spark, base, "product_dim"), RUN_TIME, ws, log=log)
+    return result.dimension
+
+
+def transform_insert_only_run(spark: SparkSession, base: str) -> DataFrame:
+    ws = _workspace(spark, "transform_insert_only")
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    result = transform.run_insert_only_transform(
+        _t(spark, base, "listings"), _t(spark, base, "product_dim"), _t(spark, base, "etl_log"),
+        _t(spark, base, "etl_process"), RUN_TIME, ws, log=log)
+    return result.dimension.select(
+        "product_id", "product_name", "price", "source", "brand", "category", "crawled_at",
+        "effective_start", "effective_end", "is_current", "version_no")
+
+
+def replay_daily_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    ws = _workspace(spark, "replay")
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    dim = transform.replay_daily_snapshots(_t(spark, base, "listings"),
+                                           _t(spark, base, "product_dim"), RUN_TIME, ws, log)
+    return dim.select("product_id", "product_name", "price", "record_hash", "effective_start",
+                      "effective_end", "is_current", "version_no")
+
+
+def attribute_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    table = warehouse.attribute_dimensions(_staged(spark, base), _t(spark, base, "brand_dim"))
+    path = _workspace(spark, "attribute_dims")
+    table.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def warehouse_load(spark: SparkSession, base: str) -> DataFrame:
+    ws = _workspace(spark, "warehouse")
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    return warehouse.load_warehouse(_staged(spark, base), _t(spark, base, "product_dim"),
+                                    _t(spark, base, "brand_dim"), ws, log)
+
+
+def mart_refresh(spark: SparkSession, base: str) -> DataFrame:
+    ws = _workspace(spark, "mart")
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    return warehouse.refresh_mart(_t(spark, base, "product_dim"), _t(spark, base, "brand_dim"),
+                                  _t(spark, base, "mart_product"), _t(spark, base, "etl_log"),
+                                  ws, log=log)
+
+
+def product_report(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.build_product_report(_t(spark, base, "mart_product"),
+                                          _t(spark, base, "brand_dim"), _workspace(spark, "report"))
+
+
+def crawl_pages_to_listings(spark: SparkSession, base: str) -> DataFrame:
+    listings, _ = crawl.crawl_pages_to_listings(
+        _t(spark, base, "fetched_pages"), _t(spark, base, "site_config"),
+        _t(spark, base, "selector_config"), _t(spark, base, "field_mapping"),
+        _workspace(spark, "crawl_outputs"))
+    return listings
+
+
+def cross_source_product_match(spark: SparkSession, base: str) -> DataFrame:
+    extracted = crawl.extract_listings(
+        _t(spark, base, "fetched_pages"), _t(spark, base, "site_config"),
+        _t(spark, base, "selector_config"), _t(spark, base, "field_mapping"))
+    return reports.cross_source_product_match(_t(spark, base, "listings"), extracted)
+
+
+def nightly_run(spark: SparkSession, base: str) -> DataFrame:
+    ws = _workspace(spark, "nightly")
+    names = ("listings", "product_dim", "brand_dim", "mart_product", "etl_process",
+             "fetched_pages", "site_config", "selector_config", "field_mapping")
+    tables = {n: _t(spark, base, n) for n in names}
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    return crawl.nightly_run(tables, RUN_TIME, ws, log)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def listing_stream_to_staging(spark: SparkSession, base: str) -> DataFrame:
+    ws = _workspace(spark, "stream_staging")
+    schema = _t(spark, base, "listings").schema
+    query = streams.stream_listings_to_staging(spark, base, schema, f"{ws}/staging",
+                                               f"{ws}/checkpoint", RUN_TIME,
+                                               glob="listings.parquet")
+    query.awaitTermination()
+    staged = spark.read.parquet(f"{ws}/staging")
+    return staged.select("file_name", "record_no", "loaded_at", "product_name", "price",
+                         "source", "brand", "category", "crawled_at", "date_key")
+
+
+def run_log_stream_state(spark: SparkSession, base: str) -> DataFrame:
+    ws = _workspace(spark, "stream_runlog")
+    schema = _t(spark, base, "etl_log").schema
+    query = streams.stream_run_log_totals(spark, base, schema, f"{ws}/totals",
+                                          f"{ws}/checkpoint", glob="etl_log.parquet")
+    query.awaitTermination()
+    return streams.latest_rows(spark, f"{ws}/totals", ("process_id",)).select(
+        "process_id", "runs", "successes", "records_inserted", "records_updated", "latest_status")
+
+
+def hourly_price_watch(spark: SparkSession, base: str) -> DataFrame:
+    ws = _workspace(spark, "stream_prices")
+    schema = _t(spark, base, "listings").schema
+    streams.stream_listings_to_staging(spark, base, schema, f"{ws}/staging",
+                                       f"{ws}/checkpoint_staging", RUN_TIME,
+                                       glob="listings.parquet").awaitTermination()
+    staged_schema = spark.read.parquet(f"{ws}/staging").schema
+    streams.stream_hourly_prices(spark, f"{ws}/staging", staged_schema, f"{ws}/hourly",
+                                 f"{ws}/checkpoint_hourly").awaitTermination()
+    return streams.latest_rows(spark, f"{ws}/hourly", ("product_name", "window_start")).select(
+        "product_name", "window_start", "crawls", "min_price", "max_price", "last_price")
+
+
+def snapshot_stream_scd2(spark: SparkSession, base: str) -> DataFrame:
+    ws = _workspace(spark, "stream_dimension")
+    schema = _t(spark, base, "listings").schema
+    streams.stream_listings_to_staging(spark, base, schema, f"{ws}/staging",
+                                       f"{ws}/checkpoint_staging", RUN_TIME,
+                                       glob="listings.parquet").awaitTermination()
+    staged_schema = spark.read.parquet(f"{ws}/staging").schema
+    streams.stream_snapshots_into_dimension(
+        spark, f"{ws}/staging", staged_schema, f"{ws}/dims",
+        read_table_path(base, "product_dim"), f"{ws}/quarantine",
+        f"{ws}/checkpoint_dims").awaitTermination()
+    return streams.current_dimension_version(spark, f"{ws}/dims",
+                                             read_table_path(base, "product_dim"))

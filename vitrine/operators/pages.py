@@ -217,7 +217,7 @@ def label_fields(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     joined = pairs.join(rules, "site_id", "left")
     label = F.col("label")
     matched = F.filter(F.coalesce(F.col("field_rules"), F.array()), lambda r: _rule_matches(label, r))
-    return joined.withColumn("field", F.element_at(matched, 1)["field"]).drop("field_rules")
+    return joined.withColumn("field", F.try_element_at(matched, F.lit(1))["field"]).drop("field_rules")
 
 
 def spec_label_mapping(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

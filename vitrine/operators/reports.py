@@ -190,3 +190,38 @@ def product_slug_key(listings: DataFrame) -> DataFrame:
         .filter(F.col("url").isNotNull() | F.col("product_name").isNotNull())
     base = F.coalesce(url_path_base("url"), strip("product_name"))
     return pairs.select("url", "product_name", slugify(base).alias("slug"))
+
+
+def product_match_key(name: Column | str) -> Column:
+    """Cross-site product key: decorations removed, accents folded, words joined by '-'.
+
+    'Điện thoại iPhone 28 Pro+ 8GB 256GB Đỏ' and 'iPhone 28 Pro+ 8GB 256GB Đỏ |
+    Chính hãng VN/A' both give 'iphone-28-pro-8gb-256gb-do', the same words a
+    product URL's last path segment carries.
+    """
+    return slugify(match_key(name))
+
+
+def cross_source_product_match(listings: DataFrame, page_listings: DataFrame) -> DataFrame:
+    """Listings of all sources grouped under one product key.
+
+    One row per (product_key, source, product_name) with its listing count
+    and the number of sources sharing the key; keys seen at two or more
+    sources are the cross-source matches. Matching is an exact join on the
+    normalised key, so it never compares listings pairwise.
+    """
+    from vitrine.operators.staging import clean_source
+
+    def shape(df: DataFrame) -> DataFrame:
+        return df.select(F.lower(clean_source("source")).alias("source"),
+                         strip("product_name").alias("product_name")) \
+            .filter(F.col("product_name").isNotNull() & (F.col("product_name") != ""))
+
+    rows = shape(listings).unionByName(shape(page_listings))
+    keyed = rows.withColumn("product_key", product_match_key("product_name")) \
+        .filter(F.col("product_key").isNotNull())
+    per_name = keyed.groupBy("product_key", "source", "product_name").agg(
+        F.count("*").cast("bigint").alias("listings"))
+    w = Window.partitionBy("product_key")
+    return per_name.withColumn(
+        "sources", F.size(F.collect_set("source").over(w)).cast("bigint"))

@@ -1,15 +1,40 @@
-"""The transform stage: raw listings to staging to the versioned product dimension."""
+"""The transform stage: raw listings to staging to the versioned product dimension.
+
+Two load modes exist:
+
+- history (:func:`run_history_transform`): the snapshot's newest row per
+  product is merged as a slowly changing dimension of type 2, closing
+  changed versions and inserting successors;
+- insert-only (:func:`run_insert_only_transform`): only product names the
+  dimension has never held are appended, and prices are stored parsed.
+
+Each run writes staging and the next dimension to new paths below a
+workspace folder and never overwrites a table it reads, so a failed or
+repeated run leaves earlier tables intact. Counts are logged per stage.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.price import price_value
+from vitrine.operators import calendar as cal
 from vitrine.operators import dimensions as dims
+from vitrine.operators import runlog
 from vitrine.operators import staging
 from vitrine.operators.combine import one_row
+from vitrine.plans.control_log import FAILED, SUCCESS, ControlLog
+
+
+@dataclass
+class TransformResult:
+    staging: DataFrame
+    dimension: DataFrame | None
+    counts: dict[str, int]
 
 
 def stage_row_counts(listings: DataFrame, dim: DataFrame, run_time: dt.datetime) -> DataFrame:
@@ -29,5 +54,164 @@ def stage_row_counts(listings: DataFrame, dim: DataFrame, run_time: dt.datetime)
     counts = one_row([read, snap], ("rows_read", "rows_dropped", "snapshot_rows",
                                     "inserted", "expired"))
     return counts.select(
-        "rows_read", "rows_dropped", (F.col("rows_read") - F.col("rows_dropped")).alias("rows_staged"),
+        "rows_read", "rows_dropped",
+        (F.col("rows_read") - F.col("rows_dropped")).alias("rows_staged"),
         "snapshot_rows", "inserted", "expired")
+
+
+def resync_date_keys(staged: DataFrame, calendar: DataFrame, days: int) -> DataFrame:
+    """Staged rows with ``date_key`` replaced by the calendar key of the crawl day (NULL if none)."""
+    cal_side = cal.calendar_side(calendar.select(F.col("full_date").alias("_day"),
+                                                 F.col("date_sk").alias("_sk")), days)
+    joined = staged.join(cal_side, F.to_date(staged["crawled_at"]) == cal_side["_day"], "left")
+    return joined.withColumn("date_key", F.col("_sk")).drop("_day", "_sk")
+
+
+def write_staging(staged: DataFrame, path: str) -> DataFrame:
+    """Replace staging in one write at ``path`` and return the written table."""
+    staged.write.mode("errorifexists").parquet(path)
+    return staged.sparkSession.read.parquet(path)
+
+
+def _first_row(df: DataFrame) -> dict[str, int]:
+    row = df.first()
+    return {k: int(v or 0) for k, v in row.asDict().items()}
+
+
+def run_history_transform(listings: DataFrame, dim: DataFrame, run_time: dt.datetime,
+                          workspace: str, day: dt.date | None = None, stage_only: bool = False,
+                          log: ControlLog | None = None,
+                          calendar_range: tuple[dt.date, dt.date] = (cal.CALENDAR_START,
+                                                                      cal.CALENDAR_END)
+                          ) -> TransformResult:
+    """One daily history run: stage, key to the calendar, snapshot and merge.
+
+    Writes ``<workspace>/staging`` and ``<workspace>/dim_product``. With
+    ``stage_only`` it stops after staging. On error, runs still open in
+    ``log`` are marked failed and the error is raised again.
+    """
+    spark = listings.sparkSession
+    calendar = cal.date_dimension(spark, *calendar_range)
+    days = cal.calendar_days(*calendar_range)
+    etl_id = log.start(runlog.TRANSFORM, "general", "stg_products") if log else None
+    try:
+        counts: dict[str, int] = {}
+        staged = staging.stage_listings(listings, run_time)
+        keyed = resync_date_keys(staged, calendar, days)
+        written = write_staging(keyed, f"{workspace}/staging")
+        counts.update(_first_row(written.agg(
+            F.count("*").alias("rows_staged"),
+            F.count_if(F.col("date_key").isNull()).alias("date_key_misses"))))
+        if log:
+            log.finish(etl_id, SUCCESS, counts["rows_staged"], 0, 0)
+        if stage_only:
+            return TransformResult(written, None, counts)
+
+        etl_id = log.start(runlog.LOAD_WAREHOUSE, "stg_products", "dim_product") if log else None
+        latest = dims.latest_per_product(staging.snapshot_for_date(written, day))
+        merged, labelled = dims.scd2_merge(dim, latest, calendar, days)
+        counts.update(_first_row(dims.merge_counts(labelled)))
+        path = f"{workspace}/dim_product"
+        merged.write.mode("errorifexists").parquet(path)
+        if log:
+            log.finish(etl_id, SUCCESS, counts["inserted"], counts["expired"], 0)
+        return TransformResult(written, spark.read.parquet(path), counts)
+    except Exception as exc:
+        if log:
+            log.fail_open(str(exc)[:1000])
+        raise
+
+
+def run_insert_only_transform(listings: DataFrame, dim: DataFrame, etl_log: DataFrame,
+                              processes: DataFrame, run_time: dt.datetime, workspace: str,
+                              log: ControlLog | None = None) -> TransformResult:
+    """The insert-only variant: parsed prices in staging, only unseen names appended.
+
+    The run starts only when the latest Load_Staging run succeeded (an empty
+    log passes). The result is every dimension row plus the appended ones,
+    with ``price`` parsed on every row.
+    """
+    gate = runlog.upstream_status(etl_log, processes).filter(
+        F.col("process_id") == runlog.LOAD_STAGING).select("ok").first()
+    if gate is not None and gate["ok"] is False:
+        raise RuntimeError("the latest Load_Staging run did not succeed")
+    spark = listings.sparkSession
+    etl_id = log.start(runlog.TRANSFORM, "general", "dim_product") if log else None
+    try:
+        staged = staging.stage_listings(listings, run_time)
+        typed = write_staging(staged.withColumn("price", price_value("price")),
+                              f"{workspace}/staging")
+        latest = dims.latest_per_product(staging.snapshot_for_date(staged))
+        added = dims.insert_only_rows(latest, dim)
+        rows = added.select(
+            *[F.col(c) if c in added.columns else F.lit(None).cast(dim.schema[c].dataType).alias(c)
+              for c in dims.DIM_COLUMNS])
+        result = dim.select(*dims.DIM_COLUMNS).unionByName(rows) \
+            .withColumn("price", price_value("price"))
+        path = f"{workspace}/dim_product"
+        result.write.mode("errorifexists").parquet(path)
+        written = spark.read.parquet(path)
+        inserted = written.count() - dim.count()
+        if log:
+            log.finish(etl_id, SUCCESS, inserted, 0, 0)
+        return TransformResult(typed, written, {"inserted": inserted})
+    except Exception as exc:
+        if log:
+            log.fail_open(str(exc)[:1000])
+        raise
+
+
+def crawl_days(staged: DataFrame) -> list[dt.date]:
+    """Distinct crawl days, ascending; one value per day reaches the driver."""
+    rows = staged.select(F.to_date("crawled_at").alias("d")).distinct().orderBy("d").collect()
+    return [r["d"] for r in rows if r["d"] is not None]
+
+
+def replay_daily_snapshots(listings: DataFrame, dim: DataFrame, run_time: dt.datetime,
+                           workspace: str, log: ControlLog, days_per_run: int = 31,
+                           calendar_range: tuple[dt.date, dt.date] = (cal.CALENDAR_START,
+                                                                       cal.CALENDAR_END)
+                           ) -> DataFrame:
+    """The dimension after applying every crawl day's snapshot in day order.
+
+    Days are processed in runs of ``days_per_run`` consecutive crawl days;
+    within a run the one-pass history merge gives the same versions and ids
+    as merging each day separately (ids ranked by day, then name). After
+    each run its dimension is written and its last day is logged as a
+    successful Transform run, so a restart resumes from the first day not
+    yet logged.
+    """
+    spark = listings.sparkSession
+    calendar = cal.date_dimension(spark, *calendar_range)
+    days_total = cal.calendar_days(*calendar_range)
+    staged = staging.stage_listings(listings, run_time)
+    staged_path = f"{workspace}/staging"
+    written = write_staging(staged, staged_path)
+    days = crawl_days(written)
+
+    done = log.table().filter((F.col("process_id") == runlog.TRANSFORM)
+                              & (F.col("status") == SUCCESS)
+                              & F.col("target_table").startswith("dim_product@"))
+    finished = [r["target_table"] for r in done.select("target_table").collect()]
+    current = dim
+    last_done = None
+    if finished:
+        last_done = max(dt.date.fromisoformat(t.split("@", 1)[1]) for t in finished)
+        current = spark.read.parquet(f"{workspace}/dim_product@{last_done.isoformat()}")
+    pending = [d for d in days if last_done is None or d > last_done]
+    for start in range(0, len(pending), days_per_run):
+        chunk = pending[start:start + days_per_run]
+        target = f"dim_product@{chunk[-1].isoformat()}"
+        etl_id = log.start(runlog.TRANSFORM, "stg_products", target)
+        try:
+            rows = staging.snapshot_for_date(written).filter(
+                F.to_date("crawled_at").between(F.lit(chunk[0]), F.lit(chunk[-1])))
+            merged, _ = dims.scd2_history(current, rows, calendar, days_total)
+            path = f"{workspace}/{target}"
+            merged.write.mode("errorifexists").parquet(path)
+            current = spark.read.parquet(path)
+            log.finish(etl_id, SUCCESS, 0, 0, 0)
+        except Exception as exc:
+            log.finish(etl_id, FAILED, 0, 0, 0, str(exc)[:1000])
+            raise
+    return current
