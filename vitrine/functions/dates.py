@@ -31,10 +31,11 @@ def _layout_value(s: Column, pattern: str, groups: tuple[int, ...]) -> Column:
     def part(g: int) -> Column:
         if g == 0:
             return F.lit(0)
-        return F.regexp_extract(s, pattern, g).cast("int")
+        return F.regexp_extract(s, pattern, g).try_cast("int")
 
     y, mo, d, h, mi, se = (part(g) for g in groups)
-    return F.when(s.rlike(pattern), F.try_make_timestamp_ntz(y, mo, d, h, mi, se))
+    # make_timestamp reads second 60 as the next minute; a clock never shows it.
+    return F.when(s.rlike(pattern) & (se <= 59), F.try_make_timestamp_ntz(y, mo, d, h, mi, se))
 
 
 def parse_crawl_date(text: Column | str) -> Column:

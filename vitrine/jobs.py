@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions import duck
 from vitrine.functions.dates import normalize_date_key
 from vitrine.functions.price import mart_price, price_value
 from vitrine.functions.text import brand_from_name, category_from_name
@@ -586,3 +587,342 @@ def snapshot_stream_scd2(spark: SparkSession, base: str) -> DataFrame:
         f"{ws}/checkpoint_dims").awaitTermination()
     return streams.current_dimension_version(spark, f"{ws}/dims",
                                              read_table_path(base, "product_dim"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the landed tables (registered as views under their
+# names) that state what each query returns a second time, with the same
+# parameters as the jobs above. Tests compare each job with its statement.
+
+_S = duck.staged_listings()
+_LATEST = duck.latest_per_product()
+_CHANGES = duck.change_detection()
+_CAL = duck.calendar()
+_WS = duck.strip
+
+STAGE_LISTINGS_SQL = f"SELECT * FROM {_S} s"
+
+JUNK_FILTER_SQL = f"""
+SELECT file_name, record_no, loaded_at, product_name, {duck.junk('product_name')} AS is_junk
+FROM listings"""
+
+NULL_TOKENS_SQL = f"""
+SELECT file_name, record_no, loaded_at, {duck.null_word('product_name')} AS product_name,
+  {duck.null_word('price')} AS price, {duck.null_word('os')} AS os,
+  {duck.null_word('ram')} AS ram, {duck.source('source')} AS source
+FROM listings"""
+
+BRAND_FROM_NAME_SQL = f"""
+SELECT product_name, {duck.brand('product_name')} AS brand
+FROM (SELECT DISTINCT product_name FROM listings WHERE product_name IS NOT NULL)"""
+
+CATEGORY_FROM_NAME_SQL = f"""
+SELECT product_name, {duck.category('product_name')} AS category
+FROM (SELECT DISTINCT product_name FROM listings WHERE product_name IS NOT NULL)"""
+
+PRICE_NORMALIZE_SQL = f"""
+SELECT price, {duck.price('price')} AS price_value
+FROM (SELECT DISTINCT price FROM listings WHERE price IS NOT NULL)"""
+
+MART_PRICE_SQL = f"""
+SELECT price, {duck.mart_price('price')} AS mart_price FROM (SELECT DISTINCT price FROM listings)"""
+
+CRAWL_STAMP_SQL = f"""
+SELECT crawl_date, coalesce(ts, {duck.RUN_TIME_SQL}) AS crawled_at,
+  CAST(strftime(coalesce(ts, {duck.RUN_TIME_SQL}), '%Y%m%d') AS INTEGER) AS date_key,
+  ts IS NOT NULL AS parsed
+FROM (SELECT crawl_date, {duck.crawl_ts('crawl_date')} AS ts
+      FROM (SELECT DISTINCT crawl_date FROM listings))"""
+
+DATE_KEY_NORMALIZE_SQL = f"""
+SELECT k AS date_key_text,
+  CASE WHEN lower({_WS("regexp_replace(k, '[.]0$', '')")}) IN ('', 'nan', 'none', 'nat', 'null')
+       THEN NULL ELSE {_WS("regexp_replace(k, '[.]0$', '')")} END AS date_key
+FROM (SELECT DISTINCT CAST(date_key AS VARCHAR) AS k FROM product_dim
+      UNION SELECT DISTINCT CAST(date_key AS VARCHAR) FROM mart_product)"""
+
+RECORD_HASH_SQL = f"""
+SELECT file_name, record_no, loaded_at, {duck.record_hash()} AS record_hash FROM {_S} s"""
+
+SNAPSHOT_FOR_DATE_SQL = f"""
+SELECT file_name, record_no, loaded_at, product_name, crawled_at, {duck.record_hash()} AS record_hash
+FROM {_S} s WHERE product_name IS NOT NULL"""
+
+STAGING_TYPE_CHECK_SQL = f"""
+SELECT "column", rule, violations FROM (
+  SELECT 'product_name' AS "column", 'too_long' AS rule, count_if(length(product_name) > 255) AS violations FROM {_S} s
+  UNION ALL SELECT 'price', 'too_long', count_if(length(price) > 50) FROM {_S} s
+  UNION ALL SELECT 'source', 'too_long', count_if(length(source) > 100) FROM {_S} s
+  UNION ALL SELECT 'brand', 'too_long', count_if(length(brand) > 50) FROM {_S} s
+  UNION ALL SELECT 'category', 'too_long', count_if(length(category) > 50) FROM {_S} s
+  UNION ALL SELECT 'network_support', 'too_long', count_if(length(network_support) > 10) FROM {_S} s
+  UNION ALL SELECT 'os', 'too_long', count_if(length(os) > 50) FROM {_S} s
+  UNION ALL SELECT 'date_key', 'too_long', count_if(length(CAST(date_key AS VARCHAR)) > 8) FROM {_S} s
+  UNION ALL SELECT 'price', 'not_decimal', count_if(price IS NOT NULL AND {duck.price('price')} IS NULL) FROM {_S} s
+) WHERE violations > 0"""
+
+_FIELDS = ["url", "product_name", "price", "screen_tech", "camera_back", "camera_front", "chip",
+           "sim", "network_support", "ram", "rom", "battery", "os", "ip_rating"]
+FIELD_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT source, '{f}' AS field, count(*) AS rows, count({f}) AS filled, "
+    f"100.0 * count({f}) / count(*) AS filled_pct FROM {_S} s GROUP BY source" for f in _FIELDS)
+
+DUPLICATE_LISTING_REPORT_SQL = """
+SELECT file_name, count(DISTINCT loaded_at) AS loads, count(*) AS rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM listings d WHERE d.file_name = l.file_name)) AS exact_repeats,
+  count(DISTINCT record_no) AS distinct_records
+FROM listings l GROUP BY file_name
+HAVING count(DISTINCT loaded_at) > 1
+   OR count(*) > (SELECT count(*) FROM (SELECT DISTINCT * FROM listings d WHERE d.file_name = l.file_name))"""
+
+DATE_KEY_LOOKUP_SQL = f"""
+SELECT s.file_name, s.record_no, s.loaded_at, s.crawled_at, c.date_sk AS date_key
+FROM {_S} s LEFT JOIN {_CAL} c ON CAST(s.crawled_at AS DATE) = c.full_date"""
+
+DATE_KEY_MISSES_SQL = f"""
+SELECT CAST(s.crawled_at AS DATE) AS day, count(*) AS rows
+FROM {_S} s LEFT JOIN {_CAL} c ON CAST(s.crawled_at AS DATE) = c.full_date
+WHERE c.full_date IS NULL GROUP BY 1"""
+
+DATE_KEY_RESYNC_SQL = f"""
+SELECT count(*) AS rows, count(c.date_sk) AS keyed, count(*) - count(c.date_sk) AS missing
+FROM {_S} s LEFT JOIN {_CAL} c ON CAST(s.crawled_at AS DATE) = c.full_date"""
+
+LATEST_PER_PRODUCT_SQL = f"""
+SELECT product_name, url, price, source, brand, category, crawled_at, file_name, record_no,
+  loaded_at, record_hash FROM {_LATEST} lp"""
+
+CURRENT_DIMENSION_SQL = f"SELECT * FROM {duck.current_dimension()} c"
+
+CHANGE_DETECTION_SQL = f"""
+SELECT product_name, change, current_product_id, current_version_no, record_hash, crawled_at
+FROM {_CHANGES} ch"""
+
+CHANGE_SUMMARY_SQL = f"""
+SELECT
+  (SELECT count(*) FROM {_CHANGES} a) AS total_stg,
+  (SELECT count(*) FROM product_dim WHERE is_current = 1) AS dim_current,
+  (SELECT count(*) FROM {_CHANGES} a WHERE change = 'new') AS new_records,
+  (SELECT count(*) FROM {_CHANGES} a WHERE change = 'changed') AS changed_records,
+  (SELECT count(*) FROM product_dim d WHERE d.is_current = 1 AND {_WS('d.product_name')} IN
+     (SELECT product_name FROM {_CHANGES} a WHERE change = 'changed')) AS expire_candidates,
+  (SELECT count(*) FROM {_CHANGES} a WHERE change = 'unchanged') AS unchanged"""
+
+CHANGE_SAMPLE_SQL = f"""
+SELECT product_name, change, price FROM {_CHANGES} ch WHERE change <> 'unchanged'
+ORDER BY product_name COLLATE C LIMIT {SAMPLE_N}"""
+
+_INSERTED = f"""(
+  SELECT ch.*, (SELECT max(product_id) FROM product_dim)
+      + row_number() OVER (ORDER BY product_name COLLATE C) AS product_id_new,
+    coalesce((SELECT max(version_no) FROM product_dim d
+              WHERE {_WS('d.product_name')} = ch.product_name), 0) + 1 AS version_no_new
+  FROM {_CHANGES} ch WHERE change <> 'unchanged'
+)"""
+
+SURROGATE_KEYS_SQL = f"SELECT product_name, product_id_new AS product_id FROM {_INSERTED} i"
+
+SCD2_MERGE_SQL = f"""
+SELECT d.product_id, d.product_name, d.price, d.record_hash, d.effective_start,
+  CASE WHEN d.is_current = 1 AND ch.change = 'changed' THEN ch.crawled_at ELSE d.effective_end END AS effective_end,
+  CASE WHEN d.is_current = 1 AND ch.change = 'changed' THEN 0 ELSE d.is_current END AS is_current,
+  d.version_no, d.date_key
+FROM product_dim d LEFT JOIN {_CHANGES} ch ON {_WS('d.product_name')} = ch.product_name
+UNION ALL
+SELECT i.product_id_new, i.product_name, i.price, i.record_hash, i.crawled_at, NULL, 1,
+  CAST(i.version_no_new AS INTEGER), c.date_sk
+FROM {_INSERTED} i LEFT JOIN {_CAL} c ON CAST(i.crawled_at AS DATE) = c.full_date"""
+
+INSERT_ONLY_MERGE_SQL = f"""
+SELECT product_name, (SELECT max(product_id) FROM product_dim)
+    + row_number() OVER (ORDER BY product_name COLLATE C) AS product_id,
+  {duck.price('price')} AS price_value, crawled_at, 1 AS version_no, 1 AS is_current,
+  crawled_at AS effective_start, CAST(NULL AS TIMESTAMP) AS effective_end
+FROM {_LATEST} lp
+WHERE product_name NOT IN (SELECT {_WS('product_name')} FROM product_dim WHERE product_name IS NOT NULL)"""
+
+LATE_LISTING_QUARANTINE_SQL = f"""
+SELECT s.file_name, s.record_no, s.loaded_at, {_WS('s.product_name')} AS product_name, s.crawled_at,
+  c.effective_start AS current_start
+FROM {_S} s JOIN {duck.current_dimension()} c ON {_WS('s.product_name')} = c.product_name
+WHERE s.crawled_at < c.effective_start"""
+
+BRAND_KEY_LOOKUP_SQL = f"""
+SELECT b.brand, coalesce(k.brand_key, 0) AS brand_key
+FROM (SELECT DISTINCT brand FROM product_dim) b LEFT JOIN {duck.brand_keys()} k
+  ON lower(b.brand) = k.brand_lc"""
+
+MART_PROJECTION_SQL = f"""
+SELECT d.product_id, d.product_name, coalesce(k.brand_key, 0) AS brand_key, d.category,
+  {duck.mart_price('d.price')} AS price, d.chip AS cpu, d.ram, d.rom AS storage, d.os,
+  d.screen_tech AS screen_size, d.battery, d.crawled_at AS date_collected, d.date_key,
+  d.effective_end AS expired_dt
+FROM product_dim d LEFT JOIN {duck.brand_keys()} k ON lower(d.brand) = k.brand_lc"""
+
+INCREMENTAL_EXTRACT_SQL = f"""
+SELECT product_id, product_name, crawled_at, effective_end, is_current FROM product_dim
+WHERE crawled_at >= TIMESTAMP '{MART_CUTOFF.isoformat(sep=" ")}'
+   OR effective_end >= TIMESTAMP '{MART_CUTOFF.isoformat(sep=" ")}'"""
+
+MART_UPSERT_SQL = f"""
+SELECT product_id, product_name, brand_key, price, expired_dt FROM ({MART_PROJECTION_SQL}) src
+UNION ALL
+SELECT product_id, product_name, brand_key, price, expired_dt FROM mart_product
+WHERE product_id NOT IN (SELECT product_id FROM product_dim)"""
+
+PRODUCT_STAR_VIEW_SQL = f"""
+SELECT m.product_id, m.product_name, m.price, m.cpu, m.ram, m.storage, m.os, b.brand_name, c.full_date
+FROM mart_product m LEFT JOIN brand_dim b ON m.brand_key = b.brand_key
+LEFT JOIN {_CAL} c ON m.date_key = c.date_sk"""
+
+PRODUCTS_BY_BRAND_SQL = f"""
+SELECT brand_name, count(*) AS products FROM ({PRODUCT_STAR_VIEW_SQL}) v
+WHERE brand_name IS NOT NULL GROUP BY brand_name"""
+
+OS_DISTRIBUTION_SQL = f"""
+SELECT os, products, ((products * 2000 + total) // (total * 2)) / 10.0 AS share_pct FROM (
+  SELECT os, count(*) AS products, sum(count(*)) OVER () AS total
+  FROM ({PRODUCT_STAR_VIEW_SQL}) v WHERE os IS NOT NULL GROUP BY os)"""
+
+URL_BRAND_COUNTS_SQL = f"""
+SELECT {duck.url_brand('url')} AS brand, count(*) AS listings FROM listings GROUP BY 1"""
+
+_PRICED = f"(SELECT *, {duck.price('price')} AS price_value FROM {_S} s WHERE {duck.price('price')} IS NOT NULL)"
+
+PRICE_CHANGE_EVENTS_SQL = f"""
+SELECT product_name, source, changed_at, old_price, new_price,
+  CAST(100.0 * (new_price - old_price) / old_price AS DOUBLE) AS pct_change FROM (
+  SELECT k AS product_name, source, crawled_at AS changed_at, price_value AS new_price,
+    lag(price_value) OVER (PARTITION BY k, source ORDER BY crawled_at, loaded_at, file_name, record_no) AS old_price
+  FROM (SELECT DISTINCT {_WS('product_name')} AS k, source, crawled_at, loaded_at, file_name,
+          record_no, price_value FROM {_PRICED} p WHERE {_WS('product_name')} <> '')
+) WHERE old_price IS NOT NULL AND old_price <> new_price"""
+
+_MATCH = ("regexp_replace(regexp_replace(regexp_replace(lower(nfc_normalize(product_name)), "
+          "'^điện thoại ', ''), '(?s)[|].*$', ''), '" + duck.WS + "+', ' ', 'g')")
+
+CROSS_SOURCE_PRICE_GAP_SQL = f"""
+SELECT match_key, count(*) AS sources, min(price) AS min_price, max(price) AS max_price,
+  CAST(max(price) - min(price) AS DECIMAL(15,2)) AS gap,
+  arg_min(source, (price, source)) AS cheapest_source
+FROM (
+  SELECT match_key, source, arg_max(price_value, (crawled_at, loaded_at, file_name, record_no)) AS price
+  FROM (SELECT *, {_WS(_MATCH)} AS match_key FROM {_PRICED} p WHERE source IS NOT NULL)
+  GROUP BY match_key, source)
+GROUP BY match_key HAVING count(*) >= 2"""
+
+PRICE_TREND_BY_BRAND_MONTH_SQL = f"""
+SELECT brand, category, c.calendar_year_month, count(*) AS listings,
+  count(DISTINCT {_WS('product_name')}) AS products, min(price_value) AS min_price,
+  max(price_value) AS max_price, avg(CAST(price_value AS DOUBLE)) AS avg_price
+FROM {_PRICED} p LEFT JOIN {_CAL} c ON CAST(p.crawled_at AS DATE) = c.full_date
+GROUP BY 1, 2, 3"""
+
+TOP_LISTED_PRODUCTS_SQL = f"""
+SELECT source, CAST(rank AS INTEGER) AS rank, product_name, listings FROM (
+  SELECT source, product_name, listings,
+    row_number() OVER (PARTITION BY source ORDER BY listings DESC, product_name COLLATE C) AS rank
+  FROM (SELECT source, {_WS('product_name')} AS product_name, count(*) AS listings
+        FROM {_S} s GROUP BY 1, 2)
+) WHERE rank <= {TOP_K}"""
+
+PRICE_HISTORY_SQL = f"""
+SELECT product_name, source, day, price, {duck.price('price')} AS price_value, listings FROM (
+  SELECT {_WS('product_name')} AS product_name, source, CAST(crawled_at AS DATE) AS day,
+    arg_max_null(price, (crawled_at, loaded_at, file_name, record_no)) AS price, count(*) AS listings
+  FROM {_S} s WHERE {_WS('product_name')} <> '' GROUP BY 1, 2, 3)"""
+
+ATTRIBUTE_KEY_REPORT_SQL = f"""
+SELECT a.brand, a.category, a.listings, a.products, coalesce(k.brand_key, 0) AS brand_key
+FROM (SELECT brand, category, count(*) AS listings, count(DISTINCT {_WS('product_name')}) AS products
+      FROM {_S} s GROUP BY 1, 2) a
+LEFT JOIN {duck.brand_keys()} k ON lower(a.brand) = k.brand_lc"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM listings) AS rows_read,
+  (SELECT count_if({duck.junk('product_name')}) FROM listings) AS rows_dropped,
+  (SELECT count(*) FROM {_S} s) AS rows_staged,
+  (SELECT count(*) FROM {_CHANGES} a) AS snapshot_rows,
+  (SELECT count(*) FROM {_CHANGES} a WHERE change <> 'unchanged') AS inserted,
+  (SELECT count(*) FROM {_CHANGES} a WHERE change = 'changed') AS expired"""
+
+RUN_LOG_STATE_SQL = f"""
+SELECT etl_id, batch_id, process_name, status, records_inserted, records_updated, records_skipped,
+  start_time, end_time, duration_s, open, error_short FROM {duck.run_rows()} r"""
+
+STAGE_RUN_DURATIONS_SQL = f"""
+SELECT process_id, any_value(process_name) AS process_name, count(*) AS runs,
+  count_if(status = 'success') AS successes, count_if(status = 'failed') AS failures,
+  count_if(open) AS open, avg(duration_s) AS avg_duration_s, max(duration_s) AS max_duration_s
+FROM {duck.run_rows()} r GROUP BY process_id"""
+
+LATEST_SUCCESSFUL_BATCH_SQL = """
+SELECT process_id, batch_id, etl_id, start_time, end_time, records_inserted, records_updated FROM (
+  SELECT *, row_number() OVER (PARTITION BY process_id ORDER BY
+    CASE WHEN process_id <= 3 THEN start_time ELSE end_time END DESC NULLS LAST, etl_id DESC) AS rn
+  FROM etl_log WHERE lower(status) = 'success') WHERE rn = 1"""
+
+BATCH_FILES_SQL = """
+SELECT batch_id, process_id, CAST(file_rank AS INTEGER) AS file_rank, file_name FROM (
+  SELECT batch_id, process_id,
+    CASE WHEN process_id = 1 THEN target_table ELSE source_table END AS file_name,
+    row_number() OVER (PARTITION BY batch_id, process_id ORDER BY start_time DESC, etl_id DESC) AS file_rank
+  FROM etl_log WHERE lower(status) = 'success' AND process_id IN (1, 2)) WHERE file_rank <= 2"""
+
+UPSTREAM_STATUS_SQL = """
+SELECT p.process_id, l.latest_status,
+  CASE WHEN l.latest_status IS NULL THEN NULL ELSE l.latest_status = 'success' END AS ok
+FROM etl_process p LEFT JOIN (
+  SELECT process_id, arg_max(lower(status), (start_time, etl_id)) AS latest_status
+  FROM etl_log GROUP BY process_id) l ON p.process_id = l.process_id"""
+
+MART_STALENESS_SQL = """
+SELECT dwh AS last_dwh_success, mart AS last_mart_success,
+  coalesce(dwh IS NOT NULL AND (mart IS NULL OR mart < dwh), false) AS stale
+FROM (SELECT max(end_time) FILTER (WHERE lower(status) = 'success' AND process_id = 4) AS dwh,
+             max(end_time) FILTER (WHERE lower(status) = 'success' AND process_id = 5) AS mart
+      FROM etl_log)"""
+
+CHANGED_TABLES_SQL = """
+SELECT batch_id, target_table, changed FROM (
+  SELECT batch_id, target_table,
+    arg_max(coalesce(records_inserted, 0) + coalesce(records_updated, 0), (start_time, etl_id)) AS changed
+  FROM etl_log WHERE lower(status) = 'success' AND process_id = 4 GROUP BY 1, 2)
+WHERE changed > 0"""
+
+RUN_LOG_STREAM_STATE_SQL = """
+SELECT process_id, count(*) AS runs, count_if(lower(status) = 'success') AS successes,
+  sum(CASE WHEN lower(status) = 'success' THEN coalesce(records_inserted, 0) ELSE 0 END) AS records_inserted,
+  sum(CASE WHEN lower(status) = 'success' THEN coalesce(records_updated, 0) ELSE 0 END) AS records_updated,
+  arg_max(lower(status), (start_time, etl_id)) AS latest_status
+FROM etl_log GROUP BY process_id"""
+
+LISTING_STREAM_TO_STAGING_SQL = f"""
+SELECT file_name, record_no, loaded_at, product_name, price, source, brand, category, crawled_at, date_key
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name, record_no ORDER BY loaded_at) AS rn
+      FROM {_S} s) WHERE rn = 1"""
+
+HOURLY_PRICE_WATCH_SQL = f"""
+SELECT {_WS('product_name')} AS product_name, date_trunc('hour', crawled_at) AS window_start,
+  count(*) AS crawls, min(price_value) AS min_price, max(price_value) AS max_price,
+  arg_max(price_value, (crawled_at, loaded_at, file_name, record_no)) AS last_price
+FROM (SELECT * FROM ({LISTING_STREAM_TO_STAGING_SQL}) st) t
+  JOIN LATERAL (SELECT {duck.price('t.price')} AS price_value) pv ON true
+WHERE price_value IS NOT NULL AND {_WS('product_name')} <> ''
+GROUP BY 1, 2"""
+
+TRANSFORM_HISTORY_RUN_SQL = f"""
+SELECT d.product_id, d.url, d.product_name, d.price, d.screen_tech, d.camera_back, d.camera_front,
+  d.chip, d.sim, d.network_support, d.ram, d.rom, d.battery, d.os, d.ip_rating, d.source, d.brand,
+  d.category, d.crawled_at, d.date_key, d.record_hash, d.effective_start,
+  CASE WHEN d.is_current = 1 AND ch.change = 'changed' THEN ch.crawled_at ELSE d.effective_end END AS effective_end,
+  CASE WHEN d.is_current = 1 AND ch.change = 'changed' THEN 0 ELSE d.is_current END AS is_current,
+  d.version_no
+FROM product_dim d LEFT JOIN {_CHANGES} ch ON {_WS('d.product_name')} = ch.product_name
+UNION ALL
+SELECT i.product_id_new, i.url, i.product_name, i.price, i.screen_tech, i.camera_back, i.camera_front,
+  i.chip, i.sim, i.network_support, i.ram, i.rom, i.battery, i.os, i.ip_rating, i.source, i.brand,
+  i.category, i.crawled_at, c.date_sk, i.record_hash, i.crawled_at, NULL, 1,
+  CAST(i.version_no_new AS INTEGER)
+FROM {_INSERTED} i LEFT JOIN {_CAL} c ON CAST(i.crawled_at AS DATE) = c.full_date"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.price import price_value
 from vitrine.functions.text import brand_from_url, slugify, strip
+from vitrine.functions.unicode_forms import nfc
 from vitrine.operators.calendar import calendar_side
 from vitrine.operators.mart import attach_brand_key
 from vitrine.operators.staging import product_key
@@ -65,14 +66,10 @@ def price_change_events(staged: DataFrame) -> DataFrame:
 
 
 def match_key(name: Column | str) -> Column:
-    """Product name without site decorations, lower-cased and with single spaces.
-
-    Names are compared in NFC; decomposed accents are not recomposed, so a
-    decomposed name only matches a composed one when no accent is involved.
-    """
-    s = F.lower(F.col(name) if isinstance(name, str) else name)
+    """Product name without site decorations, in NFC, lower-cased, with single spaces."""
+    s = F.lower(nfc(F.col(name) if isinstance(name, str) else name))
     s = F.regexp_replace(s, r"^" + NAME_PREFIX, "")
-    s = F.regexp_replace(s, r"\|.*$", "")
+    s = F.regexp_replace(s, r"(?s)\|.*$", "")
     s = F.regexp_replace(s, r"(?U)\s+", " ")
     return strip(s)
 
