@@ -17,10 +17,11 @@ from vitrine.functions.text import (
     NULL_WORDS,
     URL_BRAND_DEFAULT,
     URL_BRAND_RULES,
+    WHITESPACE,
 )
 
-# Unicode white space, as Java's (?U)\s and Python's str.strip see it.
-WS = r"[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# White space as Python's str.strip sees it, for RE2 character classes.
+WS = "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in WHITESPACE) + "]"
 
 RUN_TIME_SQL = "TIMESTAMP '2026-02-01 00:00:00'"
 
@@ -30,7 +31,8 @@ def q(text: str) -> str:
 
 
 def strip(x: str) -> str:
-    return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
+    chars = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+    return f"trim({x}, {chars})"
 
 
 def null_word(x: str) -> str:

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense (tabs, newlines and
-# non-breaking spaces included), matching what Python's str.strip removes.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space in the sense of Python's str.strip (tabs, newlines, the
+# non-breaking and ideographic spaces and the other Unicode spaces), derived
+# from the character database rather than listed by hand.
+WHITESPACE = "".join(chr(cp) for cp in range(0x3100) if chr(cp).isspace())
 
 # Values that the crawler wrote for "no value"; matched case-sensitively on
 # the stripped text.
@@ -35,8 +36,8 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space (``trim`` alone only removes spaces)."""
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def clear_null_word(c: Column | str, words: Sequence[str] = NULL_WORDS) -> Column:
@@ -97,12 +98,20 @@ URL_BRAND_DEFAULT = "Khác"
 
 
 def brand_from_name(name: Column | str) -> Column:
-    return first_rule(F.upper(col_of(name)), BRAND_RULES, BRAND_DEFAULT)
+    return brand_from_upper(F.upper(col_of(name)))
+
+
+def brand_from_upper(upper_name: Column) -> Column:
+    """Brand rules on an already upper-cased name (upper-case once, test many keywords)."""
+    return first_rule(upper_name, BRAND_RULES, BRAND_DEFAULT)
 
 
 def category_from_name(name: Column | str) -> Column:
     """Foldable, Tablet or Smartphone from keywords in the upper-cased name."""
-    up = F.upper(col_of(name))
+    return category_from_upper(F.upper(col_of(name)))
+
+
+def category_from_upper(up: Column) -> Column:
     foldable = up.contains("FOLD") | up.contains("FLIP") | up.contains("GALAXY Z")
     tablet = up.contains("TAB") | up.contains("IPAD")
     return (

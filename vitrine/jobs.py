@@ -48,8 +48,12 @@ SAMPLE_N = 5
 LINKS_PER_SITE = 10
 
 
+# Tables that grow with the crawl; read spread over all cores.
+GROWING_TABLES = ("listings", "fetched_pages", "product_dim", "mart_product", "etl_log")
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return read_table(spark, base, name)
+    return read_table(spark, base, name, spread=name in GROWING_TABLES)
 
 
 def _staged(spark: SparkSession, base: str) -> DataFrame:

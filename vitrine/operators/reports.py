@@ -1,9 +1,11 @@
 """Reports over staged listings: prices, coverage, concentration and keys.
 
-All of these are aggregations or windows keyed by product or source.
-Ranking within a source uses a ``row_number() <= k`` filter, which Spark
-plans as a per-partition group limit before the shuffle, so a source
-holding most listings still ships only ``k`` candidates per partition.
+Most of these are aggregations keyed by product or source, combined
+map-side. Ranking within a source uses a ``row_number() <= k`` filter,
+which Spark plans as a per-partition group limit before the shuffle, so a
+source holding most listings still ships only ``k`` candidates per
+partition. Consecutive-row comparisons within a product use numbered rows
+and an equi-join instead of a window, so a hot product is split.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from vitrine.functions.text import brand_from_url, slugify, strip
 from vitrine.functions.unicode_forms import nfc
 from vitrine.operators.calendar import calendar_side
 from vitrine.operators.mart import attach_brand_key
+from vitrine.operators.sequence import number_rows
 from vitrine.operators.staging import product_key
 
 # Site decorations around a product name: a leading "phone" word and
@@ -43,19 +46,27 @@ def _newest_order() -> Column:
 def price_change_events(staged: DataFrame) -> DataFrame:
     """Every change of a product's parsed price at a source between consecutive crawls.
 
-    The window is keyed by (product, source). Rows of the same key are
-    reduced first to one row per distinct ordering value, so repeated rows
-    cannot inflate a hot product's window partition.
+    A product can carry a large share of all listings, so its rows are not
+    put through one window partition. Rows of each (product, source) are
+    numbered in crawl order with :func:`number_rows` (range partitions, so a
+    hot product is numbered by many tasks), and each row is joined to its
+    predecessor on (product, source, number - 1); that join spreads a hot
+    product over all partitions by its row numbers. Repeated rows (equal in
+    every ordering column) are reduced to one first.
     """
     rows = priced(staged).withColumn("_key", product_key("product_name")) \
         .filter(F.col("_key") != "")
     order_cols = ["crawled_at", "loaded_at", "file_name", "record_no"]
     distinct_rows = rows.groupBy("_key", "source", *order_cols).agg(
         F.first("price_value").alias("price_value"))
-    w = Window.partitionBy("_key", "source").orderBy(*order_cols)
-    prev = F.lag("price_value").over(w)
-    events = distinct_rows.withColumn("old_price", prev) \
-        .filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price_value")))
+    numbered = number_rows(distinct_rows, order_cols, "_n", start=1, group_by=["_key", "source"])
+    previous = numbered.select(
+        F.col("_key").alias("_pkey"), F.col("source").alias("_psource"),
+        (F.col("_n") + 1).alias("_pn"), F.col("price_value").alias("old_price"))
+    pairs = numbered.join(previous, (numbered["_key"] == previous["_pkey"])
+                          & numbered["source"].eqNullSafe(previous["_psource"])
+                          & (numbered["_n"] == previous["_pn"]), "inner")
+    events = pairs.filter(F.col("old_price") != F.col("price_value"))
     return events.select(
         F.col("_key").alias("product_name"), "source",
         F.col("crawled_at").alias("changed_at"),

@@ -2,11 +2,14 @@
 
 ``row_number()`` over an unpartitioned window (or over a window whose
 partition is one huge group) moves every row into one task. Instead, rows
-are range-partitioned on the ordering, sorted inside each partition and
-tagged with ``monotonically_increasing_id``; that assignment is checkpointed
-to the shared folder so a lost executor cannot change it. Per-partition row
-counts (one small row per partition and group) then give each partition its
-starting offset.
+are range-partitioned on the ordering and sorted inside each partition;
+each partition then needs only the number of rows in the partitions
+before it, a table with one small row per partition.
+
+Range bounds come from sampling and differ between two evaluations of
+the same plan, so the partition assignment is checkpointed to the shared
+folder once; the counts and the numbering then read the same rows, and a
+lost executor cannot change them.
 """
 
 from __future__ import annotations
@@ -40,36 +43,32 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], column: str,
 
     With ``group_by`` the numbering restarts in every group (null group
     values form their own group). ``order_by`` should be unique within a
-    group; ties are numbered in an arbitrary but checkpointed order.
+    group; tied rows get distinct numbers in no particular order.
     """
-    shared_dir(df.sparkSession)
     n = num_partitions or _partition_count(df)
     keys = [*group_by, *order_by]
+    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = (
-        ranged.withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    tagged = (ranged.withColumn(_PID, F.spark_partition_id())
+              .withColumn(_MID, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     start_col = start if isinstance(start, Column) else F.lit(start)
+    local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), _ROW_BITS)
+
     if not group_by:
-        counts = {r[_PID]: r[_COUNT] for r in
-                  tagged.groupBy(_PID).agg(F.count("*").alias(_COUNT)).collect()}
-        offsets, running = [], 0
-        for pid in range(n):
-            offsets.append(running)
-            running += counts.get(pid, 0)
-        offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"),
-                              F.col(_PID) + 1)
-        local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), _ROW_BITS)
-        return tagged.withColumn(column, (start_col + offset + local).cast("bigint")).drop(_PID, _MID)
+        counts = tagged.groupBy(_PID).agg(F.count("*").alias(_COUNT))
+        counts = counts.withColumn(
+            _BEFORE, F.sum(_COUNT).over(Window.orderBy(_PID)) - F.col(_COUNT)).drop(_COUNT)
+        # One row per partition: a size known from the plan, safe to broadcast.
+        joined = tagged.join(F.broadcast(counts), _PID)
+        value = start_col + F.col(_BEFORE) + local
+        return joined.withColumn(column, value.cast("bigint")).drop(_PID, _MID, _BEFORE)
 
     stats = tagged.groupBy(_PID, *group_by).agg(
         F.min(_MID).alias(_FIRST), F.count("*").alias(_COUNT))
     w = Window.partitionBy(*group_by).orderBy(_PID)
     stats = stats.withColumn(_BEFORE, F.sum(_COUNT).over(w) - F.col(_COUNT)).drop(_COUNT)
     cond = [tagged[_PID] == stats[_PID]] + [tagged[g].eqNullSafe(stats[g]) for g in group_by]
-    joined = tagged.join(stats, cond, "inner").select(
-        tagged["*"], stats[_FIRST], stats[_BEFORE])
+    joined = tagged.join(stats, cond, "inner").select(tagged["*"], stats[_FIRST], stats[_BEFORE])
     value = start_col + F.col(_BEFORE) + (F.col(_MID) - F.col(_FIRST))
     return joined.withColumn(column, value.cast("bigint")).drop(_PID, _MID, _FIRST, _BEFORE)

@@ -20,8 +20,8 @@ from vitrine.functions.fingerprint import HASH_COLUMNS, SCRAPED_FIELDS, SPEC_FIE
 from vitrine.functions.price import price_value
 from vitrine.functions.text import (
     DEFAULT_SOURCE,
-    brand_from_name,
-    category_from_name,
+    brand_from_upper,
+    category_from_upper,
     clear_null_word,
     is_junk_name,
     strip,
@@ -90,14 +90,15 @@ def stage_listings(listings: DataFrame, run_time: dt.datetime,
     ``run_time`` stands in for a crawl date that is missing or unreadable.
     Repeated raw rows stay repeated.
     """
-    kept = listings.filter(~is_junk_name("product_name"))
+    kept = listings.filter(~is_junk_name("product_name")) \
+        .withColumn("_upper_name", F.upper("product_name"))
     text_cols = [clear_null_word(c).alias(c)
                  for c in ("url", "product_name", "price", *SPEC_FIELDS)]
     staged = kept.select(
         *text_cols,
         clean_source("source", default_source).alias("source"),
-        brand_from_name("product_name").alias("brand"),
-        category_from_name("product_name").alias("category"),
+        brand_from_upper(F.col("_upper_name")).alias("brand"),
+        category_from_upper(F.col("_upper_name")).alias("category"),
         crawl_time("crawl_date", run_time).alias("crawled_at"),
         "file_name", "record_no", "loaded_at",
     )

@@ -26,7 +26,11 @@ def land_raw_text(records: DataFrame, path: str, previous: DataFrame | None = No
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; values with newlines or quotes are quoted and escaped."""
+    """CSV with a header; values with newlines or quotes are quoted and escaped.
+
+    CSV spells NULL and the empty string alike, so an empty string reads back
+    as NULL (staged text has none: blank values are cleared to NULL).
+    """
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("quoteAll", False).csv(path))
 

@@ -14,8 +14,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A landed table; with ``spread``, a table stored in fewer splits than cores is spread.
+
+    A Parquet row group cannot be split, so a small table written as one row
+    group would be scanned (and cleaned) by one task. Spreading it with a
+    round-robin repartition costs one small shuffle; a large table already
+    has more splits than cores and is returned as it is.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    return df
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
