@@ -28,6 +28,7 @@ from vitrine.operators import runlog
 from vitrine.operators import staging
 from vitrine.operators.combine import one_row
 from vitrine.plans.control_log import FAILED, SUCCESS, ControlLog
+from vitrine.sources.tables import path_exists
 
 
 @dataclass
@@ -184,9 +185,12 @@ def replay_daily_snapshots(listings: DataFrame, dim: DataFrame, run_time: dt.dat
     spark = listings.sparkSession
     calendar = cal.date_dimension(spark, *calendar_range)
     days_total = cal.calendar_days(*calendar_range)
-    staged = staging.stage_listings(listings, run_time)
     staged_path = f"{workspace}/staging"
-    written = write_staging(staged, staged_path)
+    if path_exists(spark, staged_path):
+        # A restart: staging was written by the interrupted run.
+        written = spark.read.parquet(staged_path)
+    else:
+        written = write_staging(staging.stage_listings(listings, run_time), staged_path)
     days = crawl_days(written)
 
     done = log.table().filter((F.col("process_id") == runlog.TRANSFORM)

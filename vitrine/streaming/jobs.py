@@ -29,15 +29,13 @@ from vitrine.operators import dimensions as dims
 from vitrine.operators import runlog
 from vitrine.operators import staging
 from vitrine.sources.crawl_files import CRAWL_FILE_PATTERN
+from vitrine.sources.tables import path_exists
 
 RECORD_KEY = ("file_name", "record_no")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return path_exists(spark, path)
 
 
 def file_day(file_name) -> F.Column:
