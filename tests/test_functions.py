@@ -144,3 +144,13 @@ def test_record_hash_matches_python_rule(spark):
     got = df.select(record_hash()).first()[0]
     text = "||".join("" if row[c] is None else row[c].strip() for c in HASH_COLUMNS)
     assert got == hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
+def test_nfc_composes_and_keeps_null(spark):
+    import unicodedata
+
+    from vitrine.functions.unicode_forms import nfc
+
+    name = "Điện thoại Đỏ ầ"
+    out = one_column(spark, [unicodedata.normalize("NFD", name), name, None], nfc)
+    assert out == [name, name, None]

@@ -1,27 +1,19 @@
-"""Unicode normalisation, which Spark SQL has no built-in function for.
+"""Unicode normalisation, which Spark SQL has no named function for.
 
-A vectorised pandas UDF: strings cross to Python in Arrow batches and come
-back composed (NFC). The module is shipped to executors by value, so they
-do not need this package installed.
+Spark ships ICU4J (it backs collations), so composing a string into normal
+form C is a JVM call through ``reflect``: no Python worker, no Arrow round
+trip. NULL stays NULL.
 """
 
 from __future__ import annotations
 
-import sys
-import unicodedata
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+from pyspark.sql import functions as F
 
-def _nfc_batch(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 def nfc(c: Column) -> Column:
     """``c`` in Unicode normal form C (composed accents)."""
-    return pandas_udf(_nfc_batch, "string")(c)
+    composed = F.reflect(F.lit(ICU_NORMALIZER), F.lit("compose"), c, F.lit(False))
+    return F.when(c.isNotNull(), composed)

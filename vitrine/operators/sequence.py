@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,10 +49,14 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], column: str,
     n = num_partitions or _partition_count(df)
     keys = [*group_by, *order_by]
     shared_dir(df.sparkSession)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Sampling the range bounds and writing the checkpoint both read the input;
+    # keep it for the second read (a lost block is recomputed, not wrong).
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = (ranged.withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id())
               .checkpoint(eager=True))
+    source.unpersist()
     start_col = start if isinstance(start, Column) else F.lit(start)
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), _ROW_BITS)
 
