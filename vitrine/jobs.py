@@ -144,6 +144,10 @@ def duplicate_listing_report(spark: SparkSession, base: str) -> DataFrame:
     return staging.duplicate_listing_report(_t(spark, base, "listings"))
 
 
+def crawl_file_quality(spark: SparkSession, base: str) -> DataFrame:
+    return staging.crawl_file_quality(_t(spark, base, "listings"))
+
+
 # ---------------------------------------------------------------- calendar
 
 
@@ -680,6 +684,16 @@ FROM listings l GROUP BY file_name
 HAVING count(DISTINCT loaded_at) > 1
    OR count(*) > (SELECT count(*) FROM (SELECT DISTINCT * FROM listings d WHERE d.file_name = l.file_name))"""
 
+CRAWL_FILE_QUALITY_SQL = f"""
+SELECT file_name, count(DISTINCT loaded_at) AS loads, count(*) AS rows,
+  count_if({duck.junk('product_name')}) AS junk_rows,
+  count_if({duck.null_word('price')} IS NOT NULL AND {duck.price(duck.null_word('price'))} IS NULL)
+    AS unreadable_prices,
+  count_if({duck.crawl_ts('crawl_date')} IS NULL) AS undated_rows,
+  count_if({duck.null_word('url')} IS NULL) AS missing_urls,
+  100.0 * count_if({duck.junk('product_name')}) / count(*) AS junk_pct
+FROM listings GROUP BY file_name"""
+
 DATE_KEY_LOOKUP_SQL = f"""
 SELECT s.file_name, s.record_no, s.loaded_at, s.crawled_at, c.date_sk AS date_key
 FROM {_S} s LEFT JOIN {_CAL} c ON CAST(s.crawled_at AS DATE) = c.full_date"""

@@ -202,3 +202,55 @@ def duplicate_listing_report(listings: DataFrame) -> DataFrame:
         F.col("loads").cast("bigint"), F.col("rows").cast("bigint"),
         F.col("exact_repeats").cast("bigint"), F.col("distinct_records").cast("bigint"),
     )
+
+
+def crawl_file_quality(listings: DataFrame) -> DataFrame:
+    """Per crawl file: how much of it is usable, to find broken crawls early.
+
+    One row per file name: loads (distinct landing times), rows, junk_rows
+    (names missing, blank or "not found"), unreadable_prices (a price text
+    present but not a number), undated_rows (crawl date missing or in no
+    accepted layout), missing_urls, and junk_pct. One aggregation pass,
+    combined map-side, so a file with most of the rows costs nothing extra.
+    """
+    price = clear_null_word("price")
+    url = clear_null_word("url")
+    per_file = listings.groupBy("file_name").agg(
+        F.countDistinct("loaded_at").cast("bigint").alias("loads"),
+        F.count("*").cast("bigint").alias("rows"),
+        F.count_if(is_junk_name("product_name")).cast("bigint").alias("junk_rows"),
+        F.count_if(price.isNotNull() & price_value(price).isNull()).cast("bigint")
+        .alias("unreadable_prices"),
+        F.count_if(parse_crawl_date("crawl_date").isNull()).cast("bigint").alias("undated_rows"),
+        F.count_if(url.isNull()).cast("bigint").alias("missing_urls"),
+    )
+    return per_file.withColumn("junk_pct", F.lit(100.0) * F.col("junk_rows") / F.col("rows"))
+
+
+# Staging column names of the warehouse tables: the name, price and source
+# columns are renamed, the spec columns keep the crawler's keys, URL is first.
+WAREHOUSE_NAMES: tuple[tuple[str, str], ...] = (
+    ("url", "URL"),
+    ("product_name", "ten_san_pham"),
+    ("price", "sale_price_vnd"),
+    ("screen_tech", "Công nghệ màn hình"),
+    ("camera_back", "Cam sau"),
+    ("camera_front", "Cam trước"),
+    ("chip", "Chip"),
+    ("sim", "Sim"),
+    ("network_support", "Hỗ trợ mạng"),
+    ("ram", "RAM"),
+    ("rom", "ROM"),
+    ("battery", "Pin"),
+    ("os", "Hệ điều hành"),
+    ("ip_rating", "Kháng nước bụi"),
+    ("source", "nguon"),
+    ("crawled_at", "ngay_crawl"),
+)
+
+
+def to_warehouse_names(staged: DataFrame) -> DataFrame:
+    """Staged rows under the warehouse's staging column names (URL first)."""
+    renames = dict(WAREHOUSE_NAMES)
+    return staged.select(*[F.col(c).alias(renames.get(c, c)) for c in staged.columns
+                           if c not in ("file_name", "record_no", "loaded_at")])
