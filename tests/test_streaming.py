@@ -86,3 +86,46 @@ def test_run_log_stream_equals_batch(spark, scratch, small_dir):
     expected = runlog.run_log_totals(log)
     assert sorted(map(tuple, got.select(cols).collect())) == \
         sorted(map(tuple, expected.select(cols).collect()))
+
+
+def test_dimension_stream_merges_each_batch(spark, scratch):
+    from dimension_rows import empty_dimension
+
+    from vitrine.operators import calendar as cal
+    from vitrine.operators import dimensions as dims
+
+    src, staged_out = f"{scratch}/landed", f"{scratch}/staging"
+    schema = spark.createDataFrame([], LISTING_COLS).schema
+    land(spark, src, landings())
+    streams.stream_listings_to_staging(spark, src, schema, staged_out, f"{scratch}/cp1", RUN
+                                       ).awaitTermination()
+    initial = f"{scratch}/dim0"
+    empty_dimension(spark).write.parquet(initial)
+    staged_schema = spark.read.parquet(staged_out).schema
+    streams.stream_snapshots_into_dimension(spark, staged_out, staged_schema, f"{scratch}/dims",
+                                            initial, f"{scratch}/late", f"{scratch}/cp2"
+                                            ).awaitTermination()
+    streamed = streams.current_dimension_version(spark, f"{scratch}/dims", initial)
+    staged = spark.read.parquet(staged_out).drop("file_day")
+    latest = dims.latest_per_product(staging.snapshot_for_date(staged))
+    batch, _ = dims.scd2_merge(spark.read.parquet(initial), latest, cal.date_dimension(spark),
+                               cal.calendar_days())
+    cols = ["product_id", "product_name", "price", "effective_start", "effective_end", "is_current",
+            "version_no"]
+    assert sorted(map(tuple, streamed.select(cols).collect())) == \
+        sorted(map(tuple, batch.select(cols).collect()))
+    # one more landing, merged by a restarted query: one new version for P1 only
+    later = [listing("shop_20250310_090000.json", 1, "P1", "7.000đ", "10/3/2025",
+                     dt.datetime(2025, 3, 10, 10))]
+    more = f"{scratch}/landed"
+    land(spark, more, [later])
+    streams.stream_listings_to_staging(spark, src, schema, staged_out, f"{scratch}/cp1", RUN
+                                       ).awaitTermination()
+    streams.stream_snapshots_into_dimension(spark, staged_out, staged_schema, f"{scratch}/dims",
+                                            initial, f"{scratch}/late", f"{scratch}/cp2"
+                                            ).awaitTermination()
+    after = streams.current_dimension_version(spark, f"{scratch}/dims", initial)
+    current = {r["product_name"]: (r["price"], r["version_no"])
+               for r in after.filter("is_current = 1").collect()}
+    assert current["P1"] == ("7.000đ", 2)
+    assert after.count() == streamed.count() + 1
