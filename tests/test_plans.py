@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from vitrine.operators import calendar as cal
 from vitrine.operators import dimensions as dims

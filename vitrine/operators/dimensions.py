@@ -16,7 +16,6 @@ costs one partial row per input partition rather than one huge task.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
