@@ -23,6 +23,8 @@ PAIRS = {
     "staging_type_check": (jobs.staging_type_check, jobs.STAGING_TYPE_CHECK_SQL),
     "field_completeness": (jobs.field_completeness, jobs.FIELD_COMPLETENESS_SQL),
     "duplicate_listing_report": (jobs.duplicate_listing_report, jobs.DUPLICATE_LISTING_REPORT_SQL),
+    "product_slug_key": (jobs.product_slug_key, jobs.PRODUCT_SLUG_KEY_SQL),
+    "attribute_dimensions": (jobs.attribute_dimensions, jobs.ATTRIBUTE_DIMENSIONS_SQL),
     "crawl_file_quality": (jobs.crawl_file_quality, jobs.CRAWL_FILE_QUALITY_SQL),
     "date_key_lookup": (jobs.date_key_lookup, jobs.DATE_KEY_LOOKUP_SQL),
     "date_key_misses": (jobs.date_key_misses, jobs.DATE_KEY_MISSES_SQL),

@@ -72,11 +72,21 @@ def _latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_listings(spark: SparkSession, base: str) -> DataFrame:
-    return _staged(spark, base)
+    """Staging written in one write, with the junk count logged as a Transform run."""
+    ws = _workspace(spark, "staging")
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    return transform.run_staging(_t(spark, base, "listings"), RUN_TIME, f"{ws}/staging", log)
 
 
 def junk_filter(spark: SparkSession, base: str) -> DataFrame:
-    return staging.junk_flags(_t(spark, base, "listings"))
+    """Every raw row with its junk flag; the junk count goes to the run log."""
+    flags = staging.junk_flags(_t(spark, base, "listings"))
+    ws = _workspace(spark, "junk_filter")
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    counts = flags.agg(F.count("*").alias("rows"), F.count_if("is_junk").alias("junk")).first()
+    etl_id = log.start(runlog.TRANSFORM, "general", "stg_products")
+    log.finish(etl_id, inserted=counts["rows"] - counts["junk"], updated=0, skipped=counts["junk"])
+    return flags
 
 
 def null_tokens(spark: SparkSession, base: str) -> DataFrame:
@@ -184,9 +194,12 @@ def change_detection(spark: SparkSession, base: str) -> DataFrame:
 
 def scd2_merge(spark: SparkSession, base: str) -> DataFrame:
     calendar, days = _calendar(spark)
-    merged, _ = dims.scd2_merge(_t(spark, base, "product_dim"), _latest(spark, base),
-                                calendar, days)
-    return merged.select("product_id", "product_name", "price", "record_hash", "effective_start",
+    merged, labelled = dims.scd2_merge(_t(spark, base, "product_dim"), _latest(spark, base),
+                                       calendar, days)
+    ws = _workspace(spark, "scd2_merge")
+    written = transform.replace_dimension(merged, labelled, f"{ws}/dim_product",
+                                          ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME)))
+    return written.select("product_id", "product_name", "price", "record_hash", "effective_start",
                          "effective_end", "is_current", "version_no", "date_key")
 
 
@@ -201,15 +214,23 @@ def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
 def scd2_history(spark: SparkSession, base: str) -> DataFrame:
     calendar, days = _calendar(spark)
     snapshot = staging.snapshot_for_date(_staged(spark, base))
-    history, _ = dims.scd2_history(_t(spark, base, "product_dim"), snapshot, calendar, days)
-    return history.select("product_id", "product_name", "price", "record_hash",
+    history, late = dims.scd2_history(_t(spark, base, "product_dim"), snapshot, calendar, days)
+    ws = _workspace(spark, "scd2_history")
+    late.write.mode("errorifexists").parquet(f"{ws}/late_rows")
+    history.write.mode("errorifexists").parquet(f"{ws}/dim_product")
+    return spark.read.parquet(f"{ws}/dim_product").select("product_id", "product_name", "price", "record_hash",
                           "effective_start", "effective_end", "is_current", "version_no")
 
 
 def insert_only_merge(spark: SparkSession, base: str) -> DataFrame:
-    rows = dims.insert_only_rows(_latest(spark, base), _t(spark, base, "product_dim"))
-    return rows.select("product_name", "product_id", "price_value", "crawled_at", "version_no",
-                       "is_current", "effective_start", "effective_end")
+    """The appended rows; the dimension plus them is written and the count logged."""
+    dim = _t(spark, base, "product_dim")
+    rows = dims.insert_only_rows(_latest(spark, base), dim)
+    ws = _workspace(spark, "insert_only")
+    appended = transform.append_dimension(dim, rows, f"{ws}/dim_product",
+                                          ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME)))
+    return appended.select("product_name", "product_id", "price_value", "crawled_at", "version_no",
+                           "is_current", "effective_start", "effective_end")
 
 
 def change_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -221,7 +242,11 @@ def change_sample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_listing_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return dims.late_listing_quarantine(_staged(spark, base), _t(spark, base, "product_dim"))
+    """Late staged rows, written to a quarantine table; the rest is what a merge may use."""
+    ws = _workspace(spark, "quarantine")
+    late, _ = transform.quarantine_late_rows(_staged(spark, base), _t(spark, base, "product_dim"),
+                                             f"{ws}/late_rows", f"{ws}/on_time")
+    return late
 
 
 # ---------------------------------------------------------------- mart
@@ -241,9 +266,17 @@ def incremental_extract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mart_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The upserted mart, written to a new table; inserted and updated counts are logged."""
     source = mart.mart_projection(_t(spark, base, "product_dim"), _t(spark, base, "brand_dim"))
-    table, _ = mart.mart_upsert(_t(spark, base, "mart_product"), source)
-    return table.select("product_id", "product_name", "brand_key", "price", "expired_dt")
+    table, counts = mart.mart_upsert(_t(spark, base, "mart_product"), source)
+    ws = _workspace(spark, "mart_upsert")
+    table.write.mode("errorifexists").parquet(f"{ws}/mart_product")
+    c = counts.first()
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    log.finish(log.start(runlog.LOAD_MARTS, "dim_product", "dim_product"),
+               inserted=c["inserted"], updated=c["updated"], skipped=0)
+    return spark.read.parquet(f"{ws}/mart_product").select(
+        "product_id", "product_name", "brand_key", "price", "expired_dt")
 
 
 def product_star_view(spark: SparkSession, base: str) -> DataFrame:
@@ -285,7 +318,11 @@ def top_listed_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, base: str) -> DataFrame:
-    return reports.price_history(_staged(spark, base))
+    """Price per product, source and day, appended to a history table partitioned by day."""
+    path = f"{_workspace(spark, 'price_history')}/dim_price_history"
+    reports.append_price_history(reports.price_history(_staged(spark, base)), path)
+    return spark.read.parquet(path).select("product_name", "source", "day", "price",
+                                           "price_value", "listings")
 
 
 def attribute_key_report(spark: SparkSession, base: str) -> DataFrame:
@@ -494,10 +531,11 @@ def replay_daily_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def attribute_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Brand, category and source dimensions, each written as its own folder."""
     table = warehouse.attribute_dimensions(_staged(spark, base), _t(spark, base, "brand_dim"))
     path = _workspace(spark, "attribute_dims")
-    table.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    table.write.mode("errorifexists").partitionBy("dimension").parquet(path)
+    return spark.read.parquet(path).select("dimension", "value_key", "value_name")
 
 
 def warehouse_load(spark: SparkSession, base: str) -> DataFrame:
@@ -694,6 +732,37 @@ SELECT file_name, count(DISTINCT loaded_at) AS loads, count(*) AS rows,
   100.0 * count_if({duck.junk('product_name')}) / count(*) AS junk_pct
 FROM listings GROUP BY file_name"""
 
+_PATH = ("regexp_replace(regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*', ''), "
+         "'[?#].*$', '')")
+_SEGMENTS = f"list_filter(string_split({_PATH}, '/'), lambda x: x <> '')"
+_SLUG_BASE = (f"coalesce(CASE WHEN len({_SEGMENTS}) > 0 THEN regexp_replace({_SEGMENTS}[-1], "
+              f"'[.]html$', '') END, {_WS('product_name')})")
+_SLUG = (f"trim(regexp_replace(lower(strip_accents(replace(replace({_SLUG_BASE}, 'đ', 'd'), "
+         f"'Đ', 'D'))), '[^a-z0-9]+', '-', 'g'), '-')")
+
+PRODUCT_SLUG_KEY_SQL = f"""
+SELECT url, product_name, CASE WHEN slug = '' THEN NULL ELSE slug END AS slug FROM (
+  SELECT url, product_name, {_SLUG} AS slug
+  FROM (SELECT DISTINCT url, product_name FROM listings
+        WHERE url IS NOT NULL OR product_name IS NOT NULL))"""
+
+ATTRIBUTE_DIMENSIONS_SQL = f"""
+WITH s AS (SELECT * FROM {_S} st),
+vals AS (
+  SELECT DISTINCT 'brand' AS dimension, brand AS value_name FROM s
+  UNION SELECT DISTINCT 'category', category FROM s
+  UNION SELECT DISTINCT 'source', source FROM s WHERE source IS NOT NULL),
+existing AS (SELECT 'brand' AS dimension, brand_key AS value_key, brand_name AS value_name FROM brand_dim),
+new AS (SELECT v.* FROM vals v WHERE NOT EXISTS (
+  SELECT 1 FROM existing e WHERE e.dimension = v.dimension AND lower(e.value_name) = lower(v.value_name)))
+SELECT dimension, value_key, value_name FROM existing
+UNION ALL
+SELECT n.dimension,
+  coalesce((SELECT max(value_key) FROM existing e WHERE e.dimension = n.dimension), 0)
+    + row_number() OVER (PARTITION BY n.dimension ORDER BY n.value_name COLLATE C),
+  n.value_name
+FROM new n"""
+
 DATE_KEY_LOOKUP_SQL = f"""
 SELECT s.file_name, s.record_no, s.loaded_at, s.crawled_at, c.date_sk AS date_key
 FROM {_S} s LEFT JOIN {_CAL} c ON CAST(s.crawled_at AS DATE) = c.full_date"""

@@ -139,6 +139,11 @@ def price_history(staged: DataFrame) -> DataFrame:
         price_value("price").alias("price_value"), "listings")
 
 
+def append_price_history(history: DataFrame, path: str) -> None:
+    """Append price history rows to the table at ``path``, one folder per crawl day."""
+    history.write.mode("append").partitionBy("day").parquet(path)
+
+
 def attribute_key_report(staged: DataFrame, brand_dim: DataFrame) -> DataFrame:
     """Listings and distinct products per brand and category, with the mart's brand key."""
     counts = staged.groupBy("brand", "category").agg(

@@ -74,6 +74,63 @@ def write_staging(staged: DataFrame, path: str) -> DataFrame:
     return staged.sparkSession.read.parquet(path)
 
 
+def run_staging(listings: DataFrame, run_time: dt.datetime, path: str,
+                log: ControlLog | None = None) -> DataFrame:
+    """Stage raw listings into ``path`` in one write; log staged rows and junk rows dropped."""
+    etl_id = log.start(runlog.TRANSFORM, "general", "stg_products") if log else None
+    try:
+        junk = listings.filter(staging.is_junk_name("product_name")).count()
+        written = write_staging(staging.stage_listings(listings, run_time), path)
+        if log:
+            log.finish(etl_id, SUCCESS, written.count(), 0, junk)
+        return written
+    except Exception as exc:
+        if log:
+            log.fail_open(str(exc)[:1000])
+        raise
+
+
+def replace_dimension(merged: DataFrame, labelled: DataFrame, path: str,
+                      log: ControlLog | None = None) -> DataFrame:
+    """Write the merged dimension as a new table (closings and inserts land together).
+
+    Returns the written table; inserted (new + changed) and expired (changed)
+    counts go to the log.
+    """
+    etl_id = log.start(runlog.LOAD_WAREHOUSE, "stg_products", "dim_product") if log else None
+    counts = _first_row(dims.merge_counts(labelled))
+    merged.write.mode("errorifexists").parquet(path)
+    if log:
+        log.finish(etl_id, SUCCESS, counts["inserted"], counts["expired"], 0)
+    return merged.sparkSession.read.parquet(path)
+
+
+def append_dimension(dim: DataFrame, rows: DataFrame, path: str,
+                     log: ControlLog | None = None) -> DataFrame:
+    """Write the dimension with ``rows`` appended as a new table; returns the appended rows."""
+    etl_id = log.start(runlog.TRANSFORM, "stg_products", "dim_product") if log else None
+    rows_path = f"{path}_appended"
+    rows.write.mode("errorifexists").parquet(rows_path)
+    appended = rows.sparkSession.read.parquet(rows_path)
+    aligned = appended.select(*[
+        F.col(c) if c in appended.columns else F.lit(None).cast(dim.schema[c].dataType).alias(c)
+        for c in dims.DIM_COLUMNS])
+    dim.select(*dims.DIM_COLUMNS).unionByName(aligned).write.mode("errorifexists").parquet(path)
+    if log:
+        log.finish(etl_id, SUCCESS, appended.count(), 0, 0)
+    return appended
+
+
+def quarantine_late_rows(staged: DataFrame, dim: DataFrame, late_path: str, on_time_path: str
+                         ) -> tuple[DataFrame, DataFrame]:
+    """Write late staged rows to a quarantine table and the others to ``on_time_path``."""
+    late = dims.late_listing_quarantine(staged, dim)
+    late.write.mode("errorifexists").parquet(late_path)
+    dims.without_late_rows(staged, dim).write.mode("errorifexists").parquet(on_time_path)
+    spark = staged.sparkSession
+    return spark.read.parquet(late_path), spark.read.parquet(on_time_path)
+
+
 def _first_row(df: DataFrame) -> dict[str, int]:
     row = df.first()
     return {k: int(v or 0) for k, v in row.asDict().items()}
