@@ -79,10 +79,12 @@ def run_staging(listings: DataFrame, run_time: dt.datetime, path: str,
     """Stage raw listings into ``path`` in one write; log staged rows and junk rows dropped."""
     etl_id = log.start(runlog.TRANSFORM, "general", "stg_products") if log else None
     try:
-        junk = listings.filter(staging.is_junk_name("product_name")).count()
         written = write_staging(staging.stage_listings(listings, run_time), path)
+        staged_rows = written.count()
+        # Row counts of Parquet files come from their footers; no column is read.
+        junk = listings.count() - staged_rows
         if log:
-            log.finish(etl_id, SUCCESS, written.count(), 0, junk)
+            log.finish(etl_id, SUCCESS, staged_rows, 0, junk)
         return written
     except Exception as exc:
         if log:
