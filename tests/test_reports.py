@@ -87,3 +87,21 @@ def test_plans_push_filters_and_limit_groups(spark, small_dir):
     assert "WindowGroupLimit" in top
     staged = jobs.stage_listings(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in staged and "ReadSchema" in staged
+
+
+def test_catalog_churn_matches_brute_force(spark, odd_dir):
+    staged = staging.stage_listings(spark.read.parquet(f"{odd_dir}/listings.parquet"), RUN)
+    got = sorted((r["source"] or "", r["day"], r["product_name"], r["change"])
+                 for r in reports.catalog_churn(staged).collect())
+    present = {}
+    for r in staged.select("source", F.to_date("crawled_at").alias("day"), "product_name").collect():
+        name = (r["product_name"] or "").strip()
+        if name:
+            present.setdefault(r["source"] or "", {}).setdefault(r["day"], set()).add(name)
+    expected = []
+    for source, by_day in present.items():
+        days = sorted(by_day)
+        for before, after in zip(days, days[1:]):
+            expected += [(source, after, p, "delisted") for p in by_day[before] - by_day[after]]
+            expected += [(source, after, p, "listed") for p in by_day[after] - by_day[before]]
+    assert got == sorted(expected)

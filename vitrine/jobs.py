@@ -337,6 +337,10 @@ def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return reports.approx_price_quantiles(_staged(spark, base))
 
 
+def catalog_churn(spark: SparkSession, base: str) -> DataFrame:
+    return reports.catalog_churn(_staged(spark, base))
+
+
 def product_slug_key(spark: SparkSession, base: str) -> DataFrame:
     return reports.product_slug_key(_t(spark, base, "listings"))
 

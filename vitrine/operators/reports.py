@@ -238,3 +238,36 @@ def cross_source_product_match(listings: DataFrame, page_listings: DataFrame) ->
     w = Window.partitionBy("product_key")
     return per_name.withColumn(
         "sources", F.size(F.collect_set("source").over(w)).cast("bigint"))
+
+
+def catalog_churn(staged: DataFrame) -> DataFrame:
+    """Products a source started or stopped listing from one of its crawl days to the next.
+
+    For each source, its crawl days are ordered (a window over the source's
+    days, one row per day); a product listed on one crawl day and absent on
+    the source's next crawl day is 'delisted' on that next day, and one
+    absent on the previous crawl day but listed now is 'listed'. The first
+    crawl day of a source lists nothing as new. Both directions are anti
+    joins on (source, product, day), so no product's rows meet in one task.
+    """
+    present = staged.select(
+        "source", F.to_date("crawled_at").alias("day"),
+        product_key("product_name").alias("product_name"),
+    ).filter(F.col("product_name") != "").distinct()
+    days = present.select("source", "day").distinct()
+    by_day = Window.partitionBy("source").orderBy("day")
+    days = days.withColumn("next_day", F.lead("day").over(by_day)) \
+        .withColumn("prev_day", F.lag("day").over(by_day))
+    with_days = present.join(days, ["source", "day"])
+
+    def missing_on(day_col: str, label: str) -> DataFrame:
+        moved = with_days.filter(F.col(day_col).isNotNull()).select(
+            "source", "product_name", F.col(day_col).alias("day"), F.col("day").alias("_from"))
+        gone = moved.join(present, on=[moved["source"].eqNullSafe(present["source"]),
+                                       moved["product_name"] == present["product_name"],
+                                       moved["day"] == present["day"]], how="left_anti")
+        day = "day" if label == "delisted" else "_from"
+        return gone.select("source", F.col(day).alias("day"), "product_name",
+                           F.lit(label).alias("change"))
+
+    return missing_on("next_day", "delisted").unionByName(missing_on("prev_day", "listed"))
