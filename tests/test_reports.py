@@ -105,3 +105,11 @@ def test_catalog_churn_matches_brute_force(spark, odd_dir):
             expected += [(source, after, p, "delisted") for p in by_day[before] - by_day[after]]
             expected += [(source, after, p, "listed") for p in by_day[after] - by_day[before]]
     assert got == sorted(expected)
+
+
+def test_price_changes_same_with_hot_groups_split(spark, odd_dir):
+    staged = staging.stage_listings(spark.read.parquet(f"{odd_dir}/listings.parquet"), RUN)
+    ordinary = reports.price_change_events(staged)
+    split = reports.price_change_events(staged, hot_group_rows=50)
+    assert sorted(map(tuple, ordinary.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+    assert ordinary.count() > 0

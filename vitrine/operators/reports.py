@@ -4,12 +4,14 @@ Most of these are aggregations keyed by product or source, combined
 map-side. Ranking within a source uses a ``row_number() <= k`` filter,
 which Spark plans as a per-partition group limit before the shuffle, so a
 source holding most listings still ships only ``k`` candidates per
-partition. Consecutive-row comparisons within a product use numbered rows
-and an equi-join instead of a window, so a hot product is split.
+partition. Consecutive-row comparisons within a product use a window for
+ordinary products and numbered rows with an equi-join for hot ones, so a
+hot product is split across tasks.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,30 +45,63 @@ def _newest_order() -> Column:
     return F.struct("crawled_at", "loaded_at", "file_name", "record_no")
 
 
-def price_change_events(staged: DataFrame) -> DataFrame:
-    """Every change of a product's parsed price at a source between consecutive crawls.
+# A (product, source) group with more distinct crawl rows than this is "hot":
+# it is not sent through one window partition but numbered across many tasks.
+HOT_GROUP_ROWS = 5_000_000
+
+_ORDER = ["crawled_at", "loaded_at", "file_name", "record_no"]
+
+
+def _changes_by_window(rows: DataFrame) -> DataFrame:
+    """Predecessor price by a window per (product, source): for groups of bounded size."""
+    w = Window.partitionBy("_key", "source").orderBy(*_ORDER)
+    return rows.withColumn("old_price", F.lag("price_value").over(w))
 
-    A product can carry a large share of all listings, so its rows are not
-    put through one window partition. Rows of each (product, source) are
-    numbered in crawl order with :func:`number_rows` (range partitions, so a
-    hot product is numbered by many tasks), and each row is joined to its
-    predecessor on (product, source, number - 1); that join spreads a hot
-    product over all partitions by its row numbers. Repeated rows (equal in
-    every ordering column) are reduced to one first.
+
+def _changes_by_numbering(rows: DataFrame) -> DataFrame:
+    """Predecessor price by numbering rows and joining each to number - 1.
+
+    Rows of a group are numbered by :func:`number_rows` (range partitions,
+    so one group spreads over many tasks) and the join on (product, source,
+    number) spreads the group over all partitions by its row numbers.
     """
-    rows = priced(staged).withColumn("_key", product_key("product_name")) \
-        .filter(F.col("_key") != "")
-    order_cols = ["crawled_at", "loaded_at", "file_name", "record_no"]
-    distinct_rows = rows.groupBy("_key", "source", *order_cols).agg(
-        F.first("price_value").alias("price_value"))
-    numbered = number_rows(distinct_rows, order_cols, "_n", start=1, group_by=["_key", "source"])
+    numbered = number_rows(rows, _ORDER, "_n", start=1, group_by=["_key", "source"])
     previous = numbered.select(
         F.col("_key").alias("_pkey"), F.col("source").alias("_psource"),
         (F.col("_n") + 1).alias("_pn"), F.col("price_value").alias("old_price"))
-    pairs = numbered.join(previous, (numbered["_key"] == previous["_pkey"])
-                          & numbered["source"].eqNullSafe(previous["_psource"])
-                          & (numbered["_n"] == previous["_pn"]), "inner")
-    events = pairs.filter(F.col("old_price") != F.col("price_value"))
+    cond = ((numbered["_key"] == previous["_pkey"])
+            & numbered["source"].eqNullSafe(previous["_psource"])
+            & (numbered["_n"] == previous["_pn"]))
+    return numbered.join(previous, cond, "left").drop("_pkey", "_psource", "_pn", "_n")
+
+
+def price_change_events(staged: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Every change of a product's parsed price at a source between consecutive crawls.
+
+    Repeated rows (equal in every ordering column) are reduced to one first.
+    Groups are then sized exactly; at most rows / ``hot_group_rows`` groups
+    can be hot, which bounds the broadcast list of hot keys. Ordinary groups
+    take a window; hot groups take the numbering path, so no task receives
+    a whole hot product.
+    """
+    spark = staged.sparkSession
+    rows = priced(staged).withColumn("_key", product_key("product_name")) \
+        .filter(F.col("_key") != "")
+    distinct_rows = rows.groupBy("_key", "source", *_ORDER).agg(
+        F.first("price_value").alias("price_value")).persist(StorageLevel.MEMORY_AND_DISK)
+    hot = [tuple(r) for r in distinct_rows.groupBy("_key", "source").count()
+           .filter(F.col("count") > hot_group_rows).select("_key", "source").collect()]
+    if not hot:
+        with_previous = _changes_by_window(distinct_rows)
+    else:
+        hot_keys = F.broadcast(spark.createDataFrame(hot, "_hkey string, _hsource string"))
+        cond = ((distinct_rows["_key"] == hot_keys["_hkey"])
+                & distinct_rows["source"].eqNullSafe(hot_keys["_hsource"]))
+        ordinary = distinct_rows.join(hot_keys, cond, "left_anti")
+        hot_rows = distinct_rows.join(hot_keys, cond, "left_semi")
+        with_previous = _changes_by_window(ordinary).unionByName(_changes_by_numbering(hot_rows))
+    events = with_previous.filter(F.col("old_price").isNotNull()
+                                  & (F.col("old_price") != F.col("price_value")))
     return events.select(
         F.col("_key").alias("product_name"), "source",
         F.col("crawled_at").alias("changed_at"),
