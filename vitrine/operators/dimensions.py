@@ -17,6 +17,7 @@ costs one partial row per input partition rather than one huge task.
 from __future__ import annotations
 
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,7 +167,9 @@ def scd2_merge(dim: DataFrame, latest: DataFrame, calendar: DataFrame, days: int
     absent keys are untouched. Applying the same snapshot twice equals once.
     """
     keys = dimension_keys(dim)
-    labelled = label_changes(latest, keys)
+    # The labelled snapshot (one row per product) feeds the numbering, the
+    # closings and the counts; keep it rather than re-stage the listings.
+    labelled = label_changes(latest, keys).persist(StorageLevel.MEMORY_AND_DISK)
     base = max_product_id(dim) if base_id is None else base_id
     changes = labelled.filter(F.col("change") != UNCHANGED)
     inserted = _inserted_versions(changes, base, calendar, days)
@@ -243,6 +246,7 @@ def scd2_history(dim: DataFrame, snapshot: DataFrame, calendar: DataFrame, days:
         changes
         .withColumn("_n", F.row_number().over(by_day))
         .withColumn("_next_start", F.lead("crawled_at").over(by_day))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     base = max_product_id(dim) if base_id is None else base_id
     rows = changes.select(

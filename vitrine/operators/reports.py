@@ -176,7 +176,8 @@ def price_history(staged: DataFrame) -> DataFrame:
 
 def append_price_history(history: DataFrame, path: str) -> None:
     """Append price history rows to the table at ``path``, one folder per crawl day."""
-    history.write.mode("append").partitionBy("day").parquet(path)
+    # One writer per day: a day's history is one row per product and source.
+    history.repartition("day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def attribute_key_report(staged: DataFrame, brand_dim: DataFrame) -> DataFrame:

@@ -102,6 +102,7 @@ def replace_dimension(merged: DataFrame, labelled: DataFrame, path: str,
     etl_id = log.start(runlog.LOAD_WAREHOUSE, "stg_products", "dim_product") if log else None
     counts = _first_row(dims.merge_counts(labelled))
     merged.write.mode("errorifexists").parquet(path)
+    labelled.unpersist()
     if log:
         log.finish(etl_id, SUCCESS, counts["inserted"], counts["expired"], 0)
     return merged.sparkSession.read.parquet(path)
@@ -173,6 +174,7 @@ def run_history_transform(listings: DataFrame, dim: DataFrame, run_time: dt.date
         counts.update(_first_row(dims.merge_counts(labelled)))
         path = f"{workspace}/dim_product"
         merged.write.mode("errorifexists").parquet(path)
+        labelled.unpersist()
         if log:
             log.finish(etl_id, SUCCESS, counts["inserted"], counts["expired"], 0)
         return TransformResult(written, spark.read.parquet(path), counts)
