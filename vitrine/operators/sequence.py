@@ -32,11 +32,6 @@ _BEFORE = "_seq_before"
 _ROW_BITS = 33
 
 
-def _partition_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def number_rows(df: DataFrame, order_by: Sequence[str | Column], column: str,
                 start: int | Column = 1, group_by: Sequence[str] = (),
                 num_partitions: int | None = None) -> DataFrame:
@@ -46,13 +41,15 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], column: str,
     values form their own group). ``order_by`` should be unique within a
     group; tied rows get distinct numbers in no particular order.
     """
-    n = num_partitions or _partition_count(df)
     keys = [*group_by, *order_by]
     shared_dir(df.sparkSession)
     # Sampling the range bounds and writing the checkpoint both read the input;
     # keep it for the second read (a lost block is recomputed, not wrong).
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a fixed count, adaptive execution may merge neighbouring range
+    # partitions of a small input; merged partitions keep the key order.
+    ranged = (source.repartitionByRange(num_partitions, *keys) if num_partitions
+              else source.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     tagged = (ranged.withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id())
               .checkpoint(eager=True))
