@@ -43,13 +43,13 @@ def test_replay_equals_one_pass_history(spark, small_dir, scratch):
     dim = spark.read.parquet(f"{small_dir}/product_dim.parquet")
     log = ControlLog(spark, f"{scratch}/log", "batch_test")
     replayed = transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log,
-                                                days_per_run=45)
+                                                days_per_run=4)
     snapshot = staging.snapshot_for_date(staging.stage_listings(listings, RUN))
     history, _ = dims.scd2_history(dim, snapshot, cal.date_dimension(spark), cal.calendar_days())
     assert rows(replayed) == rows(history)
     # a restart with everything logged does nothing more
     again = transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log,
-                                             days_per_run=45)
+                                             days_per_run=4)
     assert rows(again) == rows(replayed)
 
 
@@ -89,3 +89,31 @@ def test_attribute_dimensions_extend_keys(spark, small_dir):
     cats = sorted(by_dim["category"])
     assert [k for k, _ in cats] == list(range(1, len(cats) + 1))
     assert [v for _, v in cats] == sorted(v for _, v in cats)
+
+
+def test_replay_resumes_after_a_failed_run(spark, small_dir, scratch, monkeypatch):
+    import pytest
+
+    listings = spark.read.parquet(f"{small_dir}/listings.parquet")
+    dim = spark.read.parquet(f"{small_dir}/product_dim.parquet")
+    log = ControlLog(spark, f"{scratch}/log", "batch_test")
+    real = dims.scd2_history
+    calls = {"n": 0}
+
+    def fail_second_run(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("executor lost")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(dims, "scd2_history", fail_second_run)
+    with pytest.raises(RuntimeError):
+        transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log, days_per_run=5)
+    statuses = sorted(r["status"] for r in log.table().collect())
+    assert statuses == ["failed", "success"]
+    monkeypatch.setattr(dims, "scd2_history", real)
+    resumed = transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log,
+                                               days_per_run=5)
+    snapshot = staging.snapshot_for_date(staging.stage_listings(listings, RUN))
+    history, _ = dims.scd2_history(dim, snapshot, cal.date_dimension(spark), cal.calendar_days())
+    assert rows(resumed) == rows(history)
