@@ -14,18 +14,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# A table read in fewer splits than this is small (a split holds at most
+# spark.sql.files.maxPartitionBytes), so spreading it costs a small shuffle.
+SPREAD_BELOW_SPLITS = 4
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """A landed table; with ``spread``, a table stored in fewer splits than cores is spread.
+    """A landed table; with ``spread``, a table held in very few splits is spread over all cores.
 
     A Parquet row group cannot be split, so a small table written as one row
     group would be scanned (and cleaned) by one task. Spreading it with a
-    round-robin repartition costs one small shuffle; a large table already
-    has more splits than cores and is returned as it is.
+    round-robin repartition costs one small shuffle. A table with more splits
+    is returned as it is: its scan is already parallel, and shuffling a large
+    raw table only for parallelism would cost more than it saves.
     """
     df = spark.read.parquet(table_path(base_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if df.rdd.getNumPartitions() < min(cores, SPREAD_BELOW_SPLITS):
             return df.repartition(cores)
     return df
 
