@@ -60,6 +60,16 @@ def _staged(spark: SparkSession, base: str) -> DataFrame:
     return staging.stage_listings(_t(spark, base, "listings"), RUN_TIME)
 
 
+def _staged_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Staging written once to a new table, for jobs that read it several times.
+
+    Cleaning is the CPU-heavy part of a job; reading written staging again is
+    a plain columnar scan.
+    """
+    path = f"{_workspace(spark, name)}/staging"
+    return transform.write_staging(_staged(spark, base), path)
+
+
 def _calendar(spark: SparkSession) -> tuple[DataFrame, int]:
     return cal.date_dimension(spark), cal.calendar_days()
 
@@ -213,7 +223,7 @@ def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def scd2_history(spark: SparkSession, base: str) -> DataFrame:
     calendar, days = _calendar(spark)
-    snapshot = staging.snapshot_for_date(_staged(spark, base))
+    snapshot = staging.snapshot_for_date(_staged_table(spark, base, "scd2_history_staging"))
     history, late = dims.scd2_history(_t(spark, base, "product_dim"), snapshot, calendar, days)
     ws = _workspace(spark, "scd2_history")
     late.write.mode("errorifexists").parquet(f"{ws}/late_rows")
@@ -487,7 +497,7 @@ def json_sink_by_source(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hub_csv_export(spark: SparkSession, base: str) -> DataFrame:
-    staged = _staged(spark, base)
+    staged = _staged_table(spark, base, "hub_staging")
     outputs = {
         "staging": staged,
         "dim_product": _t(spark, base, "product_dim"),
@@ -545,7 +555,8 @@ def attribute_dimensions(spark: SparkSession, base: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, base: str) -> DataFrame:
     ws = _workspace(spark, "warehouse")
     log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
-    return warehouse.load_warehouse(_staged(spark, base), _t(spark, base, "product_dim"),
+    return warehouse.load_warehouse(_staged_table(spark, base, "warehouse_staging"),
+                                    _t(spark, base, "product_dim"),
                                     _t(spark, base, "brand_dim"), ws, log)
 
 
