@@ -113,3 +113,12 @@ def test_price_changes_same_with_hot_groups_split(spark, odd_dir):
     split = reports.price_change_events(staged, hot_group_rows=50)
     assert sorted(map(tuple, ordinary.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
     assert ordinary.count() > 0
+
+
+def test_no_python_outside_page_parsing(spark, small_dir):
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+    for job in (jobs.latest_per_product, jobs.change_detection, jobs.cross_source_price_gap,
+                jobs.price_trend_by_brand_month, jobs.product_star_view, jobs.run_log_state,
+                jobs.product_slug_key, jobs.catalog_churn, jobs.crawl_file_quality):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in python_nodes), job.__name__

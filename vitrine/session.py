@@ -16,8 +16,10 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings every vitrine job relies on: naive clock times and runtime
-# re-planning of joins, partition counts and skewed partitions.
+# re-planning of joins, partition counts and skewed partitions. The web UI
+# stays off unless a caller turns it on.
 SESSION_DEFAULTS: dict[str, str] = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
