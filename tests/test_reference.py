@@ -25,6 +25,13 @@ PAIRS = {
     "duplicate_listing_report": (jobs.duplicate_listing_report, jobs.DUPLICATE_LISTING_REPORT_SQL),
     "product_slug_key": (jobs.product_slug_key, jobs.PRODUCT_SLUG_KEY_SQL),
     "attribute_dimensions": (jobs.attribute_dimensions, jobs.ATTRIBUTE_DIMENSIONS_SQL),
+    "raw_text_landing": (jobs.raw_text_landing, jobs.RAW_TEXT_LANDING_SQL),
+    "json_sink_by_source": (jobs.json_sink_by_source, jobs.JSON_SINK_BY_SOURCE_SQL),
+    "hub_csv_export": (jobs.hub_csv_export, jobs.HUB_CSV_EXPORT_SQL),
+    "transform_insert_only_run": (jobs.transform_insert_only_run, jobs.TRANSFORM_INSERT_ONLY_RUN_SQL),
+    "scd2_history": (jobs.scd2_history, jobs.SCD2_HISTORY_SQL),
+    "replay_daily_snapshots": (jobs.replay_daily_snapshots, jobs.SCD2_HISTORY_SQL),
+    "warehouse_load": (jobs.warehouse_load, jobs.WAREHOUSE_LOAD_SQL),
     "crawl_file_quality": (jobs.crawl_file_quality, jobs.CRAWL_FILE_QUALITY_SQL),
     "date_key_lookup": (jobs.date_key_lookup, jobs.DATE_KEY_LOOKUP_SQL),
     "date_key_misses": (jobs.date_key_misses, jobs.DATE_KEY_MISSES_SQL),

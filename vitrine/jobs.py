@@ -1028,3 +1028,88 @@ SELECT i.product_id_new, i.url, i.product_name, i.price, i.screen_tech, i.camera
   i.category, i.crawled_at, c.date_sk, i.record_hash, i.crawled_at, NULL, 1,
   CAST(i.version_no_new AS INTEGER)
 FROM {_INSERTED} i LEFT JOIN {_CAL} c ON CAST(i.crawled_at AS DATE) = c.full_date"""
+
+_SPEC = ", ".join(["screen_tech", "camera_back", "camera_front", "chip", "sim", "network_support",
+                   "ram", "rom", "battery", "os", "ip_rating"])
+
+RAW_TEXT_LANDING_SQL = f"""
+SELECT file_name, record_no, product_name, price, {_SPEC}, url, source FROM listings"""
+
+_OUTPUT_NAME = (f"CASE WHEN coalesce(regexp_replace(lower(source), '{duck.WS}+', '', 'g'), '') = '' "
+                f"THEN 'unknown' ELSE regexp_replace(lower(source), '{duck.WS}+', '', 'g') END")
+
+JSON_SINK_BY_SOURCE_SQL = f"""
+SELECT {_OUTPUT_NAME} AS output_name, count(*) AS records FROM listings GROUP BY 1"""
+
+HUB_CSV_EXPORT_SQL = f"""
+SELECT 'staging' AS output_name, count(*) AS rows FROM {_S} s
+UNION ALL SELECT 'dim_product', count(*) FROM product_dim
+UNION ALL SELECT 'dim_source', count(DISTINCT {_WS('source')}) FROM {_S} s WHERE source IS NOT NULL
+UNION ALL SELECT 'dim_date', count(*) FROM {_CAL} c
+UNION ALL SELECT 'dim_price_history', count(*) FROM ({PRICE_HISTORY_SQL}) ph"""
+
+TRANSFORM_INSERT_ONLY_RUN_SQL = f"""
+SELECT product_id, product_name, {duck.price('price')} AS price, source, brand, category,
+  crawled_at, effective_start, effective_end, is_current, version_no FROM product_dim
+UNION ALL
+SELECT (SELECT max(product_id) FROM product_dim) + row_number() OVER (ORDER BY product_name COLLATE C),
+  product_name, {duck.price('price')}, source, brand, category, crawled_at, crawled_at,
+  CAST(NULL AS TIMESTAMP), 1, 1
+FROM {_LATEST} lp
+WHERE product_name NOT IN (SELECT {_WS('product_name')} FROM product_dim WHERE product_name IS NOT NULL)"""
+
+_HIST_COLS = ["url", "price", "screen_tech", "camera_back", "camera_front", "chip", "sim",
+              "network_support", "ram", "rom", "battery", "os", "ip_rating", "source", "brand",
+              "category", "crawled_at", "loaded_at", "file_name", "record_no"]
+
+SCD2_HISTORY_SQL = f"""
+WITH cur AS (SELECT * FROM {duck.current_dimension()} c),
+keys AS (SELECT {_WS('product_name')} AS product_name, max(version_no) AS max_version
+         FROM product_dim WHERE {_WS('product_name')} <> '' GROUP BY 1),
+rows AS (
+  SELECT {_WS('s.product_name')} AS product_name, {", ".join("s." + c for c in _HIST_COLS)},
+    CAST(s.crawled_at AS DATE) AS day
+  FROM {_S} s LEFT JOIN cur ON {_WS('s.product_name')} = cur.product_name
+  WHERE s.product_name IS NOT NULL AND {_WS('s.product_name')} <> ''
+    AND (cur.effective_start IS NULL OR NOT (s.crawled_at < cur.effective_start))),
+daily AS (
+  SELECT *, {duck.record_hash()} AS record_hash FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_name, day
+      ORDER BY crawled_at DESC NULLS LAST, loaded_at, file_name, record_no) AS rn FROM rows) r
+  WHERE rn = 1),
+marked AS (
+  SELECT d.*, cur.product_id AS current_product_id, k.max_version,
+    coalesce(lag(d.record_hash) OVER (PARTITION BY d.product_name ORDER BY d.day), cur.record_hash)
+      AS prev_hash
+  FROM daily d LEFT JOIN cur ON d.product_name = cur.product_name
+  LEFT JOIN keys k ON d.product_name = k.product_name),
+changes AS (
+  SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY day) AS n,
+    lead(crawled_at) OVER (PARTITION BY product_name ORDER BY day) AS next_start
+  FROM marked WHERE prev_hash IS NULL OR prev_hash <> record_hash),
+first_change AS (SELECT product_name, crawled_at FROM changes
+                 WHERE n = 1 AND current_product_id IS NOT NULL)
+SELECT d.product_id, d.product_name, d.price, d.record_hash, d.effective_start,
+  CASE WHEN d.is_current = 1 AND f.product_name IS NOT NULL THEN f.crawled_at ELSE d.effective_end END
+    AS effective_end,
+  CASE WHEN d.is_current = 1 AND f.product_name IS NOT NULL THEN 0 ELSE d.is_current END AS is_current,
+  d.version_no
+FROM product_dim d LEFT JOIN first_change f ON {_WS('d.product_name')} = f.product_name
+UNION ALL
+SELECT (SELECT max(product_id) FROM product_dim)
+    + row_number() OVER (ORDER BY day, product_name COLLATE C),
+  product_name, price, record_hash, crawled_at, next_start,
+  CASE WHEN next_start IS NULL THEN 1 ELSE 0 END, CAST(coalesce(max_version, 0) + n AS INTEGER)
+FROM changes"""
+
+WAREHOUSE_LOAD_SQL = f"""
+SELECT 'dim_product' AS dimension,
+  (SELECT count(*) FROM {_CHANGES} a WHERE change <> 'unchanged') AS inserted,
+  (SELECT count(*) FROM product_dim d WHERE d.is_current = 1 AND {_WS('d.product_name')} IN
+     (SELECT product_name FROM {_CHANGES} a WHERE change = 'changed')) AS updated,
+  'success' AS status
+UNION ALL SELECT 'dim_brand', count(*), 0, 'success' FROM (
+  SELECT DISTINCT brand FROM {_S} s WHERE lower(brand) NOT IN (SELECT lower(brand_name) FROM brand_dim))
+UNION ALL SELECT 'dim_category', count(DISTINCT category), 0, 'success' FROM {_S} s
+UNION ALL SELECT 'dim_source', count(DISTINCT source), 0, 'success' FROM {_S} s
+UNION ALL SELECT 'date_dims', count(*), 0, 'success' FROM {_CAL} c"""

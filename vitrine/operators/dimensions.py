@@ -198,6 +198,14 @@ def merge_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
+def closed_versions(dim: DataFrame, labelled: DataFrame) -> int:
+    """How many current dimension rows a merge of ``labelled`` closes (a key may have two)."""
+    changed = labelled.filter(F.col("change") == CHANGED).select(
+        F.col("product_name").alias("_changed"))
+    current = dim.filter(F.col("is_current") == 1).withColumn("_key", product_key("product_name"))
+    return current.join(changed, current["_key"] == changed["_changed"], "left_semi").count()
+
+
 def late_rows(snapshot: DataFrame, dim: DataFrame) -> DataFrame:
     """Snapshot rows crawled before their key's current version began."""
     cur = current_dimension(dim).select(

@@ -113,10 +113,12 @@ def load_warehouse(staged: DataFrame, dim: DataFrame, brand_dim: DataFrame, work
     def products():
         latest = dims.latest_per_product(staging.snapshot_for_date(staged))
         merged, labelled = dims.scd2_merge(dim, latest, calendar, days)
-        counts = dims.merge_counts(labelled).first()
+        inserted = int(dims.merge_counts(labelled).first()["inserted"])
+        closed = dims.closed_versions(dim, labelled)
         merged.withColumn("expiry_date", F.col("effective_end")) \
             .write.mode("errorifexists").parquet(f"{workspace}/dim_product")
-        return int(counts["inserted"]), int(counts["expired"])
+        labelled.unpersist()
+        return inserted, closed
 
     attrs = {}
 
