@@ -32,6 +32,8 @@ PAIRS = {
     "scd2_history": (jobs.scd2_history, jobs.SCD2_HISTORY_SQL),
     "replay_daily_snapshots": (jobs.replay_daily_snapshots, jobs.SCD2_HISTORY_SQL),
     "warehouse_load": (jobs.warehouse_load, jobs.WAREHOUSE_LOAD_SQL),
+    "site_rules": (jobs.site_rules, jobs.SITE_RULES_SQL),
+    "mart_refresh": (jobs.mart_refresh, jobs.MART_REFRESH_SQL),
     "crawl_file_quality": (jobs.crawl_file_quality, jobs.CRAWL_FILE_QUALITY_SQL),
     "date_key_lookup": (jobs.date_key_lookup, jobs.DATE_KEY_LOOKUP_SQL),
     "date_key_misses": (jobs.date_key_misses, jobs.DATE_KEY_MISSES_SQL),

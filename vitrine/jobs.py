@@ -1113,3 +1113,58 @@ UNION ALL SELECT 'dim_brand', count(*), 0, 'success' FROM (
 UNION ALL SELECT 'dim_category', count(DISTINCT category), 0, 'success' FROM {_S} s
 UNION ALL SELECT 'dim_source', count(DISTINCT source), 0, 'success' FROM {_S} s
 UNION ALL SELECT 'date_dims', count(*), 0, 'success' FROM {_CAL} c"""
+
+_JSON_LIST = ("CASE WHEN json_valid({v}) AND json_type(({v})::JSON) = 'ARRAY' "
+              "THEN CAST(({v})::JSON AS VARCHAR[]) END")
+
+SITE_RULES_SQL = f"""
+WITH active AS (SELECT site_id, site_name FROM site_config WHERE is_active = 1),
+sel AS (
+  SELECT site_id, selector_key AS rule_key, {_JSON_LIST.format(v='selector_values')} AS rule_values,
+    priority FROM selector_config),
+best AS (
+  SELECT site_id, rule_key, rule_values, priority FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id, rule_key ORDER BY priority DESC) AS rn
+    FROM sel WHERE rule_values IS NOT NULL) WHERE rn = 1),
+fld AS (
+  SELECT site_id, field_name AS rule_key,
+    coalesce({_JSON_LIST.format(v='mapping_keywords')}, CAST([] AS VARCHAR[])) AS rule_values,
+    regex_pattern, priority FROM field_mapping)
+SELECT a.site_id, a.site_name, 'selector' AS rule_kind, b.rule_key, b.rule_values,
+  CAST(NULL AS VARCHAR) AS regex_pattern, CAST(b.priority AS INTEGER) AS priority
+FROM active a JOIN best b ON a.site_id = b.site_id
+UNION ALL
+SELECT a.site_id, a.site_name, 'field', f.rule_key, f.rule_values, f.regex_pattern,
+  CAST(f.priority AS INTEGER)
+FROM active a JOIN fld f ON a.site_id = f.site_id"""
+
+_DUE = """(
+  SELECT coalesce(s.dwh IS NOT NULL AND (s.mart IS NULL OR s.mart < s.dwh), false)
+     AND EXISTS (
+       SELECT 1 FROM (
+         SELECT batch_id, target_table,
+           arg_max(coalesce(records_inserted, 0) + coalesce(records_updated, 0), (start_time, etl_id)) AS changed
+         FROM etl_log WHERE lower(status) = 'success' AND process_id = 4 GROUP BY 1, 2) c
+       WHERE c.changed > 0 AND c.target_table = 'dim_product' AND c.batch_id = (
+         SELECT batch_id FROM etl_log WHERE lower(status) = 'success' AND process_id = 4
+         ORDER BY end_time DESC NULLS LAST, etl_id DESC LIMIT 1))
+  FROM (SELECT max(end_time) FILTER (WHERE lower(status) = 'success' AND process_id = 4) AS dwh,
+               max(end_time) FILTER (WHERE lower(status) = 'success' AND process_id = 5) AS mart
+        FROM etl_log) s
+)"""
+
+_MART_COLS = ("product_id, product_name, brand_key, category, price, cpu, ram, storage, os, "
+              "screen_size, battery, date_collected, date_key, expired_dt")
+
+MART_REFRESH_SQL = f"""
+WITH cutoff AS (SELECT max(date_collected) AS t FROM mart_product),
+src AS (
+  SELECT p.* FROM ({MART_PROJECTION_SQL}) p
+  WHERE (SELECT t FROM cutoff) IS NULL OR p.date_collected >= (SELECT t FROM cutoff)
+     OR p.expired_dt >= (SELECT t FROM cutoff))
+SELECT {_MART_COLS} FROM mart_product WHERE NOT {_DUE}
+UNION ALL
+SELECT {_MART_COLS} FROM src WHERE {_DUE}
+UNION ALL
+SELECT {_MART_COLS} FROM mart_product
+WHERE {_DUE} AND product_id NOT IN (SELECT product_id FROM src)"""
