@@ -34,6 +34,7 @@ PAIRS = {
     "warehouse_load": (jobs.warehouse_load, jobs.WAREHOUSE_LOAD_SQL),
     "site_rules": (jobs.site_rules, jobs.SITE_RULES_SQL),
     "mart_refresh": (jobs.mart_refresh, jobs.MART_REFRESH_SQL),
+    "snapshot_stream_scd2": (jobs.snapshot_stream_scd2, jobs.TRANSFORM_HISTORY_RUN_SQL),
     "crawl_file_quality": (jobs.crawl_file_quality, jobs.CRAWL_FILE_QUALITY_SQL),
     "date_key_lookup": (jobs.date_key_lookup, jobs.DATE_KEY_LOOKUP_SQL),
     "date_key_misses": (jobs.date_key_misses, jobs.DATE_KEY_MISSES_SQL),
