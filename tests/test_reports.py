@@ -122,3 +122,18 @@ def test_no_python_outside_page_parsing(spark, small_dir):
                 jobs.product_slug_key, jobs.catalog_churn, jobs.crawl_file_quality):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in python_nodes), job.__name__
+
+
+def test_warehouse_names_and_bounded_broadcast(spark, small_dir):
+    from vitrine.operators.combine import bounded_broadcast
+
+    staged = staging.stage_listings(spark.read.parquet(f"{small_dir}/listings.parquet"), RUN)
+    named = staging.to_warehouse_names(staged)
+    assert named.columns[:3] == ["URL", "ten_san_pham", "sale_price_vnd"]
+    assert "nguon" in named.columns and "ngay_crawl" in named.columns
+    assert "file_name" not in named.columns and named.count() == staged.count()
+    small = spark.range(10)
+    large = spark.range(50)
+    hinted = bounded_broadcast(small, max_rows=20)._jdf.queryExecution().analyzed().toString()
+    plain = bounded_broadcast(large, max_rows=20)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
