@@ -117,3 +117,23 @@ def test_replay_resumes_after_a_failed_run(spark, small_dir, scratch, monkeypatc
     snapshot = staging.snapshot_for_date(staging.stage_listings(listings, RUN))
     history, _ = dims.scd2_history(dim, snapshot, cal.date_dimension(spark), cal.calendar_days())
     assert rows(resumed) == rows(history)
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from vitrine import jobs
+
+    def run_all():
+        return {name: rows(getattr(jobs, name)(spark, small_dir),
+                           getattr(jobs, name)(spark, small_dir).columns)
+                for name in ("latest_per_product", "surrogate_keys", "price_change_events",
+                             "link_dedup", "top_listed_products")}
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = run_all()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = run_all()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
