@@ -347,6 +347,10 @@ def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return reports.approx_price_quantiles(_staged(spark, base))
 
 
+def listing_lifetime(spark: SparkSession, base: str) -> DataFrame:
+    return reports.listing_lifetime(_staged(spark, base))
+
+
 def catalog_churn(spark: SparkSession, base: str) -> DataFrame:
     return reports.catalog_churn(_staged(spark, base))
 
@@ -1168,3 +1172,9 @@ SELECT {_MART_COLS} FROM src WHERE {_DUE}
 UNION ALL
 SELECT {_MART_COLS} FROM mart_product
 WHERE {_DUE} AND product_id NOT IN (SELECT product_id FROM src)"""
+
+LISTING_LIFETIME_SQL = f"""
+SELECT {_WS('product_name')} AS product_name, source, min(CAST(crawled_at AS DATE)) AS first_day,
+  max(CAST(crawled_at AS DATE)) AS last_day, count(DISTINCT CAST(crawled_at AS DATE)) AS days_listed,
+  count(*) AS listings
+FROM {_S} s WHERE {_WS('product_name')} <> '' GROUP BY 1, 2"""

@@ -307,3 +307,19 @@ def catalog_churn(staged: DataFrame) -> DataFrame:
                            F.lit(label).alias("change"))
 
     return missing_on("next_day", "delisted").unionByName(missing_on("prev_day", "listed"))
+
+
+def listing_lifetime(staged: DataFrame) -> DataFrame:
+    """Per product and source: first and last crawl day, days listed and listing rows.
+
+    One aggregation keyed by (product, source), combined map-side; the
+    distinct-day count is an exact distinct aggregate.
+    """
+    keyed = staged.withColumn("_key", product_key("product_name")).filter(F.col("_key") != "") \
+        .withColumn("_day", F.to_date("crawled_at"))
+    return keyed.groupBy(F.col("_key").alias("product_name"), "source").agg(
+        F.min("_day").alias("first_day"),
+        F.max("_day").alias("last_day"),
+        F.countDistinct("_day").cast("bigint").alias("days_listed"),
+        F.count("*").cast("bigint").alias("listings"),
+    )
