@@ -35,6 +35,7 @@ PAIRS = {
     "site_rules": (jobs.site_rules, jobs.SITE_RULES_SQL),
     "mart_refresh": (jobs.mart_refresh, jobs.MART_REFRESH_SQL),
     "snapshot_stream_scd2": (jobs.snapshot_stream_scd2, jobs.TRANSFORM_HISTORY_RUN_SQL),
+    "spec_value_conflicts": (jobs.spec_value_conflicts, jobs.SPEC_VALUE_CONFLICTS_SQL),
     "listing_lifetime": (jobs.listing_lifetime, jobs.LISTING_LIFETIME_SQL),
     "crawl_file_quality": (jobs.crawl_file_quality, jobs.CRAWL_FILE_QUALITY_SQL),
     "date_key_lookup": (jobs.date_key_lookup, jobs.DATE_KEY_LOOKUP_SQL),

@@ -351,6 +351,10 @@ def listing_lifetime(spark: SparkSession, base: str) -> DataFrame:
     return reports.listing_lifetime(_staged(spark, base))
 
 
+def spec_value_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return reports.spec_value_conflicts(_staged(spark, base))
+
+
 def catalog_churn(spark: SparkSession, base: str) -> DataFrame:
     return reports.catalog_churn(_staged(spark, base))
 
@@ -1178,3 +1182,15 @@ SELECT {_WS('product_name')} AS product_name, source, min(CAST(crawled_at AS DAT
   max(CAST(crawled_at AS DATE)) AS last_day, count(DISTINCT CAST(crawled_at AS DATE)) AS days_listed,
   count(*) AS listings
 FROM {_S} s WHERE {_WS('product_name')} <> '' GROUP BY 1, 2"""
+
+SPEC_VALUE_CONFLICTS_SQL = f"""
+SELECT product_name, day, field, "values", sources FROM (
+  SELECT product_name, day, field, list_sort(list(DISTINCT value)) AS "values",
+    count(DISTINCT source) AS sources
+  FROM (
+    SELECT {_WS('product_name')} AS product_name, CAST(crawled_at AS DATE) AS day, source,
+      u.field, lower({_WS('u.value')}) AS value
+    FROM {_S} s, LATERAL (VALUES ('ram', s.ram), ('rom', s.rom), ('chip', s.chip)) u(field, value)
+    WHERE {_WS('product_name')} <> '' AND u.value IS NOT NULL)
+  GROUP BY 1, 2, 3)
+WHERE len("values") > 1 AND sources > 1"""

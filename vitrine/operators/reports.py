@@ -323,3 +323,28 @@ def listing_lifetime(staged: DataFrame) -> DataFrame:
         F.countDistinct("_day").cast("bigint").alias("days_listed"),
         F.count("*").cast("bigint").alias("listings"),
     )
+
+
+# Spec fields compared across sites for the same product and day.
+CONFLICT_FIELDS: tuple[str, ...] = ("ram", "rom", "chip")
+
+
+def spec_value_conflicts(staged: DataFrame, fields: tuple[str, ...] = CONFLICT_FIELDS) -> DataFrame:
+    """Products whose spec values disagree between sources on the same crawl day.
+
+    Values are compared stripped and lower-cased (sites change letter case
+    between crawls). One row per (product, day, field) with more than one
+    distinct value seen at more than one source: the sorted distinct values
+    and the number of sources. The value sets are bounded by the distinct
+    values of one field, and collect_set combines map-side.
+    """
+    keyed = staged.withColumn("_key", product_key("product_name")).filter(F.col("_key") != "") \
+        .withColumn("_day", F.to_date("crawled_at"))
+    long = keyed.unpivot(["_key", "_day", "source"], list(fields), "field", "value") \
+        .withColumn("value", F.lower(strip("value"))).filter(F.col("value").isNotNull())
+    grouped = long.groupBy(F.col("_key").alias("product_name"), F.col("_day").alias("day"),
+                           "field").agg(
+        F.array_sort(F.collect_set("value")).alias("values"),
+        F.countDistinct("source").cast("bigint").alias("sources"),
+    )
+    return grouped.filter((F.size("values") > 1) & (F.col("sources") > 1))
