@@ -119,7 +119,8 @@ def test_no_python_outside_page_parsing(spark, small_dir):
     python_nodes = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
     for job in (jobs.latest_per_product, jobs.change_detection, jobs.cross_source_price_gap,
                 jobs.price_trend_by_brand_month, jobs.product_star_view, jobs.run_log_state,
-                jobs.product_slug_key, jobs.catalog_churn, jobs.crawl_file_quality):
+                jobs.product_slug_key, jobs.catalog_churn, jobs.crawl_file_quality,
+                jobs.listing_lifetime, jobs.spec_value_conflicts):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in python_nodes), job.__name__
 
