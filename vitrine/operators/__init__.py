@@ -1,0 +1 @@
+"""DataFrame operators: staging, calendar, dimensions, mart, reports, run log, pages."""

@@ -1,0 +1 @@
+"""Stage jobs that write tables and log their runs."""

@@ -1,0 +1 @@
+"""Reading and writing tables, crawl files and exports."""
