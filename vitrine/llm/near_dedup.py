@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
             .drop("doc_id").dropDuplicates(["node"]).checkpoint())
     links = verify_ties(ties, sets, percent).checkpoint()
     groups = components(links)
-    more = compare_families(family, groups, sets, percent)
+    more = compare_families(family, groups, sets, percent).checkpoint()
     joined = components(links.union(more))
     named = (rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
              .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
