@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from vitrine.plans import crawl
 from vitrine.sources import crawl_files, exports
+from vitrine.sources.tables import attempt_path
 
 # Made-up crawl records for the tests.
 ARRAY_FILE = """[
@@ -91,3 +92,24 @@ def test_land_raw_text_keeps_previous_on_empty_input(spark, scratch):
     first = exports.land_raw_text(df, f"{scratch}/g1")
     again = exports.land_raw_text(df.limit(0), f"{scratch}/g2", previous=first)
     assert again.count() == 1 and again.first()["price"] is None
+
+
+def test_csv_keeps_outer_white_space(spark, scratch):
+    df = spark.createDataFrame([("  iPhone 1\t", 1), ("a\n b ", 2)], "name string, n int")
+    exports.write_csv(df, f"{scratch}/padded")
+    back = exports.read_csv(spark, f"{scratch}/padded", df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_array_file_may_start_with_a_newline(spark):
+    row = spark.range(1).select(crawl_files.parse_records(F.lit('\n [{"a": "1"}, {"a": "2"}]')).alias("r"))
+    assert len(row.first()["r"]) == 2
+
+
+def test_half_written_folder_is_passed_over(spark, scratch):
+    base = f"{scratch}/table"
+    assert attempt_path(spark, base) == (base, False)
+    os.makedirs(base)  # what a killed write leaves: a folder without a success marker
+    assert attempt_path(spark, base) == (f"{base}-1", False)
+    spark.range(3).write.parquet(f"{base}-1")
+    assert attempt_path(spark, base) == (f"{base}-1", True)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -107,12 +108,18 @@ def test_catalog_churn_matches_brute_force(spark, odd_dir):
     assert got == sorted(expected)
 
 
-def test_price_changes_same_with_hot_groups_split(spark, odd_dir):
+def test_price_changes_across_days_equal_one_long_comparison(spark, odd_dir):
     staged = staging.stage_listings(spark.read.parquet(f"{odd_dir}/listings.parquet"), RUN)
-    ordinary = reports.price_change_events(staged)
-    split = reports.price_change_events(staged, hot_group_rows=50)
-    assert sorted(map(tuple, ordinary.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
-    assert ordinary.count() > 0
+    found = Counter((r.product_name, r.source, r.changed_at, r.old_price, r.new_price)
+                    for r in reports.price_change_events(staged).collect())
+    rows = reports.priced(staged).select(
+        staging.product_key("product_name").alias("k"), "source", "crawled_at", "loaded_at", "file_name",
+        "record_no", "price_value").distinct().collect()
+    rows = sorted((r for r in rows if r.k), key=lambda r: (
+        r.k, r.source or "", r.source is not None, *((x is not None, x) for x in r[2:6])))
+    want = Counter((b.k, b.source, b.crawled_at, a.price_value, b.price_value) for a, b in zip(rows, rows[1:])
+                   if (a.k, a.source) == (b.k, b.source) and a.price_value != b.price_value)
+    assert found == want and want
 
 
 def test_no_python_outside_page_parsing(spark, small_dir):
@@ -138,3 +145,11 @@ def test_warehouse_names_and_bounded_broadcast(spark, small_dir):
     hinted = bounded_broadcast(small, max_rows=20)._jdf.queryExecution().analyzed().toString()
     plain = bounded_broadcast(large, max_rows=20)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+
+
+def test_catalog_churn_keeps_rows_without_source(spark):
+    rows = [(None, "a", 1), (None, "b", 1), (None, "a", 2), ("s", "a", 1), ("s", "b", 3)]
+    staged = spark.createDataFrame([(s, n, dt.datetime(2025, 3, d)) for s, n, d in rows],
+                                   "source string, product_name string, crawled_at timestamp_ntz")
+    found = {(r.source, r.day.day, r.product_name, r.change) for r in reports.catalog_churn(staged).collect()}
+    assert found == {(None, 2, "b", "delisted"), ("s", 3, "a", "delisted"), ("s", 3, "b", "listed")}

@@ -409,10 +409,16 @@ def _profiles(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return sites, pages.site_profiles(rules)
 
 
-def _extracted(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parsed pages (checkpointed, so the HTML is parsed once), sites and site profiles."""
+def _extracted(spark: SparkSession, base: str, lists: bool | None = None,
+               inactive: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parsed pages (checkpointed, so the HTML is parsed once), sites and site profiles.
+
+    ``lists`` parses only list pages, or only product pages.
+    """
     sites, profiles = _profiles(spark, base)
-    classified = pages.classify_pages(_t(spark, base, "fetched_pages"), sites, profiles)
+    classified = pages.classify_pages(_t(spark, base, "fetched_pages"), sites, profiles, inactive)
+    if lists is not None:
+        classified = classified.filter(F.col("is_list") == lists)
     shared_dir(spark)
     extracted = pages.extract_pages(classified).checkpoint(eager=True)
     return extracted, sites, profiles
@@ -424,17 +430,17 @@ def site_rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_links(spark: SparkSession, base: str) -> DataFrame:
-    extracted, _, _ = _extracted(spark, base)
+    extracted, _, _ = _extracted(spark, base, lists=True)
     return pages.page_links(extracted)
 
 
 def product_link_filter(spark: SparkSession, base: str) -> DataFrame:
-    extracted, _, _ = _extracted(spark, base)
+    extracted, _, _ = _extracted(spark, base, lists=True)
     return pages.product_link_filter(pages.page_links(extracted), extracted)
 
 
 def link_dedup(spark: SparkSession, base: str) -> DataFrame:
-    extracted, _, _ = _extracted(spark, base)
+    extracted, _, _ = _extracted(spark, base, lists=True)
     filtered = pages.product_link_filter(pages.page_links(extracted), extracted)
     return pages.link_dedup(filtered, extracted)
 
@@ -444,33 +450,33 @@ def links_per_source_limit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_fields(spark: SparkSession, base: str) -> DataFrame:
-    extracted, _, _ = _extracted(spark, base)
+    extracted, _, _ = _extracted(spark, base, lists=False, inactive=True)
     return pages.page_fields(extracted)
 
 
 def spec_pairs(spark: SparkSession, base: str) -> DataFrame:
-    extracted, _, _ = _extracted(spark, base)
+    extracted, _, _ = _extracted(spark, base, lists=False)
     return pages.spec_pairs(extracted)
 
 
 def spec_label_mapping(spark: SparkSession, base: str) -> DataFrame:
-    extracted, _, profiles = _extracted(spark, base)
+    extracted, _, profiles = _extracted(spark, base, lists=False)
     return pages.spec_label_mapping(pages.spec_pairs(extracted, with_site=True), profiles)
 
 
 def spec_pivot(spark: SparkSession, base: str) -> DataFrame:
-    extracted, _, profiles = _extracted(spark, base)
+    extracted, _, profiles = _extracted(spark, base, lists=False, inactive=True)
     mapped = pages.spec_label_mapping(pages.spec_pairs(extracted, with_site=True), profiles)
     return pages.spec_pivot(mapped, pages.page_fields(extracted))
 
 
 def spec_open_map(spark: SparkSession, base: str) -> DataFrame:
-    extracted, _, _ = _extracted(spark, base)
+    extracted, _, _ = _extracted(spark, base, lists=False)
     return pages.spec_open_map(pages.spec_pairs(extracted))
 
 
 def unmapped_spec_labels(spark: SparkSession, base: str) -> DataFrame:
-    extracted, _, profiles = _extracted(spark, base)
+    extracted, _, profiles = _extracted(spark, base, lists=False)
     return pages.unmapped_spec_labels(pages.spec_pairs(extracted, with_site=True), profiles)
 
 

@@ -76,15 +76,15 @@ def incremental_extract(dim: DataFrame, since: dt.datetime | None) -> DataFrame:
     return dim.filter((F.col("crawled_at") >= t) | (F.col("effective_end") >= t))
 
 
-def mart_upsert(target: DataFrame, source: DataFrame, key: str = "product_id"
-                ) -> tuple[DataFrame, DataFrame]:
+def mart_upsert(target: DataFrame, source: DataFrame, key: str = "product_id",
+                newest: str = "date_collected") -> tuple[DataFrame, DataFrame]:
     """Upsert ``source`` into ``target`` by ``key``; returns (new table, counts).
 
-    A repeated source key keeps its latest ``date_collected``. Source rows
+    A repeated source key keeps the row with the largest ``newest``. Source rows
     replace whole target rows; other target rows stay; nothing is deleted.
     Counts: updated = source keys already in the target, inserted = the rest.
     """
-    order = F.struct(F.col("date_collected"), *[F.col(c) for c in source.columns if c != key])
+    order = F.struct(F.col(newest), *[F.col(c) for c in source.columns if c != key])
     deduped = source.groupBy(key).agg(F.max_by(F.struct(*source.columns), order).alias("_r")) \
         .select("_r.*")
     kept = target.join(deduped.select(key), key, "left_anti")

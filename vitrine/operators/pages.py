@@ -82,20 +82,24 @@ def cut_at(url: Column, chars: str) -> Column:
     return F.regexp_replace(url, f"[{chars}].*$", "")
 
 
-def classify_pages(pages: DataFrame, sites: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Fetched pages of active sites with ``is_list``, ``source`` and the site's rules.
+def classify_pages(pages: DataFrame, sites: DataFrame, profiles: DataFrame,
+                   inactive: bool = False) -> DataFrame:
+    """Fetched pages of active sites, or of all with ``inactive``, with ``is_list``, ``source`` and the site's rules.
 
     A list page is fetched with status 200, has HTML and its URL without
-    query or fragment is the site's list-page URL; every other page of an
-    active site is a product page.
+    query or fragment is an active site's list-page URL; every other page is
+    a product page. Inactive sites have no rules, so nothing is read from
+    their pages.
     """
-    active = sites.filter(F.col("is_active") == 1).select(
-        "site_id", F.col("site_name").alias("source"), "list_page_url", "link_validation_pattern")
-    site_side = bounded_broadcast(active.join(profiles.drop("site_name"), "site_id", "left"))
+    active = F.col("is_active") == 1
+    named = sites.filter(active | F.lit(inactive)).select(
+        "site_id", F.col("site_name").alias("source"), "link_validation_pattern",
+        F.when(active, F.col("list_page_url")).alias("list_page_url"))
+    site_side = bounded_broadcast(named.join(profiles.drop("site_name"), "site_id", "left"))
     joined = pages.join(site_side, "site_id")
     is_list = (
         (F.col("http_status") == 200) & F.col("html").isNotNull()
-        & (cut_at(F.col("url"), "?#") == F.col("list_page_url"))
+        & F.coalesce(cut_at(F.col("url"), "?#") == F.col("list_page_url"), F.lit(False))
     )
     return joined.withColumn("is_list", is_list)
 

@@ -11,7 +11,6 @@ hot product is split across tasks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +19,6 @@ from vitrine.functions.text import brand_from_url, slugify, strip
 from vitrine.functions.unicode_forms import nfc
 from vitrine.operators.calendar import calendar_side
 from vitrine.operators.mart import attach_brand_key
-from vitrine.operators.sequence import number_rows
 from vitrine.operators.staging import product_key
 
 # Site decorations around a product name: a leading "phone" word and
@@ -45,63 +43,30 @@ def _newest_order() -> Column:
     return F.struct("crawled_at", "loaded_at", "file_name", "record_no")
 
 
-# A (product, source) group with more distinct crawl rows than this is "hot":
-# it is not sent through one window partition but numbered across many tasks.
-HOT_GROUP_ROWS = 5_000_000
-
 _ORDER = ["crawled_at", "loaded_at", "file_name", "record_no"]
 
 
-def _changes_by_window(rows: DataFrame) -> DataFrame:
-    """Predecessor price by a window per (product, source): for groups of bounded size."""
-    w = Window.partitionBy("_key", "source").orderBy(*_ORDER)
-    return rows.withColumn("old_price", F.lag("price_value").over(w))
-
-
-def _changes_by_numbering(rows: DataFrame) -> DataFrame:
-    """Predecessor price by numbering rows and joining each to number - 1.
-
-    Rows of a group are numbered by :func:`number_rows` (range partitions,
-    so one group spreads over many tasks) and the join on (product, source,
-    number) spreads the group over all partitions by its row numbers.
-    """
-    numbered = number_rows(rows, _ORDER, "_n", start=1, group_by=["_key", "source"])
-    previous = numbered.select(
-        F.col("_key").alias("_pkey"), F.col("source").alias("_psource"),
-        (F.col("_n") + 1).alias("_pn"), F.col("price_value").alias("old_price"))
-    cond = ((numbered["_key"] == previous["_pkey"])
-            & numbered["source"].eqNullSafe(previous["_psource"])
-            & (numbered["_n"] == previous["_pn"]))
-    return numbered.join(previous, cond, "left").drop("_pkey", "_psource", "_pn", "_n")
-
-
-def price_change_events(staged: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def price_change_events(staged: DataFrame) -> DataFrame:
     """Every change of a product's parsed price at a source between consecutive crawls.
 
-    Repeated rows (equal in every ordering column) are reduced to one first.
-    Groups are then sized exactly; at most rows / ``hot_group_rows`` groups
-    can be hot, which bounds the broadcast list of hot keys. Ordinary groups
-    take a window; hot groups take the numbering path, so no task receives
-    a whole hot product.
+    Rows are compared with their predecessor within a day, and each day's
+    first price with the last one of the day before, so a product listed very
+    often is split by day. Repeated rows are neighbours with equal prices and
+    need no removal.
     """
-    spark = staged.sparkSession
-    rows = priced(staged).withColumn("_key", product_key("product_name")) \
-        .filter(F.col("_key") != "")
-    distinct_rows = rows.groupBy("_key", "source", *_ORDER).agg(
-        F.first("price_value").alias("price_value")).persist(StorageLevel.MEMORY_AND_DISK)
-    hot = [tuple(r) for r in distinct_rows.groupBy("_key", "source").count()
-           .filter(F.col("count") > hot_group_rows).select("_key", "source").collect()]
-    if not hot:
-        with_previous = _changes_by_window(distinct_rows)
-    else:
-        hot_keys = F.broadcast(spark.createDataFrame(hot, "_hkey string, _hsource string"))
-        cond = ((distinct_rows["_key"] == hot_keys["_hkey"])
-                & distinct_rows["source"].eqNullSafe(hot_keys["_hsource"]))
-        ordinary = distinct_rows.join(hot_keys, cond, "left_anti")
-        hot_rows = distinct_rows.join(hot_keys, cond, "left_semi")
-        with_previous = _changes_by_window(ordinary).unionByName(_changes_by_numbering(hot_rows))
-    events = with_previous.filter(F.col("old_price").isNotNull()
-                                  & (F.col("old_price") != F.col("price_value")))
+    rows = (priced(staged).withColumn("_key", product_key("product_name")).filter(F.col("_key") != "")
+            .withColumn("_day", F.to_date("crawled_at")))
+    in_day = rows.withColumn("old_price", F.lag("price_value").over(
+        Window.partitionBy("_key", "source", "_day").orderBy(*_ORDER)))
+    place = F.struct(*_ORDER)
+    days = rows.groupBy("_key", "source", "_day").agg(
+        F.min("crawled_at").alias("crawled_at"), F.min_by("price_value", place).alias("price_value"),
+        F.max_by("price_value", place).alias("_last"))
+    between = days.withColumn("old_price", F.lag("_last").over(
+        Window.partitionBy("_key", "source").orderBy("_day")))
+    columns = ["_key", "source", "crawled_at", "price_value", "old_price"]
+    events = in_day.select(*columns).unionByName(between.select(*columns)).filter(
+        F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price_value")))
     return events.select(
         F.col("_key").alias("product_name"), "source",
         F.col("crawled_at").alias("changed_at"),
@@ -176,8 +141,8 @@ def price_history(staged: DataFrame) -> DataFrame:
 
 def append_price_history(history: DataFrame, path: str) -> None:
     """Append price history rows to the table at ``path``, one folder per crawl day."""
-    # One writer per day: a day's history is one row per product and source.
-    history.repartition("day").write.mode("append").partitionBy("day").parquet(path)
+    # Few files per day, and more than one for a day too large for one task.
+    history.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def attribute_key_report(staged: DataFrame, brand_dim: DataFrame) -> DataFrame:
@@ -283,30 +248,27 @@ def catalog_churn(staged: DataFrame) -> DataFrame:
     days, one row per day); a product listed on one crawl day and absent on
     the source's next crawl day is 'delisted' on that next day, and one
     absent on the previous crawl day but listed now is 'listed'. The first
-    crawl day of a source lists nothing as new. Both directions are anti
-    joins on (source, product, day), so no product's rows meet in one task.
+    crawl day of a source lists nothing as new. Rows without a source are
+    compared among themselves.
     """
     present = staged.select(
         "source", F.to_date("crawled_at").alias("day"),
         product_key("product_name").alias("product_name"),
-    ).filter(F.col("product_name") != "").distinct()
-    days = present.select("source", "day").distinct()
-    by_day = Window.partitionBy("source").orderBy("day")
-    days = days.withColumn("next_day", F.lead("day").over(by_day)) \
-        .withColumn("prev_day", F.lag("day").over(by_day))
-    with_days = present.join(days, ["source", "day"])
-
-    def missing_on(day_col: str, label: str) -> DataFrame:
-        moved = with_days.filter(F.col(day_col).isNotNull()).select(
-            "source", "product_name", F.col(day_col).alias("day"), F.col("day").alias("_from"))
-        gone = moved.join(present, on=[moved["source"].eqNullSafe(present["source"]),
-                                       moved["product_name"] == present["product_name"],
-                                       moved["day"] == present["day"]], how="left_anti")
-        day = "day" if label == "delisted" else "_from"
-        return gone.select("source", F.col(day).alias("day"), "product_name",
-                           F.lit(label).alias("change"))
-
-    return missing_on("next_day", "delisted").unionByName(missing_on("prev_day", "listed"))
+    ).filter((F.col("product_name") != "") & F.col("day").isNotNull()).distinct()
+    by_day = Window.partitionBy("_source").orderBy("_day")
+    days = present.select(F.col("source").alias("_source"), F.col("day").alias("_day")).distinct() \
+        .withColumn("next_day", F.lead("_day").over(by_day)) \
+        .withColumn("prev_day", F.lag("_day").over(by_day))
+    own = Window.partitionBy("source", "product_name").orderBy("day")
+    seen = present.join(days, present["source"].eqNullSafe(days["_source"]) & (present["day"] == days["_day"])) \
+        .withColumn("_next", F.lead("day").over(own)).withColumn("_prev", F.lag("day").over(own))
+    delisted = F.col("next_day").isNotNull() & ~F.col("next_day").eqNullSafe(F.col("_next"))
+    listed = F.col("prev_day").isNotNull() & ~F.col("prev_day").eqNullSafe(F.col("_prev"))
+    changes = F.array(
+        F.when(delisted, F.struct(F.col("next_day").alias("day"), F.lit("delisted").alias("change"))),
+        F.when(listed, F.struct(F.col("day").alias("day"), F.lit("listed").alias("change"))))
+    return seen.select("source", "product_name", F.explode(F.array_compact(changes)).alias("_c")).select(
+        "source", "_c.day", "product_name", "_c.change")
 
 
 def listing_lifetime(staged: DataFrame) -> DataFrame:

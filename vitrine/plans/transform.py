@@ -28,7 +28,7 @@ from vitrine.operators import runlog
 from vitrine.operators import staging
 from vitrine.operators.combine import one_row
 from vitrine.plans.control_log import FAILED, SUCCESS, ControlLog
-from vitrine.sources.tables import path_exists
+from vitrine.sources.tables import attempt_path
 
 
 @dataclass
@@ -88,7 +88,7 @@ def run_staging(listings: DataFrame, run_time: dt.datetime, path: str,
         return written
     except Exception as exc:
         if log:
-            log.fail_open(str(exc)[:1000])
+            log.fail_open(str(exc))
         raise
 
 
@@ -180,7 +180,7 @@ def run_history_transform(listings: DataFrame, dim: DataFrame, run_time: dt.date
         return TransformResult(written, spark.read.parquet(path), counts)
     except Exception as exc:
         if log:
-            log.fail_open(str(exc)[:1000])
+            log.fail_open(str(exc))
         raise
 
 
@@ -219,7 +219,7 @@ def run_insert_only_transform(listings: DataFrame, dim: DataFrame, etl_log: Data
         return TransformResult(typed, written, {"inserted": inserted})
     except Exception as exc:
         if log:
-            log.fail_open(str(exc)[:1000])
+            log.fail_open(str(exc))
         raise
 
 
@@ -246,8 +246,8 @@ def replay_daily_snapshots(listings: DataFrame, dim: DataFrame, run_time: dt.dat
     spark = listings.sparkSession
     calendar = cal.date_dimension(spark, *calendar_range)
     days_total = cal.calendar_days(*calendar_range)
-    staged_path = f"{workspace}/staging"
-    if path_exists(spark, staged_path):
+    staged_path, complete = attempt_path(spark, f"{workspace}/staging")
+    if complete:
         # A restart: staging was written by the interrupted run.
         written = spark.read.parquet(staged_path)
     else:
@@ -262,7 +262,8 @@ def replay_daily_snapshots(listings: DataFrame, dim: DataFrame, run_time: dt.dat
     last_done = None
     if finished:
         last_done = max(dt.date.fromisoformat(t.split("@", 1)[1]) for t in finished)
-        current = spark.read.parquet(f"{workspace}/dim_product@{last_done.isoformat()}")
+        current = spark.read.parquet(
+            attempt_path(spark, f"{workspace}/dim_product@{last_done.isoformat()}")[0])
     pending = [d for d in days if last_done is None or d > last_done]
     for start in range(0, len(pending), days_per_run):
         chunk = pending[start:start + days_per_run]
@@ -272,11 +273,11 @@ def replay_daily_snapshots(listings: DataFrame, dim: DataFrame, run_time: dt.dat
             rows = staging.snapshot_for_date(written).filter(
                 F.to_date("crawled_at").between(F.lit(chunk[0]), F.lit(chunk[-1])))
             merged, _ = dims.scd2_history(current, rows, calendar, days_total)
-            path = f"{workspace}/{target}"
+            path, _ = attempt_path(spark, f"{workspace}/{target}")
             merged.write.mode("errorifexists").parquet(path)
             current = spark.read.parquet(path)
             log.finish(etl_id, SUCCESS, 0, 0, 0)
         except Exception as exc:
-            log.finish(etl_id, FAILED, 0, 0, 0, str(exc)[:1000])
+            log.finish(etl_id, FAILED, 0, 0, 0, str(exc))
             raise
     return current

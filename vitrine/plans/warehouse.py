@@ -108,7 +108,7 @@ def load_warehouse(staged: DataFrame, dim: DataFrame, brand_dim: DataFrame, work
         except Exception as exc:
             results.append((name, 0, 0, FAILED))
             if log:
-                log.finish(etl_id, FAILED, 0, 0, 0, str(exc)[:1000])
+                log.finish(etl_id, FAILED, 0, 0, 0, str(exc))
 
     def products():
         latest = dims.latest_per_product(staging.snapshot_for_date(staged))
@@ -170,11 +170,15 @@ def refresh_due(etl_log: DataFrame) -> bool:
 
 def refresh_mart(dim: DataFrame, brand_dim: DataFrame, mart_table: DataFrame,
                  etl_log: DataFrame, workspace: str, cutoff: dt.datetime | None = None,
-                 log: ControlLog | None = None, force: bool = False) -> DataFrame:
+                 log: ControlLog | None = None, force: bool = False,
+                 mart_brands: DataFrame | None = None, mart_dates: DataFrame | None = None) -> DataFrame:
     """The product mart after an incremental refresh, or unchanged when none is due.
 
-    Order: brand, then date, then product; each table gets a LoadDatamarts
-    log row with its counts, and the start row is dropped when nothing ran.
+    Order: brand, then date, then product. Brands and calendar days are
+    upserted into the mart's own tables (none yet: new ones), written as
+    mart_brand and mart_date beside mart_product. Each table gets a
+    LoadDatamarts log row with its counts, and the start row is dropped when
+    nothing ran.
     """
     spark = dim.sparkSession
     etl_id = log.start(runlog.LOAD_MARTS, "dim_product", "dim_product") if log else None
@@ -184,21 +188,25 @@ def refresh_mart(dim: DataFrame, brand_dim: DataFrame, mart_table: DataFrame,
         return mart_table
     if log:
         log.delete_open(etl_id)
-        for name, rows in (("dim_brand", brand_dim.count()),
-                           ("date_dims", cal.calendar_days())):
-            t = log.start(runlog.LOAD_MARTS, name, name)
-            log.finish(t, SUCCESS, 0, rows, 0)
+
+    def upsert(name: str, target: DataFrame, source: DataFrame, key: str, newest: str, table: str) -> None:
+        t = log.start(runlog.LOAD_MARTS, name, name) if log else None
+        merged, counts = mart.mart_upsert(target, source, key, newest)
+        merged.write.mode("errorifexists").parquet(f"{workspace}/{table}")
+        if log:
+            c = counts.first()
+            log.finish(t, SUCCESS, int(c["inserted"]), int(c["updated"]), 0)
+
+    dates = cal.date_dimension(spark)
+    upsert("dim_brand", brand_dim.limit(0) if mart_brands is None else mart_brands, brand_dim,
+           "brand_key", "brand_name", "mart_brand")
+    upsert("date_dims", dates.limit(0) if mart_dates is None else mart_dates, dates,
+           "date_sk", "full_date", "mart_date")
     since = cutoff if cutoff is not None else mart_cutoff(mart_table)
     delta = dim if since is None else mart.incremental_extract(dim, since)
     source = mart.mart_projection(delta, brand_dim)
-    table, counts = mart.mart_upsert(mart_table, source)
-    path = f"{workspace}/mart_product"
-    table.write.mode("errorifexists").parquet(path)
-    if log:
-        c = counts.first()
-        t = log.start(runlog.LOAD_MARTS, "dim_product", "dim_product")
-        log.finish(t, SUCCESS, int(c["inserted"]), int(c["updated"]), 0)
-    return spark.read.parquet(path)
+    upsert("dim_product", mart_table, source, "product_id", "date_collected", "mart_product")
+    return spark.read.parquet(f"{workspace}/mart_product")
 
 
 def build_product_report(mart_table: DataFrame, brand_dim: DataFrame, workspace: str,

@@ -32,12 +32,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     as NULL (staged text has none: blank values are cleared to NULL).
     """
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("quoteAll", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV written by :func:`write_csv` with its schema (multi-line values allowed)."""
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"').csv(path))
 
 

@@ -52,3 +52,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def attempt_path(spark: SparkSession, base: str) -> tuple[str, bool]:
+    """Where the first complete write of ``base`` is, or a new path for the next one; whether it is complete.
+
+    A write that was killed leaves a folder without its success marker. It is
+    passed over, and the next attempt gets a path of its own.
+    """
+    attempt = 0
+    while True:
+        path = f"{base}-{attempt}" if attempt else base
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path, True
+        if not path_exists(spark, path):
+            return path, False
+        attempt += 1
