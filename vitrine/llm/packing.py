@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -28,6 +29,9 @@ SEQUENCE_TOKENS = 2048
 # Chunks whose ids a task remembers, about 200 bytes each.
 CACHED_CHUNKS = 400_000
 
+# How byte-level BPE splits a text before merging.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -42,15 +46,21 @@ class ChunkEncoder:
     """
 
     def __init__(self, path: str) -> None:
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # tiktoken gives the same ids for a byte-level BPE, and is much faster on short chunks.
+        own = Tokenizer.from_file(path)
+        special = own.get_added_tokens_decoder()
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = (b for b in range(256) if b not in printable)
+        byte = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+        ranks = {bytes(byte[c] for c in token): i for token, i in own.get_vocab().items() if i not in special}
+        self.tokenizer = tiktoken.Encoding("chunks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[int, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [array("I", self.tokenizer.encode_ordinary(t)).tobytes() for t in texts]
 
     def slice_ids(self, part: Slice) -> list[np.ndarray]:
         data, bounds = part.data, part.bounds
