@@ -137,3 +137,21 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_nightly_run_reports_every_stage_when_one_fails(spark, small_dir, monkeypatch):
+    from vitrine import jobs
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("executor lost")
+
+    def statuses():
+        return [r["status"] for r in jobs.nightly_run(spark, small_dir).collect()]
+
+    assert statuses() == ["success"] * 5
+    with monkeypatch.context() as broken:
+        broken.setattr(dims, "scd2_merge", fail)
+        assert statuses() == ["success"] * 3 + ["failed", "blocked"]
+    with monkeypatch.context() as broken:
+        broken.setattr(transform, "run_history_transform", fail)
+        assert statuses() == ["success"] * 2 + ["failed", "blocked", "blocked"]

@@ -153,3 +153,26 @@ def test_catalog_churn_keeps_rows_without_source(spark):
                                    "source string, product_name string, crawled_at timestamp_ntz")
     found = {(r.source, r.day.day, r.product_name, r.change) for r in reports.catalog_churn(staged).collect()}
     assert found == {(None, 2, "b", "delisted"), ("s", 3, "a", "delisted"), ("s", 3, "b", "listed")}
+
+
+def test_spec_conflicts_compare_the_value_sets_of_sources(spark):
+    day = dt.datetime(2025, 3, 1)
+    rows = [("a", "Điện thoại X1", "8GB"), ("b", "X1 | Chính hãng", "12GB"),
+            ("a", "X2", "8GB"), ("a", "X2", "12GB"), ("b", "X2", "12gb "), ("b", "X2", "8GB")]
+    staged = spark.createDataFrame([(*r, None, None, day) for r in rows],
+                                   "source string, product_name string, ram string, rom string, chip string, "
+                                   "crawled_at timestamp_ntz")
+    found = [tuple(r) for r in reports.spec_value_conflicts(staged).collect()]
+    assert found == [("x1", day.date(), "ram", ["12gb", "8gb"], 2)]
+
+
+def test_durations_ignore_clock_changes(spark, small_dir):
+    processes = spark.read.parquet(f"{small_dir}/etl_process.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        log = log_rows(spark, [(1, "b", 1, None, None, 0, 0, 0, None, "success",
+                                dt.datetime(2025, 3, 30, 1, 30), dt.datetime(2025, 3, 30, 3, 30))])
+        assert runlog.run_log_state(log, processes).first()["duration_s"] == 7200.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

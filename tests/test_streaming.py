@@ -129,3 +129,12 @@ def test_dimension_stream_merges_each_batch(spark, scratch):
                for r in after.filter("is_current = 1").collect()}
     assert current["P1"] == ("7.000đ", 2)
     assert after.count() == streamed.count() + 1
+
+
+def test_streams_read_tables_of_part_files(spark, scratch, small_dir):
+    from vitrine import jobs
+
+    log = spark.read.parquet(f"{small_dir}/etl_log.parquet")
+    log.repartition(3).write.parquet(f"{scratch}/etl_log.parquet")
+    assert sorted(map(tuple, jobs.run_log_stream_state(spark, scratch).collect())) == \
+        sorted(map(tuple, jobs.run_log_stream_state(spark, small_dir).collect()))

@@ -37,7 +37,7 @@ from vitrine.plans import crawl, transform, warehouse
 from vitrine.plans.control_log import ControlLog, batch_id_for
 from vitrine.session import new_work_path, shared_dir
 from vitrine.sources import crawl_files, exports
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import read_table, stream_source
 from vitrine.sources.tables import table_path as read_table_path
 from vitrine.streaming import jobs as streams
 
@@ -617,9 +617,10 @@ def nightly_run(spark: SparkSession, base: str) -> DataFrame:
 def listing_stream_to_staging(spark: SparkSession, base: str) -> DataFrame:
     ws = _workspace(spark, "stream_staging")
     schema = _t(spark, base, "listings").schema
-    query = streams.stream_listings_to_staging(spark, base, schema, f"{ws}/staging",
+    folder, glob = stream_source(spark, base, "listings")
+    query = streams.stream_listings_to_staging(spark, folder, schema, f"{ws}/staging",
                                                f"{ws}/checkpoint", RUN_TIME,
-                                               glob="listings.parquet")
+                                               glob=glob)
     query.awaitTermination()
     staged = spark.read.parquet(f"{ws}/staging")
     return staged.select("file_name", "record_no", "loaded_at", "product_name", "price",
@@ -629,8 +630,9 @@ def listing_stream_to_staging(spark: SparkSession, base: str) -> DataFrame:
 def run_log_stream_state(spark: SparkSession, base: str) -> DataFrame:
     ws = _workspace(spark, "stream_runlog")
     schema = _t(spark, base, "etl_log").schema
-    query = streams.stream_run_log_totals(spark, base, schema, f"{ws}/totals",
-                                          f"{ws}/checkpoint", glob="etl_log.parquet")
+    folder, glob = stream_source(spark, base, "etl_log")
+    query = streams.stream_run_log_totals(spark, folder, schema, f"{ws}/totals",
+                                          f"{ws}/checkpoint", glob=glob)
     query.awaitTermination()
     return streams.latest_rows(spark, f"{ws}/totals", ("process_id",)).select(
         "process_id", "runs", "successes", "records_inserted", "records_updated", "latest_status")
@@ -639,9 +641,10 @@ def run_log_stream_state(spark: SparkSession, base: str) -> DataFrame:
 def hourly_price_watch(spark: SparkSession, base: str) -> DataFrame:
     ws = _workspace(spark, "stream_prices")
     schema = _t(spark, base, "listings").schema
-    streams.stream_listings_to_staging(spark, base, schema, f"{ws}/staging",
+    folder, glob = stream_source(spark, base, "listings")
+    streams.stream_listings_to_staging(spark, folder, schema, f"{ws}/staging",
                                        f"{ws}/checkpoint_staging", RUN_TIME,
-                                       glob="listings.parquet").awaitTermination()
+                                       glob=glob).awaitTermination()
     staged_schema = spark.read.parquet(f"{ws}/staging").schema
     streams.stream_hourly_prices(spark, f"{ws}/staging", staged_schema, f"{ws}/hourly",
                                  f"{ws}/checkpoint_hourly").awaitTermination()
@@ -652,9 +655,10 @@ def hourly_price_watch(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_stream_scd2(spark: SparkSession, base: str) -> DataFrame:
     ws = _workspace(spark, "stream_dimension")
     schema = _t(spark, base, "listings").schema
-    streams.stream_listings_to_staging(spark, base, schema, f"{ws}/staging",
+    folder, glob = stream_source(spark, base, "listings")
+    streams.stream_listings_to_staging(spark, folder, schema, f"{ws}/staging",
                                        f"{ws}/checkpoint_staging", RUN_TIME,
-                                       glob="listings.parquet").awaitTermination()
+                                       glob=glob).awaitTermination()
     staged_schema = spark.read.parquet(f"{ws}/staging").schema
     streams.stream_snapshots_into_dimension(
         spark, f"{ws}/staging", staged_schema, f"{ws}/dims",
@@ -1190,13 +1194,14 @@ SELECT {_WS('product_name')} AS product_name, source, min(CAST(crawled_at AS DAT
 FROM {_S} s WHERE {_WS('product_name')} <> '' GROUP BY 1, 2"""
 
 SPEC_VALUE_CONFLICTS_SQL = f"""
-SELECT product_name, day, field, "values", sources FROM (
-  SELECT product_name, day, field, list_sort(list(DISTINCT value)) AS "values",
-    count(DISTINCT source) AS sources
+SELECT match_key, day, field, list_sort(list_distinct(flatten(list(own)))) AS "values", count(*) AS sources
+FROM (
+  SELECT match_key, day, field, source, list_sort(list(DISTINCT value)) AS own
   FROM (
-    SELECT {_WS('product_name')} AS product_name, CAST(crawled_at AS DATE) AS day, source,
+    SELECT {_WS(_MATCH)} AS match_key, CAST(crawled_at AS DATE) AS day, source,
       u.field, lower({_WS('u.value')}) AS value
     FROM {_S} s, LATERAL (VALUES ('ram', s.ram), ('rom', s.rom), ('chip', s.chip)) u(field, value)
-    WHERE {_WS('product_name')} <> '' AND u.value IS NOT NULL)
-  GROUP BY 1, 2, 3)
-WHERE len("values") > 1 AND sources > 1"""
+    WHERE source IS NOT NULL AND u.value IS NOT NULL)
+  WHERE match_key <> ''
+  GROUP BY 1, 2, 3, 4)
+GROUP BY 1, 2, 3 HAVING count(DISTINCT own) > 1"""

@@ -294,19 +294,19 @@ CONFLICT_FIELDS: tuple[str, ...] = ("ram", "rom", "chip")
 def spec_value_conflicts(staged: DataFrame, fields: tuple[str, ...] = CONFLICT_FIELDS) -> DataFrame:
     """Products whose spec values disagree between sources on the same crawl day.
 
-    Values are compared stripped and lower-cased (sites change letter case
-    between crawls). One row per (product, day, field) with more than one
-    distinct value seen at more than one source: the sorted distinct values
-    and the number of sources. The value sets are bounded by the distinct
-    values of one field, and collect_set combines map-side.
+    Products are matched by :func:`match_key`, since sites decorate names in
+    their own ways, and values are compared stripped and lower-cased. Each
+    source has the set of values it showed that day; one row per (product,
+    day, field) for which the sets of two sources differ: all values in order
+    and the number of sources. Rows without a source are left out.
     """
-    keyed = staged.withColumn("_key", product_key("product_name")).filter(F.col("_key") != "") \
-        .withColumn("_day", F.to_date("crawled_at"))
-    long = keyed.unpivot(["_key", "_day", "source"], list(fields), "field", "value") \
+    keyed = staged.filter(F.col("source").isNotNull()).withColumn("match_key", match_key("product_name")) \
+        .filter(F.col("match_key") != "").withColumn("day", F.to_date("crawled_at"))
+    long = keyed.unpivot(["match_key", "day", "source"], list(fields), "field", "value") \
         .withColumn("value", F.lower(strip("value"))).filter(F.col("value").isNotNull())
-    grouped = long.groupBy(F.col("_key").alias("product_name"), F.col("_day").alias("day"),
-                           "field").agg(
-        F.array_sort(F.collect_set("value")).alias("values"),
-        F.countDistinct("source").cast("bigint").alias("sources"),
-    )
-    return grouped.filter((F.size("values") > 1) & (F.col("sources") > 1))
+    per_source = long.groupBy("match_key", "day", "field", "source").agg(
+        F.array_sort(F.collect_set("value")).alias("own"))
+    return per_source.groupBy("match_key", "day", "field").agg(
+        F.collect_set("own").alias("_sets"), F.count("*").cast("bigint").alias("sources"),
+    ).filter(F.size("_sets") > 1).select(
+        "match_key", "day", "field", F.array_sort(F.array_distinct(F.flatten("_sets"))).alias("values"), "sources")

@@ -40,8 +40,8 @@ def run_rows(log: DataFrame, processes: DataFrame) -> DataFrame:
     """:func:`run_log_state` rows that also keep ``process_id``."""
     names = bounded_broadcast(processes.select(F.col("process_id").alias("_pid"), "process_name"))
     joined = log.join(names, log["process_id"] == names["_pid"], "left")
-    duration = (F.unix_micros(F.col("end_time").cast("timestamp_ltz"))
-                - F.unix_micros(F.col("start_time").cast("timestamp_ltz"))) / 1e6
+    # Naive times are subtracted as they stand, so the session's zone has no part in it.
+    duration = (F.col("end_time") - F.col("start_time")).cast("interval second").cast("decimal(18,6)").cast("double")
     return joined.select(
         "etl_id", "batch_id", "process_id", "process_name", F.lower("status").alias("status"),
         "records_inserted", "records_updated", "records_skipped", "start_time", "end_time",

@@ -54,6 +54,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def stream_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder that streams a table, and the file name filter it needs.
+
+    A table of part files is streamed from its own folder; one held in a
+    single file needs the folder around it and a filter on its name.
+    """
+    path = table_path(base_dir, name)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(conf).getFileStatus(p).isDirectory():
+        return path, None
+    return base_dir, f"{name}.parquet"
+
+
 def attempt_path(spark: SparkSession, base: str) -> tuple[str, bool]:
     """Where the first complete write of ``base`` is, or a new path for the next one; whether it is complete.
 
