@@ -4,9 +4,8 @@ Most of these are aggregations keyed by product or source, combined
 map-side. Ranking within a source uses a ``row_number() <= k`` filter,
 which Spark plans as a per-partition group limit before the shuffle, so a
 source holding most listings still ships only ``k`` candidates per
-partition. Consecutive-row comparisons within a product use a window for
-ordinary products and numbered rows with an equi-join for hot ones, so a
-hot product is split across tasks.
+partition. Prices are compared within a day first and then from day to day,
+so a product listed very often is split by day.
 """
 
 from __future__ import annotations
