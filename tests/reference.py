@@ -12,7 +12,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = (
-    "listings", "fetched_pages", "site_config", "selector_config", "field_mapping",
+    "listings", "archive_listings", "fetched_pages", "site_config", "selector_config", "field_mapping",
     "product_dim", "mart_product", "brand_dim", "etl_process", "etl_log",
 )
 

@@ -60,6 +60,7 @@ PAIRS = {
     "os_distribution": (jobs.os_distribution, jobs.OS_DISTRIBUTION_SQL),
     "url_brand_counts": (jobs.url_brand_counts, jobs.URL_BRAND_COUNTS_SQL),
     "price_change_events": (jobs.price_change_events, jobs.PRICE_CHANGE_EVENTS_SQL),
+    "archive_price_changes": (jobs.archive_price_changes, jobs.ARCHIVE_PRICE_CHANGES_SQL),
     "cross_source_price_gap": (jobs.cross_source_price_gap, jobs.CROSS_SOURCE_PRICE_GAP_SQL),
     "price_trend_by_brand_month": (jobs.price_trend_by_brand_month, jobs.PRICE_TREND_BY_BRAND_MONTH_SQL),
     "top_listed_products": (jobs.top_listed_products, jobs.TOP_LISTED_PRODUCTS_SQL),

@@ -22,14 +22,15 @@ def _count(s: Column, ch: str) -> Column:
     return F.length(s) - F.length(F.replace(s, F.lit(ch), F.lit("")))
 
 
-def price_value(text: Column | str) -> Column:
+def price_value(text: Column | str, dot_thousands: bool = False) -> Column:
     """Parse price text into ``decimal(15,2)`` or NULL.
 
     Only digits, '.' and ',' are kept. With both marks, the rightmost one is
     the decimal mark and the other is dropped. Commas alone are thousands
     marks when there are several, or one followed by exactly three digits;
     otherwise the comma is decimal. Dots alone are thousands marks when there
-    are several; a single dot is decimal. The number is rounded half up to two
+    are several; a single dot is decimal, unless ``dot_thousands`` is set and
+    exactly three digits follow it. The number is rounded half up to two
     places; unreadable or too large values give NULL. Signs are lost.
     """
     kept = F.regexp_replace(col_of(text), r"[^0-9.,]", "")
@@ -49,7 +50,8 @@ def price_value(text: Column | str) -> Column:
         .when(commas > 0,
               F.when((commas > 1) | (digits_after_comma == 3), no_commas)
               .otherwise(comma_as_dot))
-        .when(dots > 1, no_dots)
+        .when((dots > 1) | (F.lit(dot_thousands) & (dots == 1)
+                            & (F.length(F.substring_index(kept, ".", -1)) == 3)), no_dots)
         .otherwise(kept)
     )
     return F.when(kept != "", normalized.try_cast(PRICE_TYPE))

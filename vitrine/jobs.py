@@ -27,6 +27,7 @@ from vitrine.functions.dates import normalize_date_key
 from vitrine.functions.price import mart_price, price_value
 from vitrine.functions.text import brand_from_name, category_from_name
 from vitrine.operators import calendar as cal
+from vitrine.operators import catalogue
 from vitrine.operators import dimensions as dims
 from vitrine.operators import mart
 from vitrine.operators import pages
@@ -49,7 +50,7 @@ LINKS_PER_SITE = 10
 
 
 # Tables that grow with the crawl; read spread over all cores.
-GROWING_TABLES = ("listings", "fetched_pages", "product_dim", "mart_product", "etl_log")
+GROWING_TABLES = ("listings", "archive_listings", "fetched_pages", "product_dim", "mart_product", "etl_log")
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -221,15 +222,42 @@ def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
         "product_name", "product_id")
 
 
-def scd2_history(spark: SparkSession, base: str) -> DataFrame:
+def _history(spark: SparkSession, base: str) -> DataFrame:
+    """The versioned dimension after all crawl days, written once."""
     calendar, days = _calendar(spark)
     snapshot = staging.snapshot_for_date(_staged_table(spark, base, "scd2_history_staging"))
     history, late = dims.scd2_history(_t(spark, base, "product_dim"), snapshot, calendar, days)
     ws = _workspace(spark, "scd2_history")
     late.write.mode("errorifexists").parquet(f"{ws}/late_rows")
     history.write.mode("errorifexists").parquet(f"{ws}/dim_product")
-    return spark.read.parquet(f"{ws}/dim_product").select("product_id", "product_name", "price", "record_hash",
-                          "effective_start", "effective_end", "is_current", "version_no")
+    return spark.read.parquet(f"{ws}/dim_product")
+
+
+# Columns that identify a version, for results that leave out its specifications.
+VERSION_SUMMARY = ("product_id", "product_name", "price", "record_hash", "effective_start", "effective_end",
+                   "is_current", "version_no")
+
+
+def scd2_history(spark: SparkSession, base: str) -> DataFrame:
+    return _history(spark, base).select(*VERSION_SUMMARY)
+
+
+def catalogue_at_month_end(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue.catalogue_at_month_end(_history(spark, base))
+
+
+def late_crawl_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The dimension with the archive's late crawls folded in at the time they were crawled."""
+    return transform.backfill_late_crawls(
+        _t(spark, base, "archive_listings"), _t(spark, base, "product_dim"), RUN_TIME,
+        _workspace(spark, "late_crawls")).select(*VERSION_SUMMARY)
+
+
+def preview_day_load(spark: SparkSession, base: str) -> DataFrame:
+    """Products that loading all crawl days would add or change, and the fields that differ."""
+    preview, _ = transform.preview_load(_t(spark, base, "listings"), _t(spark, base, "product_dim"), RUN_TIME,
+                                        _workspace(spark, "preview"))
+    return preview
 
 
 def insert_only_merge(spark: SparkSession, base: str) -> DataFrame:
@@ -314,6 +342,15 @@ def price_change_events(spark: SparkSession, base: str) -> DataFrame:
     return reports.price_change_events(_staged(spark, base))
 
 
+def archive_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Price changes in the archive, where one product holds much of the rows."""
+    return reports.price_change_events(staging.stage_listings(_t(spark, base, "archive_listings"), RUN_TIME))
+
+
+def unified_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue.unified_catalogue(_staged(spark, base))
+
+
 def cross_source_price_gap(spark: SparkSession, base: str) -> DataFrame:
     return reports.cross_source_price_gap(_staged(spark, base))
 
@@ -399,6 +436,10 @@ def changed_tables(spark: SparkSession, base: str) -> DataFrame:
     return runlog.changed_tables(_t(spark, base, "etl_log"))
 
 
+def crawl_load_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return runlog.crawl_load_reconciliation(_t(spark, base, "etl_log"), _t(spark, base, "listings"))
+
+
 # ---------------------------------------------------------------- pages
 
 
@@ -574,6 +615,32 @@ def warehouse_load(spark: SparkSession, base: str) -> DataFrame:
                                     _t(spark, base, "brand_dim"), ws, log)
 
 
+def warehouse_load_by_batch(spark: SparkSession, base: str, batch_id: str | None = None) -> DataFrame:
+    """Load one batch's crawl files into the warehouse, by default the latest transformed one.
+
+    Nothing is loaded, and no row returned, unless the batch's latest Transform run succeeded.
+    """
+    runs = _t(spark, base, "etl_log")
+    if batch_id is None:
+        latest = runlog.latest_successful_batch(runs).filter(F.col("process_id") == runlog.TRANSFORM).first()
+        batch_id = latest["batch_id"] if latest else None
+    files = warehouse.transformed_batch_files(runs, batch_id)
+    if files is None:
+        return spark.createDataFrame([], "dimension string, inserted bigint, updated bigint, status string")
+    ws = _workspace(spark, "warehouse_batch")
+    rows = staging.stage_listings(_t(spark, base, "listings").join(files, "file_name", "left_semi"), RUN_TIME)
+    return warehouse.load_warehouse(transform.write_staging(rows, f"{ws}/staging"), _t(spark, base, "product_dim"),
+                                    _t(spark, base, "brand_dim"), ws, ControlLog(spark, f"{ws}/etl_log", batch_id))
+
+
+def mart_refresh_by_batch(spark: SparkSession, base: str, batch_id: str | None = None) -> DataFrame:
+    """Counts per mart table after refreshing those that one warehouse batch changed."""
+    ws = _workspace(spark, "mart_batch")
+    return warehouse.refresh_mart_batch(
+        _t(spark, base, "product_dim"), _t(spark, base, "brand_dim"), _t(spark, base, "mart_product"),
+        _t(spark, base, "etl_log"), ws, ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME)), batch_id)
+
+
 def mart_refresh(spark: SparkSession, base: str) -> DataFrame:
     ws = _workspace(spark, "mart")
     log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
@@ -919,6 +986,8 @@ SELECT product_name, source, changed_at, old_price, new_price,
           record_no, price_value FROM {_PRICED} p WHERE {_WS('product_name')} <> '')
 ) WHERE old_price IS NOT NULL AND old_price <> new_price"""
 
+ARCHIVE_PRICE_CHANGES_SQL = PRICE_CHANGE_EVENTS_SQL.replace("FROM listings", "FROM archive_listings")
+
 _MATCH = ("regexp_replace(regexp_replace(regexp_replace(lower(nfc_normalize(product_name)), "
           "'^điện thoại ', ''), '(?s)[|].*$', ''), '" + duck.WS + "+', ' ', 'g')")
 
@@ -1021,7 +1090,9 @@ FROM etl_log GROUP BY process_id"""
 LISTING_STREAM_TO_STAGING_SQL = f"""
 SELECT file_name, record_no, loaded_at, product_name, price, source, brand, category, crawled_at, date_key
 FROM (SELECT *, row_number() OVER (PARTITION BY file_name, record_no ORDER BY loaded_at) AS rn
-      FROM {_S} s) WHERE rn = 1"""
+      FROM {_S} s)
+WHERE rn = 1 AND (file_name, record_no, loaded_at) IN (
+  SELECT (file_name, record_no, min(loaded_at)) FROM listings GROUP BY file_name, record_no)"""
 
 HOURLY_PRICE_WATCH_SQL = f"""
 SELECT {_WS('product_name')} AS product_name, date_trunc('hour', crawled_at) AS window_start,

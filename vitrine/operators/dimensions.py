@@ -134,7 +134,8 @@ def assign_product_ids(rows: DataFrame, base: int, order_by: tuple[str, ...] = (
     return number_rows(rows, list(order_by), "product_id", start=base + 1)
 
 
-def _calendar_key(rows: DataFrame, ts: str, calendar: DataFrame, days: int) -> DataFrame:
+def with_calendar_key(rows: DataFrame, ts: str, calendar: DataFrame, days: int) -> DataFrame:
+    """``date_key`` set to the calendar key of the day of ``ts`` (NULL outside the calendar)."""
     cal = calendar_side(calendar.select(F.col("full_date").alias("_cal_day"),
                                         F.col("date_sk").alias("_cal_key")), days)
     joined = rows.join(cal, F.to_date(rows[ts]) == cal["_cal_day"], "left")
@@ -153,7 +154,7 @@ def _inserted_versions(changes: DataFrame, base_id: int, calendar: DataFrame, da
         (F.coalesce(F.col("max_version"), F.lit(0)) + 1).cast("int").alias("version_no"),
         *[c for c in order_by if c != "product_name"],
     )
-    rows = _calendar_key(rows, "crawled_at", calendar, days)
+    rows = with_calendar_key(rows, "crawled_at", calendar, days)
     numbered = assign_product_ids(rows, base_id, order_by)
     return numbered.select(*DIM_COLUMNS)
 
@@ -265,7 +266,7 @@ def scd2_history(dim: DataFrame, snapshot: DataFrame, calendar: DataFrame, days:
         F.when(F.col("_next_start").isNull(), 1).otherwise(0).alias("is_current"),
         (F.coalesce(F.col("max_version"), F.lit(0)) + F.col("_n")).cast("int").alias("version_no"),
     )
-    rows = _calendar_key(rows, "effective_start", calendar, days)
+    rows = with_calendar_key(rows, "effective_start", calendar, days)
     inserted = assign_product_ids(rows, base, ("_day", "product_name")).select(*DIM_COLUMNS)
 
     first_change = changes.filter(F.col("_n") == 1).select(

@@ -159,3 +159,29 @@ def run_log_totals(log: DataFrame) -> DataFrame:
         .cast("bigint").alias("records_updated"),
         F.max_by(F.lower("status"), _latest_order("start_time")).alias("latest_status"),
     )
+
+
+def crawl_load_reconciliation(log: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per crawl file, the records logged as extracted and landed against those in the raw table.
+
+    Counts come from the file's latest successful run of each stage. A file
+    that only one of the three places knows is reported too.
+    """
+    def latest(stage: int, count: Column) -> Column:
+        return F.max_by(count, F.when(is_success() & (F.col("process_id") == stage), _latest_order("start_time")))
+
+    inserted, skipped = (F.coalesce(c, F.lit(0)) for c in ("records_inserted", "records_skipped"))
+    logged = (log.filter(F.col("process_id").isin(EXTRACT, LOAD_STAGING))
+              .withColumn("file_name", F.when(F.col("process_id") == EXTRACT, F.col("target_table"))
+                          .otherwise(F.col("source_table")))
+              .filter("file_name is not null").groupBy("file_name")
+              .agg(latest(EXTRACT, inserted).cast("bigint").alias("extracted"),
+                   latest(LOAD_STAGING, inserted + skipped).cast("bigint").alias("logged")))
+    landed = listings.filter("file_name is not null").groupBy("file_name").agg(
+        F.countDistinct("record_no").alias("landed"))
+    files = logged.join(landed, "file_name", "full").withColumn("landed", F.coalesce("landed", F.lit(0)).cast("bigint"))
+    status = (F.when(F.col("extracted").isNull(), "not extracted").when(F.col("landed") == 0, "not landed")
+              .when(F.col("logged").isNull(), "not logged")
+              .when((F.col("extracted") != F.col("logged")) | (F.col("logged") != F.col("landed")), "mismatch")
+              .otherwise("ok"))
+    return files.select("file_name", "extracted", "logged", "landed", status.alias("status"))

@@ -21,8 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import parse_crawl_date
 from vitrine.functions.price import price_value
 from vitrine.operators import calendar as cal
+from vitrine.operators import catalogue
 from vitrine.operators import dimensions as dims
 from vitrine.operators import runlog
 from vitrine.operators import staging
@@ -184,6 +186,34 @@ def run_history_transform(listings: DataFrame, dim: DataFrame, run_time: dt.date
         raise
 
 
+def preview_load(listings: DataFrame, dim: DataFrame, run_time: dt.datetime, workspace: str,
+                 day: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    """What loading one crawl day, or all of them, would add or change: (products, counts).
+
+    Staging and the counts are written to ``workspace``; the dimension is left alone.
+    """
+    staged = write_staging(staging.stage_listings(listings, run_time), f"{workspace}/staging")
+    latest = dims.latest_per_product(staging.snapshot_for_date(staged, day))
+    path = f"{workspace}/change_summary"
+    dims.change_summary(latest, dim).write.mode("errorifexists").parquet(path)
+    return catalogue.load_preview(latest, dim), listings.sparkSession.read.parquet(path)
+
+
+def backfill_late_crawls(listings: DataFrame, dim: DataFrame, run_time: dt.datetime, workspace: str) -> DataFrame:
+    """Fold late crawls into the history of ``dim``; returns the new dimension, written to ``workspace``.
+
+    Rows without a readable crawl date have no place in it and are set aside in ``undated_rows``.
+    """
+    spark = listings.sparkSession
+    dated = parse_crawl_date("crawl_date").isNotNull()
+    listings.filter(~dated).write.mode("errorifexists").parquet(f"{workspace}/undated_rows")
+    staged = staging.stage_listings(listings.filter(dated), run_time)
+    merged = catalogue.backfill_late_crawls(dim, staging.snapshot_for_date(staged), cal.date_dimension(spark),
+                                            cal.calendar_days())
+    merged.write.mode("errorifexists").parquet(f"{workspace}/dim_product")
+    return spark.read.parquet(f"{workspace}/dim_product")
+
+
 def run_insert_only_transform(listings: DataFrame, dim: DataFrame, etl_log: DataFrame,
                               processes: DataFrame, run_time: dt.datetime, workspace: str,
                               log: ControlLog | None = None) -> TransformResult:

@@ -23,6 +23,8 @@ from vitrine.operators.sequence import number_rows
 from vitrine.plans.control_log import FAILED, SUCCESS, ControlLog
 
 ATTRIBUTE_DIMENSIONS: tuple[str, ...] = ("brand", "category", "source")
+# Types of staging columns that hold no text.
+ADDED_TYPES = {"crawled_at": "timestamp_ntz", "date_key": "bigint", "record_no": "int", "loaded_at": "timestamp_ntz"}
 VERSION_COLUMNS: tuple[str, ...] = ("record_hash", "effective_start", "effective_end",
                                     "is_current", "version_no")
 
@@ -69,7 +71,7 @@ def evolve_dimension(dim: DataFrame, staging_columns: Sequence[str]) -> DataFram
     added = [c for c in staging_columns if c not in have]
     out = dim
     for c in added:
-        out = out.withColumn(c, F.lit(None).cast("string"))
+        out = out.withColumn(c, F.lit(None).cast(ADDED_TYPES.get(c, "string")))
     if "is_current" not in have:
         out = out.withColumn("is_current", F.when(F.col("effective_end").isNull(), 1).otherwise(0))
     if "version_no" not in have:
@@ -209,6 +211,65 @@ def refresh_mart(dim: DataFrame, brand_dim: DataFrame, mart_table: DataFrame,
     return spark.read.parquet(f"{workspace}/mart_product")
 
 
+MART_TABLES: tuple[str, ...] = ("dim_brand", "date_dims", "dim_product")
+
+
+def refresh_mart_batch(dim: DataFrame, brand_dim: DataFrame, mart_table: DataFrame, etl_log: DataFrame,
+                       workspace: str, log: ControlLog, batch_id: str | None = None) -> DataFrame:
+    """Refresh the mart tables that one warehouse batch changed, whether or not the mart is stale.
+
+    Without ``batch_id`` it is the batch that changed most of them, the latest
+    of equals. One row per table with its counts: tables the batch left alone
+    are 'skipped', and a failing one does not stop the others. Only tables
+    with loaded rows are logged.
+    """
+    changed = runlog.changed_tables(etl_log).filter(F.col("target_table").isin(*MART_TABLES))
+    if batch_id is None:
+        most = changed.groupBy("batch_id").count().orderBy(F.desc("count"), F.desc("batch_id")).first()
+        batch_id = most["batch_id"] if most else None
+    due = {r["target_table"] for r in changed.filter(F.col("batch_id") == batch_id).collect()}
+    dates = cal.date_dimension(dim.sparkSession)
+
+    def products() -> DataFrame:
+        since = mart_cutoff(mart_table)
+        return mart.mart_projection(dim if since is None else mart.incremental_extract(dim, since), brand_dim)
+
+    loads = {"dim_brand": (brand_dim.limit(0), lambda: brand_dim, "brand_key", "brand_name", "mart_brand"),
+             "date_dims": (dates.limit(0), lambda: dates, "date_sk", "full_date", "mart_date"),
+             "dim_product": (mart_table, products, "product_id", "date_collected", "mart_product")}
+    results = []
+    for name in MART_TABLES:
+        status, inserted, updated = "skipped", 0, 0
+        if name in due:
+            target, source, key, newest, table = loads[name]
+            etl_id = log.start(runlog.LOAD_MARTS, name, name)
+            try:
+                merged, counts = mart.mart_upsert(target, source(), key, newest)
+                merged.write.mode("errorifexists").parquet(f"{workspace}/{table}")
+                inserted, updated = (int(n) for n in counts.select("inserted", "updated").first())
+                status = SUCCESS
+                if inserted or updated:
+                    log.finish(etl_id, SUCCESS, inserted, updated, 0)
+                else:
+                    log.delete_open(etl_id)
+            except Exception as exc:
+                status = FAILED
+                log.fail_open(str(exc))
+        results.append((name, status, inserted, updated))
+    return dim.sparkSession.createDataFrame(results, "table_name string, status string, inserted bigint, updated bigint")
+
+
+def transformed_batch_files(etl_log: DataFrame, batch_id: str) -> DataFrame | None:
+    """The crawl files of a batch (file_name), or None unless its latest Transform run succeeded."""
+    batch = etl_log.filter(F.col("batch_id") == batch_id)
+    latest = batch.filter(F.col("process_id") == runlog.TRANSFORM).agg(
+        F.max_by(runlog.is_success(), F.struct("start_time", "etl_id")).alias("ok")).first()
+    if not latest["ok"]:
+        return None
+    return batch.filter((F.col("process_id") == runlog.EXTRACT) & runlog.is_success()).select(
+        F.col("target_table").alias("file_name")).distinct()
+
+
 def build_product_report(mart_table: DataFrame, brand_dim: DataFrame, workspace: str,
                          current_only: bool = False) -> DataFrame:
     """The report rows (star view), with brand counts and OS shares written beside them."""

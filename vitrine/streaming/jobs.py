@@ -21,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.price import price_value
@@ -65,11 +66,12 @@ def _run(query_df: DataFrame, sink, checkpoint: str, mode: str = "append",
 # ------------------------------------------------------------ listings -> staging
 
 
-def staging_batch_writer(out_path: str, counts_path: str, run_time: dt.datetime):
+def staging_batch_writer(out_path: str, junk_path: str, counts_path: str, run_time: dt.datetime):
     """The ``foreachBatch`` sink that appends each crawl record to staging once.
 
     Within a micro-batch the first landing (smallest ``loaded_at``) of a
-    record wins; records already in staging are dropped by an anti join that
+    record wins, also if it is junk: such records are kept by key in
+    ``junk_path``. Records already in either table are dropped by an anti join that
     reads only the staging partitions (crawl days of the file names) the
     batch touches. The anti join also covers rows a failed earlier attempt
     of the same batch managed to write, so a retried batch appends only
@@ -82,17 +84,20 @@ def staging_batch_writer(out_path: str, counts_path: str, run_time: dt.datetime)
                          F.count("*").alias("rows_read"))
         junk.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite") \
             .parquet(f"{counts_path}/epoch={epoch_id}")
-        staged = staging.stage_listings(batch, run_time).withColumn("file_day", file_day(F.col("file_name")))
-        first = staged.groupBy(*RECORD_KEY).agg(
-            F.min_by(F.struct(*[c for c in staged.columns if c not in RECORD_KEY]),
-                     F.struct("loaded_at")).alias("_r"))
-        first = first.select(*RECORD_KEY, "_r.*")
-        if _exists(spark, out_path):
-            days = [r[0] for r in first.select("file_day").distinct().collect()]
-            done = spark.read.parquet(out_path).filter(F.col("file_day").isin(days)) \
-                .select(*RECORD_KEY)
-            first = first.join(done, list(RECORD_KEY), "left_anti")
-        first.write.mode("append").partitionBy("file_day").parquet(out_path)
+        first = batch.groupBy(*RECORD_KEY).agg(
+            F.min_by(F.struct(*[c for c in batch.columns if c not in RECORD_KEY]), F.struct("loaded_at")).alias("_r")
+        ).select(*RECORD_KEY, "_r.*").withColumn("_day", file_day(F.col("file_name")))
+        # Stated, since a table that has had no rows yet shows no schema.
+        keys = T.StructType([*(batch.schema[c] for c in RECORD_KEY), T.StructField("file_day", T.StringType())])
+        for path in (out_path, junk_path):
+            if _exists(spark, path):
+                days = [r[0] for r in batch.select(file_day(F.col("file_name"))).distinct().collect()]
+                done = spark.read.schema(keys).parquet(path).filter(F.col("file_day").isin(days)).select(*RECORD_KEY)
+                first = first.join(done, list(RECORD_KEY), "left_anti")
+        first.filter(staging.is_junk_name("product_name")).select(*RECORD_KEY, F.col("_day").alias("file_day")) \
+            .write.mode("append").partitionBy("file_day").parquet(junk_path)
+        staging.stage_listings(first, run_time).withColumn("file_day", file_day(F.col("file_name"))) \
+            .write.mode("append").partitionBy("file_day").parquet(out_path)
 
     return write
 
@@ -102,7 +107,7 @@ def stream_listings_to_staging(spark: SparkSession, source: str, schema, out_pat
                                glob: str | None = None, max_files: int | None = None,
                                available_now: bool = True) -> StreamingQuery:
     stream = read_stream(spark, source, schema, glob, max_files)
-    sink = staging_batch_writer(out_path, f"{checkpoint}_counts", run_time)
+    sink = staging_batch_writer(out_path, f"{checkpoint}_junk", f"{checkpoint}_counts", run_time)
     return _run(stream, sink, checkpoint, available_now=available_now)
 
 
