@@ -56,6 +56,7 @@ PAIRS = {
     "incremental_extract": (jobs.incremental_extract, jobs.INCREMENTAL_EXTRACT_SQL),
     "mart_upsert": (jobs.mart_upsert, jobs.MART_UPSERT_SQL),
     "product_star_view": (jobs.product_star_view, jobs.PRODUCT_STAR_VIEW_SQL),
+    "product_report": (jobs.product_report, jobs.PRODUCT_STAR_VIEW_SQL),
     "products_by_brand": (jobs.products_by_brand, jobs.PRODUCTS_BY_BRAND_SQL),
     "os_distribution": (jobs.os_distribution, jobs.OS_DISTRIBUTION_SQL),
     "url_brand_counts": (jobs.url_brand_counts, jobs.URL_BRAND_COUNTS_SQL),
