@@ -4,8 +4,10 @@ Text blocks with the same path of tags from the root play the same part in a
 page. For each path the text length and the punctuation per block are taken,
 smoothed over neighbouring blocks and multiplied; the paths above the page's
 threshold show where its content lies. The smallest section that holds nearly
-all of it is the article, and every block there counts, however short, unless
-it belongs to a menu, notice, form or other furniture.
+all of it lies in the article. The article is the element of that name (or
+``main``) around the section; a page without one has the headings, paragraphs
+and content beside the section too. Every block there counts, however short,
+unless it belongs to a menu, notice, form or other furniture.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ FURNITURE = set("head nav header footer aside form button dialog menu".split())
 FURNITURE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
                       "cookie cookies footer header menu modal nav navbar navigation newsletter notice popup promo "
                       "related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Share of the page's content that the article's section must hold.
 HELD = 0.8
 
@@ -50,12 +53,18 @@ class Block:
     path: tuple[tuple[int, str], ...]
     furniture: bool
     parts: list[str] = field(default_factory=list)
+    linked: int = 0
     text: str = ""
 
     @property
     def tags(self) -> tuple[str, ...]:
         return tuple(tag for _, tag in self.path)
 
+    @property
+    def is_link(self) -> bool:
+        """Whether most of the text is links; a page's title may link to itself."""
+        return 2 * self.linked > len(self.text) and "h1" not in self.tags
+
 
 def _is_furniture(tag: str, rest: str) -> bool:
     if tag in FURNITURE:
@@ -69,6 +78,8 @@ def blocks_of(page: str) -> list[Block]:
     stack: list[tuple[int, str, bool]] = []
     blocks: list[Block] = []
     number, at, open_block = 0, 0, None
+    # Number of elements around the open link; it ends with the innermost of them at the latest.
+    link: int | None = None
 
     def text(piece: str) -> None:
         nonlocal open_block
@@ -77,6 +88,8 @@ def blocks_of(page: str) -> list[Block]:
                 open_block = Block(tuple(x[:2] for x in stack), bool(stack) and stack[-1][2])
                 blocks.append(open_block)
             open_block.parts.append(piece)
+            if link is not None and len(stack) >= link:
+                open_block.linked += len(piece.strip())
 
     for m in _MARKUP.finditer(page):
         text(page[at:m.start()])
@@ -87,6 +100,8 @@ def blocks_of(page: str) -> list[Block]:
         if tag in INLINE:
             if tag == "br":
                 text(" ")
+            elif tag == "a":
+                link = None if m["end"] else len(stack)
             continue
         open_block = None
         if m["end"]:
@@ -94,6 +109,8 @@ def blocks_of(page: str) -> list[Block]:
                 if stack[i][1] == tag:
                     del stack[i:]
                     break
+            if link is not None and len(stack) < link:
+                link = None
             continue
         if tag in VOID:
             continue
@@ -105,7 +122,10 @@ def blocks_of(page: str) -> list[Block]:
             if stack[i][1] not in LEAVES or stack[i][1] in ("ul", "ol", "dl", "table"):
                 break
         number += 1
-        stack.append((number, tag, bool(stack) and stack[-1][2] or _is_furniture(tag, m["rest"])))
+        # An article's own header holds its title.
+        titled = tag == "header" and any(x[1] == "article" for x in stack)
+        stack.append((number, tag, bool(stack) and stack[-1][2] or
+                      _is_furniture("div" if titled else tag, m["rest"])))
     text(page[at:])
     for b in blocks:
         b.text = _SPACE.sub(" ", html.unescape("".join(b.parts))).strip()
@@ -143,15 +163,37 @@ def main_text(page: str | None) -> str:
                 held[b.path[:depth]] += len(b.text)
     sections = [p for p, n in held.items() if n >= HELD * total and not (p and p[-1][1] in LEAVES)]
     section = max(sections, key=len, default=())
-    # A section among others with the same path is one part of the article.
-    while section:
-        tags, parent = tuple(t for _, t in section), section[:-1]
-        if tags[-1] in ("article", "main", "body") or not any(
-                b.path[:len(parent)] == parent and b.tags[:len(tags)] == tags and b.path[:len(section)] != section
-                for b in blocks):
-            break
-        section = parent
-    return "\n".join(b.text for b in blocks if b.path[:len(section)] == section)
+    tags = [tag for _, tag in section]
+    for around in ("article", "main"):
+        if around in tags:
+            section = section[:tags.index(around) + 1]
+            return "\n".join(b.text for b in blocks if b.path[:len(section)] == section)
+    return "\n".join(b.text for b in _with_neighbours(blocks, [x >= least for x in scores], section))
+
+
+def _with_neighbours(blocks: list[Block], scored: list[bool], section: tuple) -> list[Block]:
+    """The section's blocks and the content beside it and beside the elements around it.
+
+    Headings, paragraphs, lists and loose text there count unless they are
+    mostly links. Another container counts if most of its text is headings or
+    lies on paths with content.
+    """
+    beside = []
+    good: dict[tuple, int] = defaultdict(int)
+    for i, b in enumerate(blocks):
+        shared = 0
+        while shared < min(len(section), len(b.path)) and b.path[shared] == section[shared]:
+            shared += 1
+        branch = b.path[:shared + 1]
+        if shared == len(section):
+            branch = section
+        elif len(b.path) == shared:
+            branch = (*b.path, (-i, ""))
+        beside.append(branch)
+        plain = branch == section or branch[-1][1] in LEAVES or not branch[-1][1]
+        counts = branch == section or not b.is_link and (plain or scored[i] or b.tags[-1] in HEADINGS)
+        good[branch] += len(b.text) if counts else -len(b.text)
+    return [b for b, branch in zip(blocks, beside) if good[branch] > 0]
 
 
 def _extract(part: Slice) -> dict[str, object]:
