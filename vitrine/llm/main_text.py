@@ -37,21 +37,35 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LEAVES = set("p h1 h2 h3 h4 h5 h6 li dt dd td th tr blockquote pre figcaption caption ul ol dl table tbody".split())
-FURNITURE = set("head nav header footer aside form button dialog menu".split())
+FURNITURE = set("head nav header footer aside button dialog menu".split())
 FURNITURE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
                       "cookie cookies footer header menu modal nav navbar navigation newsletter notice popup promo "
                       "related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split())
+# Names of parts that can be longer than the article they stand beside.
+WORDY_NAMES = set("comment comments consent cookie cookies modal newsletter notice popup related replies reply".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Share of the page's content that the article's section must hold.
 HELD = 0.8
 
 
+@dataclass(frozen=True)
+class Mark:
+    """An element that is a form or named like furniture; those of one kind have the same path and names."""
+
+    number: int
+    kind: tuple[tuple[str, ...], frozenset[str]]
+
+
 @dataclass
 class Block:
-    """The text between two block borders, with the open elements around it (number, tag)."""
+    """The text between two block borders, with the open elements around it (number, tag).
+
+    ``marks`` are those elements around it that may be furniture by their name.
+    """
 
     path: tuple[tuple[int, str], ...]
     furniture: bool
+    marks: tuple[Mark, ...] = ()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -66,16 +80,18 @@ class Block:
         return 2 * self.linked > len(self.text) and "h1" not in self.tags
 
 
-def _is_furniture(tag: str, rest: str) -> bool:
-    if tag in FURNITURE:
-        return True
+def _furniture_names(tag: str, rest: str) -> frozenset[str]:
+    """The words in the element's class, id and role that name furniture; a form is named by its tag."""
+    if tag in ("body", "html"):
+        return frozenset()
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)) if rest else ""
-    return any(w in FURNITURE_NAMES for w in re.split(r"[^a-z]+", names.lower())) and tag not in ("body", "html")
+    found = FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names.lower()))
+    return frozenset(found | {"form"} if tag == "form" else found)
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's non-empty text blocks in order."""
-    stack: list[tuple[int, str, bool]] = []
+    stack: list[tuple[int, str, bool, tuple[Mark, ...]]] = []
     blocks: list[Block] = []
     number, at, open_block = 0, 0, None
     # Number of elements around the open link; it ends with the innermost of them at the latest.
@@ -85,7 +101,7 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal open_block
         if piece:
             if open_block is None:
-                open_block = Block(tuple(x[:2] for x in stack), bool(stack) and stack[-1][2])
+                open_block = Block(tuple(x[:2] for x in stack), *(stack[-1][2:] if stack else (False,)))
                 blocks.append(open_block)
             open_block.parts.append(piece)
             if link is not None and len(stack) >= link:
@@ -122,10 +138,13 @@ def blocks_of(page: str) -> list[Block]:
             if stack[i][1] not in LEAVES or stack[i][1] in ("ul", "ol", "dl", "table"):
                 break
         number += 1
+        furniture, marks = stack[-1][2:] if stack else (False, ())
         # An article's own header holds its title.
         titled = tag == "header" and any(x[1] == "article" for x in stack)
-        stack.append((number, tag, bool(stack) and stack[-1][2] or
-                      _is_furniture("div" if titled else tag, m["rest"])))
+        names = _furniture_names(tag, m["rest"])
+        if names:
+            marks = (*marks, Mark(number, ((*(x[1] for x in stack), tag), names)))
+        stack.append((number, tag, furniture or tag in FURNITURE and not titled, marks))
     text(page[at:])
     for b in blocks:
         b.text = _SPACE.sub(" ", html.unescape("".join(b.parts))).strip()
@@ -147,9 +166,53 @@ def path_scores(blocks: list[Block]) -> list[float]:
     return fused
 
 
+def without_furniture(blocks: list[Block]) -> list[Block]:
+    """The blocks outside menus, notices and other furniture.
+
+    A name or a form makes an element furniture only if the page's content lies
+    elsewhere. Elements that hold most of it, alone or with others of their
+    kind, are wrappers. Where the name fits a long text beside an article, such
+    as comments, the wrapper must hold the page's title or all of its content.
+    """
+    blocks = [b for b in blocks if not b.furniture]
+    if not any(b.marks for b in blocks):
+        return blocks
+    scores = path_scores(blocks)
+    least = sum(scores) / len(scores) / 4
+    content = [b for b, score in zip(blocks, scores) if score >= least and not b.is_link]
+    total = sum(len(b.text) for b in content)
+    held: dict[object, int] = defaultdict(int)
+    for b in content:
+        for key in {*b.marks, *(m.kind for m in b.marks)}:
+            held[key] += len(b.text)
+    kinds_with_one = {m.kind for m in held if isinstance(m, Mark) and 2 * held[m] > total}
+
+    def is_wrapper(mark: Mark) -> bool:
+        key = mark if mark.kind in kinds_with_one else mark.kind
+        if 2 * held.get(key, 0) <= total:
+            return False
+
+        def inside(b: Block) -> bool:
+            return any(key in (m, m.kind) for m in b.marks)
+
+        wordy = mark.kind[1] & WORDY_NAMES
+        # An article outside, in no furniture but what is around both, is what the page is about.
+        if any(not inside(b) and marks_around[mark].issuperset(b.marks)
+               and any(x[1] in ("article", "main") and x not in around[mark] for x in b.path)
+               for b in (blocks if wordy else content)):
+            return False
+        return (not wordy or held[key] == total
+                or any("h1" in b.tags and inside(b) for b in blocks))
+
+    marks_around = {m: set(b.marks[:i]) for b in blocks for i, m in enumerate(b.marks)}
+    around = {m: {x for x in b.path if x[0] < m.number} for b in blocks for m in b.marks}
+    wrappers = {m for m in around if is_wrapper(m)}
+    return [b for b in blocks if wrappers.issuperset(b.marks)]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one to a line; empty if the page has none."""
-    blocks = [b for b in blocks_of(page or "") if not b.furniture]
+    blocks = without_furniture(blocks_of(page or ""))
     if not blocks:
         return ""
     scores = path_scores(blocks)
