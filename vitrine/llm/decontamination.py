@@ -4,8 +4,9 @@ The test items form an inverted index: for each word the items that hold it,
 each with the word's BM25 weight there as a share of the item's full score,
 in blocks of items with the word's largest weight. Every training passage is a query. An
 item is retrieved if its words in the passage reach a threshold share of its
-score, and reported if enough of the question's and of the answer's word
-shingles stand in the passage.
+score, and reported if enough of its word shingles stand in the passage: of the
+whole text, or of the question and of the answer where they are given apart.
+Shingles are short enough that a copy with one changed word is found.
 
 Passages are two strides long and begin one stride after another; a stride is
 as long as the longest item, so each copy of an item lies whole in a passage.
@@ -26,9 +27,13 @@ from vitrine.llm.words import Slice, arrow_map, slices, texts_of, words
 K1, B = 1.2, 0.75
 # Share of an item's full BM25 score that a passage must reach to retrieve it.
 SCORE_SHARE = 0.7
-# Share of the question's and of the answer's shingles that confirms a leak.
+# Share of shingles that confirms a leak.
 OVERLAP = 0.8
+# Words in a shingle at most, of a whole item and of a question or answer.
 SHINGLE_WORDS = 5
+PART_SHINGLE_WORDS = 2
+# Shorter texts are other texts if one of their words differs.
+LEAST_EDITED = 3
 BLOCK = 8
 # Items in one index, and items that are sent to the executors at once; a
 # larger benchmark is searched in several passes over the texts.
@@ -36,29 +41,40 @@ INDEX_ITEMS = 512
 PASS_ITEMS = 50_000
 
 
-def _shingles(words: list[int]) -> set[tuple]:
-    n = min(SHINGLE_WORDS, len(words))
-    return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if n else set()
+class Part:
+    """The shingles of an item's text, of a size that one changed word leaves enough of them."""
 
+    def __init__(self, words: list[int], longest: int) -> None:
+        n = len(words)
+        self.size = n if n < LEAST_EDITED else max(
+            [k for k in range(1, longest + 1) if k <= (1 - OVERLAP) * (n - k + 1) + 1e-9], default=1)
+        self.shingles = self._runs(words)
+        # With three or four words, one of them is more than the share that may lack.
+        self.most_needed = 1 - 1 / n if n >= LEAST_EDITED else 1.0
 
-def _share(shingles: set[tuple], text: list[int]) -> float:
-    n = len(next(iter(shingles)))
-    there = {tuple(text[i:i + n]) for i in range(len(text) - n + 1)}
-    return len(shingles & there) / len(shingles)
+    def _runs(self, words: list[int]) -> list[tuple]:
+        return list(zip(*(words[k:] for k in range(self.size))))
+
+    def share(self, text: list[int]) -> float:
+        """Share of the shingles that stand in ``text``."""
+        there = set(self._runs(text))
+        return sum(s in there for s in self.shingles) / len(self.shingles)
 
 
 class ItemIndex:
-    """BM25 index of test items, given as hashed words of question and answer.
+    """BM25 index of test items, given as hashed words of one text or of question and answer.
 
     Items stand in order of length, in blocks of ``BLOCK``. ``block_most`` has
     each word's largest weight in each block, which bounds what a passage with
-    that word can score there.
+    that word can score there. ``without_one`` is what is left of an item's
+    score without its weightiest word.
     """
 
-    def __init__(self, items: list[tuple[int, np.ndarray, np.ndarray]]) -> None:
-        self.ids = [i for i, _, _ in items]
-        self.parts = [[s for s in (_shingles(q.tolist()), _shingles(a.tolist())) if s] for _, q, a in items]
-        full = [np.concatenate([q, a]) for _, q, a in items]
+    def __init__(self, items: list[tuple[int, list[np.ndarray]]]) -> None:
+        self.ids = [i for i, _ in items]
+        self.parts = [[Part(t.tolist(), SHINGLE_WORDS if len(texts) == 1 else PART_SHINGLE_WORDS)
+                       for t in texts if len(t)] for _, texts in items]
+        full = [np.concatenate(texts) for _, texts in items]
         length = np.array([len(w) for w in full], dtype=float)
         self.stride = int(length.max())
         counts = [Counter(w.tolist()) for w in full]
@@ -75,9 +91,13 @@ class ItemIndex:
             self.weights.append({t: x / total for t, x in weight.items()})
             at, most = np.fromiter(weight, dtype=np.int64), np.fromiter(weight.values(), dtype=np.float32) / total
             self.block_most[at, i // BLOCK] = np.maximum(self.block_most[at, i // BLOCK], most)
+        self.without_one = np.array([1 - max(w.values()) if n >= LEAST_EDITED and len(w) > 1 else 1.0
+                                     for n, w in zip(length, self.weights)])
 
     def search(self, terms: np.ndarray, bounds: np.ndarray, share: float) -> list[tuple[int, int, float]]:
-        """(query, item, score) for all items that reach ``share``; query q has terms[bounds[q]:bounds[q + 1]].
+        """(query, item, score) for all items that reach ``share`` or lack one word.
+
+        Query q has terms[bounds[q]:bounds[q + 1]].
 
         Block-max WAND: a query skips every block whose words' largest weights
         cannot reach the threshold, and scores the items of the others.
@@ -85,24 +105,30 @@ class ItemIndex:
         if not len(terms):
             return []
         hits = []
+        least = np.minimum(self.without_one, share)
+        block_least = np.minimum.reduceat(least, np.arange(0, len(least), BLOCK))
         most = np.add.reduceat(self.block_most[terms], bounds[:-1], axis=0)
-        for query, block in zip(*np.nonzero(most >= share - 1e-4)):
+        for query, block in zip(*np.nonzero(most >= block_least - 1e-4)):
             own = terms[bounds[query]:bounds[query + 1]].tolist()
             for item in range(block * BLOCK, min((block + 1) * BLOCK, len(self.ids))):
                 weight = self.weights[item]
                 score = sum(weight.get(t, 0.0) for t in own)
-                if score >= share - 1e-9:
+                if score >= least[item] - 1e-9:
                     hits.append((int(query), item, score))
         return hits
 
 
-def build_indexes(items: list[tuple[int, str, str]]) -> list[ItemIndex]:
-    """Indexes of at most ``INDEX_ITEMS`` items of like length each; items without words are left out."""
-    question, answer = (
-        [h[a:b] for part in slices(pa.array([x[k] or "" for x in items], type=pa.string()))
-         for h, bounds in [words(part, plain=True)] for a, b in zip(bounds[:-1], bounds[1:])] for k in (1, 2))
-    full = sorted(((x[0], q, a) for x, q, a in zip(items, question, answer) if len(q) + len(a)),
-                  key=lambda x: len(x[1]) + len(x[2]))
+def build_indexes(items: list[tuple]) -> list[ItemIndex]:
+    """Indexes of at most ``INDEX_ITEMS`` items of like length each; items without words are left out.
+
+    An item is its id and one text, or its id, question and answer.
+    """
+    columns = [
+        [h[a:b] for part in slices(pa.array([x or "" for x in column], type=pa.string()))
+         for h, bounds in [words(part, plain=True)] for a, b in zip(bounds[:-1], bounds[1:])]
+        for column in list(zip(*items))[1:]]
+    full = sorted(((x[0], list(texts)) for x, *texts in zip(items, *columns) if sum(map(len, texts))),
+                  key=lambda x: sum(map(len, x[1])))
     return [ItemIndex(full[k:k + INDEX_ITEMS]) for k in range(0, len(full), INDEX_ITEMS)]
 
 
@@ -135,8 +161,9 @@ def _find(indexes: list[ItemIndex], share: float, overlap: float):
                 r, at = int(row[query]), int(start[query])
                 end = min(at + 2 * index.stride, int(bounds[r + 1] - bounds[r]))
                 text = hashes[bounds[r] + at:bounds[r] + end].tolist()
-                least = min(_share(shingles, text) for shingles in index.parts[item])
-                if least >= overlap:
+                shares = [p.share(text) for p in index.parts[item]]
+                least = min(shares)
+                if all(x >= min(overlap, p.most_needed) - 1e-9 for x, p in zip(shares, index.parts[item])):
                     key = (r, index.ids[item])
                     found[key] = max(found.get(key, (0.0, 0.0, 0)), (score, least, -at))
         return {"row": [r for r, _ in found], "item_id": [i for _, i in found],
@@ -145,13 +172,6 @@ def _find(indexes: list[ItemIndex], share: float, overlap: float):
     return of
 
 
-def split_answer(text: str | None) -> tuple[str, str]:
-    """A question and its answer from an item given as one text: the answer is the last third of its words."""
-    own = (text or "").split()
-    cut = len(own) - len(own) // 3
-    return " ".join(own[:cut]), " ".join(own[cut:])
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, share: float = SCORE_SHARE, overlap: float = OVERLAP,
                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document and leaked item: doc_id, item_id, score, overlap, passage_word.
@@ -159,7 +179,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = SCORE_SHARE, ov
     ``items`` holds item_id and either question and answer or one text. Words
     are runs of letters and digits, A-Z as a-z. ``score`` is the share of the
     item's BM25 score in its best passage, which begins at ``passage_word``;
-    ``overlap`` is the smaller of the question's and the answer's shares.
+    ``overlap`` is the share of its shingles there, the smaller one of question
+    and answer if they are given apart. A copy with one changed word is a leak,
+    but not if the word is in a question or answer of one or two words.
     Null texts and items without words match nothing. Rows that repeat a
     doc_id report their leaks each.
     """
@@ -169,7 +191,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = SCORE_SHARE, ov
     texts, leaks = texts_of(docs, id_column, text_column), None
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id").collect()
-        indexes = build_indexes([(r[0], *(r[1:] if len(columns) == 2 else split_answer(r[1]))) for r in own])
+        indexes = build_indexes([tuple(r) for r in own])
         found = arrow_map(texts, _find(indexes, share, overlap),
                           "item_id long, score double, overlap double, passage_word long")
         leaks = found if leaks is None else leaks.union(found)
