@@ -20,21 +20,63 @@ SHINGLE_WORDS = 5
 WINDOW, STEP, BANDS = 4, 2, 32
 CONTAINED = 0.8
 
-# Common notices, as their licences' own texts word them.
+# Passages of the licences' own texts and headers, and their names as notices give them. A licence whose
+# header differs from another's in one word has passages in which that word is in over a fifth of the shingles.
 NOTICES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    "0BSD": ["with or without fee is hereby granted. The software is provided as is",
+             "the BSD Zero Clause License", "the Zero-Clause BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License",
+                   "apache.org/licenses/LICENSE-2.0"],
+    "Artistic-2.0": ["the Artistic License 2.0", "Artistic License, Version 2.0"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
+            "the BSD 2-Clause License", "the BSD 3-Clause License", "under a BSD-style license"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "the Boost Software License 1.0"],
+    "CC0-1.0": ["Creative Commons CC0 1.0", "Creative Commons Zero v1.0 Universal", "creativecommons.org/publicdomain/zero/1.0",
+                "waived all copyright and related or neighboring rights to this work",
+                *(f"{before} CC0 1.0 Universal" for before in ("under", "with", "the")),
+                *(f"{verb} under CC0 1.0" for verb in ("licensed", "released", "available"))],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0"],
+    "EUPL-1.2": ["European Union Public Licence 1.2", "European Union Public Licence v1.2", "the EUPL, Version 1.2"],
+    "GFDL": ["under the terms of the GNU Free Documentation License"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "either version 3 of the License, or (at your option) any later version"],
-    "GPL-2.0": ["either version 2 of the License, or (at your option) any later version"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "licensed under a Creative Commons Attribution 4.0 International License"],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License 2.0",
+                "Mozilla Public License, version 2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "WTFPL": ["Do What The Fuck You Want To Public License"],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely"],
 }
+for _name, _title, _version in [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"),
+                                ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]:
+    _gnu = f"GNU {_title}General Public License"
+    NOTICES[_name] = [
+        f"terms of the {_gnu} as published by the Free Software Foundation, either version {_version} of the License",
+        f"terms of the {_gnu} as published by the Free Software Foundation; version {_version} of the License",
+        f"{_gnu}, version {_version}", f"{_gnu} v{_version}", f"version {_version} of the {_gnu}"]
+for _short, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                      ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version in ("3.0", "4.0"):
+        NOTICES[f"CC-{_short}-{_version}"] = [
+            f"Creative Commons {_long} {_version}", f"creativecommons.org/licenses/{_short}/{_version}",
+            *([f"{_verb} under CC {_short} {_version}" for _verb in ("licensed", "released", "available")]
+              if _short == "BY" else [f"CC {_short} {_version}"])]
+for _name, _title in [("MIT", "MIT"), ("BSD", "BSD"), ("ISC", "ISC")]:
+    NOTICES[_name] += [f"{_verb} under the {_title} License" for _verb in
+                       ("licensed", "released", "distributed", "available", "published")]
+    NOTICES[_name].append(f"the terms of the {_title} License")
+
+
+# Words of notices that are in many other texts too.
+COMMON = set("a and any available by copy distributed for free from in is it of or permission permitted provided public "
+             "published purpose released rights software terms the this to under union universal version want what "
+             "use with without work you".split())
 
 
 def _with_shingles(df: DataFrame, text: str, column: str) -> DataFrame:
@@ -69,10 +111,14 @@ def anchor_words(notices: dict[str, list[str]]) -> list[str]:
     """Words of which every text that holds enough of a notice has at least one.
 
     The chosen words cover more of each notice's shingles than a confirmed
-    text may lack.
+    text may lack. A word also stands for longer ones that it is part of, but
+    one of up to three letters only for itself.
     """
     import re
 
+    def covers(word: str, shingle: set[str]) -> bool:
+        return word in shingle or len(word) > 3 and any(word in w for w in shingle)
+
     open_notices = []
     for text in (t for texts in notices.values() for t in texts):
         words = re.findall(r"[^\W_]+", text.lower())
@@ -81,11 +127,18 @@ def anchor_words(notices: dict[str, list[str]]) -> list[str]:
     chosen: list[str] = []
     while True:
         left = [s for s in open_notices
-                if sum(bool(x & set(chosen)) for x in s) <= (1 - CONTAINED) * len(s) + 1e-9]
+                if sum(any(covers(c, x) for c in chosen) for x in s) <= (1 - CONTAINED) * len(s) + 1e-9]
         if not left:
             return chosen
-        words = sorted({w for s in left for x in s for w in x if len(w) > 3})
-        chosen.append(max(words, key=lambda w: sum(sum(w in x for x in s) / len(s) for s in left)))
+        own = {w for s in left for x in s for w in x}.difference(chosen)
+        words = sorted({w for w in own if not w.isdigit() and w not in COMMON} or own)
+        chosen.append(max(words, key=lambda w: sum(sum(covers(w, x) for x in s) / len(s) for s in left)))
+
+
+def _has_word(text: Column, word: str) -> Column:
+    if len(word) > 3:
+        return F.contains(text, F.lit(word))
+    return F.contains(text, F.lit(word)) & text.rlike(rf"(?<![\p{{L}}\p{{N}}]){word}(?![\p{{L}}\p{{N}}])")
 
 
 def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None,
@@ -103,24 +156,30 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     templates = spark.createDataFrame(rows, "license string, notice string")
     templates = _with_shingles(templates, "notice", "template")
     # The notices are a parameter; their few windows and shingles fit in the plan.
-    known = [(r["license"], r["template"], r["band"]) for r in
+    known = [(r["license"], sorted(set(r["template"])), r["band"]) for r in
              templates.withColumn("band", _bands(F.col("template"))).collect()]
     bands = F.array(*[F.lit(x) for x in sorted({b for _, _, own in known for b in own})])
-    possible = F.greatest(F.lit(False), *[F.contains(F.lower("text"), F.lit(w)) for w in anchor_words(notices)])
+    possible = F.greatest(F.lit(False), *[_has_word(F.lower("text"), w) for w in anchor_words(notices)])
     # Texts without an anchor word cannot hold enough of any notice; their shingles need not be made.
     sketched = _with_shingles(texts.withColumn("text", F.when(possible, F.col("text"))),
                               "text", "shingles").drop("text")
     retrieved = F.array_intersect(F.coalesce(_bands(F.col("shingles")), F.array().cast("array<bigint>")), bands)
     found = sketched.withColumn("retrieved", retrieved)
-    shares: dict[str, list[Column]] = {}
+    by_license: dict[str, list[Column]] = {}
     for name, template, own in known:
-        both = F.array(*[F.lit(x) for x in sorted(set(template))])
-        share = F.size(F.array_intersect("shingles", both)) / F.lit(float(len(set(template))))
-        candidate = F.arrays_overlap("retrieved", F.array(*[F.lit(x) for x in own]))
-        shares.setdefault(name, []).append(F.when(candidate, share).otherwise(0.0))
-    held = F.filter(F.array(*[
-        F.struct(F.lit(name).alias("license"), F.greatest(F.lit(0.0), *own).alias("share"))
-        for name, own in sorted(shares.items())]), lambda x: x["share"] >= CONTAINED)
+        by_license.setdefault(name, []).append(F.struct(
+            F.array(*[F.lit(x) for x in template]).alias("template"), F.array(*[F.lit(x) for x in own]).alias("bands")))
+    licenses = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*own).alias("notices"))
+                         for name, own in sorted(by_license.items())])
+
+    def share(notice: Column) -> Column:
+        both = F.size(F.array_intersect(F.col("shingles"), notice["template"]))
+        return F.when(F.arrays_overlap(F.col("retrieved"), notice["bands"]),
+                      both / F.size(notice["template"])).otherwise(0.0)
+
+    held = F.filter(F.transform(licenses, lambda x: F.struct(
+        x["license"].alias("license"), F.array_max(F.transform(x["notices"], share)).alias("share"))),
+        lambda x: x["share"] >= CONTAINED)
     return found.withColumn("held", F.when(F.size("retrieved") > 0, held)).select(
         "doc_id", F.coalesce("held.license", F.array().cast("array<string>")).alias("licenses"),
         F.coalesce("held.share", F.array().cast("array<double>")).alias("containment"))
