@@ -3,8 +3,10 @@
 Patterns find assigned credentials, access keys and long hexadecimal runs.
 Other candidate strings are judged by the Shannon entropy of a sliding
 window, computed by counts that change by one character a step, against a
-threshold for the kinds of characters they use. Identifiers that look random
-but are none, such as UUIDs and alphabets, are on an allow-list.
+threshold for the kinds of characters they use. Where a pattern's find is part
+of a candidate, the rest is judged by itself. Identifiers that look random but
+are none, such as UUIDs and alphabets, are on an allow-list, and so are strings
+of letters that read like words.
 """
 
 from __future__ import annotations
@@ -27,10 +29,21 @@ WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Bits per character from which a window of each character class counts as random.
 ENTROPY = {"hex": 3.0, "alphanumeric": 3.6, "base64": 3.8}
-# Strings that only look random: UUIDs, runs of the alphabet or digits, words or numbers joined by marks.
+# Strings that only look random: UUIDs, runs of the alphabet or digits, numbers joined by marks.
 ALLOWED = (re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
            re.compile(r".*(abcdefghij|ABCDEFGHIJ|0123456789)"),
-           re.compile(r"[A-Za-z/_=+-]*|[0-9/_=+-]*"))
+           re.compile(r"[0-9/_=+-]*"))
+MARKS = "/_=+-"
+# Neighbouring letters that are frequent in European languages. Most pairs in words are among them, but only a
+# quarter of the pairs in random letters.
+COMMON_PAIRS = set("ab ac ad ai al am an ar as at au be bj bl bu ca ce ch ci ck cl co ct cu de di do ea ec ed ee ef "
+                   "ei el em en ep eq er es et ev ex ey ez fi fo ft fu ge ha he hi ho ht ia ib ic id ie ig il im in "
+                   "io is it je ke la le li ll lo ls lt lu ly ma me mo mp na nc nd ne ng ni no ns nt ob oc od ol om "
+                   "on op or os ot ou ow pa pe pl po pp pr pt qu ra re rg ri rm rn ro rr rs rt ry sc se sh si so sp "
+                   "ss st su ta te th ti to tr ts tt tu ty ue ui ul um un up ur us ut va ve wh wi xc xp yp".split())
+WORD_PAIRS = 0.5
+# With fewer pairs, marks stand between most letters.
+LEAST_PAIRS = 8
 
 _PLOGP = [0.0] + [n / WINDOW * math.log2(n / WINDOW) for n in range(1, WINDOW + 1)]
 
@@ -61,6 +74,28 @@ def random_span(text: str) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def reads_like_words(text: str) -> bool:
+    """Whether the text is letters and marks only, and the letters follow each other as in words."""
+    if any(c.isdigit() for c in text):
+        return False
+    lower = text.lower()
+    pairs = [lower[i:i + 2] for i in range(len(lower) - 1) if lower[i:i + 2].isalpha()]
+    return len(pairs) < LEAST_PAIRS or sum(p in COMMON_PAIRS for p in pairs) >= WORD_PAIRS * len(pairs)
+
+
+def pieces(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What the ``taken`` spans leave of [start, end), without the mark that joins a piece to such a span."""
+    left = []
+    for a, b in [*sorted(t for t in taken if t[0] < end and start < t[1]), (end, end)]:
+        if start < a:
+            left.append((start, a - (a < end and text[a - 1] in MARKS)))
+        if b > start and b < end:
+            start = b + (text[b] in MARKS)
+        else:
+            start = max(start, b)
+    return [(a, b) for a, b in left if b - a >= WINDOW]
+
+
 def find_spans(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple[int, int, str]]:
     """(start, end, kind) in code points, in order; ``random`` spans never touch the others."""
     lower = text.lower()
@@ -72,13 +107,14 @@ def find_spans(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tup
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     taken = [(a, b) for a, b, _ in spans]
     for m in CANDIDATE.finditer(text):
-        if any(p.fullmatch(m[0]) or (p.pattern.startswith(".*") and p.match(m[0])) for p in allowed):
-            continue
-        found = random_span(m[0])
-        if found:
-            a, b = m.start() + found[0], m.start() + found[1]
-            if not any(a < y and x < b for x, y in taken):
-                spans.append((a, b, "random"))
+        for start, end in pieces(text, *m.span(), taken):
+            piece = text[start:end]
+            if reads_like_words(piece) or any(
+                    p.fullmatch(piece) or (p.pattern.startswith(".*") and p.match(piece)) for p in allowed):
+                continue
+            found = random_span(piece)
+            if found:
+                spans.append((start + found[0], start + found[1], "random"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
