@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (decontamination, exact_dedup, language_model, license_notices, main_text, near_dedup,
-                         packing, quality, secrets, toxicity)
+                         packing, quality, secrets, source_mix, toxicity)
 from vitrine.sources.tables import read_table
 
 
@@ -69,3 +69,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices that documents hold."""
     return license_notices.find_notices(read_table(spark, tables_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document; documents labelled good are drawn first."""
+    return source_mix.mix_sources(read_table(spark, tables_dir, "documents"),
+                                  weights=source_mix.label_weights(read_table(spark, tables_dir, "labels")))
