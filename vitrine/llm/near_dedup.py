@@ -114,7 +114,7 @@ def verify_ties(ties: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def compare_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between a block's first and second sets that lie in different groups.
+    """Links between the groups that a block's first and second sets lie in.
 
     ``first`` marks the sets compared with all others. Two groups once linked
     count as one, so a block returns fewer links than it has groups.
@@ -126,7 +126,7 @@ def compare_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     order = np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owner[order]
     group = pd.factorize(block["component"])[0]
-    nodes = block["node"].to_numpy()
+    names = block["component"].to_numpy()
     links = []
     for i in np.flatnonzero(block["first"].to_numpy()):
         if (group == group[i]).all():
@@ -138,13 +138,13 @@ def compare_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
         near = similar(common, sizes[i], sizes, percent) & (group != group[i])
         for j in np.flatnonzero(near):
             if group[j] != group[i]:
-                links.append((nodes[i], nodes[j]))
+                links.append((names[i], names[j]))
                 group[group == group[j]] = group[i]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def compare_families(family: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between a family's groups that its ties did not show.
+    """Links (a, b) between a family's groups that its ties did not show.
 
     Each family's largest group is never compared within itself. The other
     members are compared with each other and with it, block by block.
@@ -191,10 +191,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     shared_dir(docs.sparkSession)
     texts = texts_of(docs, id_column, text_column)
     rows = arrow_map(texts, _sketches(words), "n_shingles long, node long, bands array<long>").checkpoint()
-    nodes = rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")).where(
-        "first_id is not null")
-    keys = nodes.select("node", F.explode("bands").alias("band"))
+    nodes = (rows.where("n_shingles > 0").groupBy("node")
+             .agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")).checkpoint())
+    keys = nodes.where("first_id is not null").select("node", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last")
     ties = (keys.join(shared, "band").where("node <> b")
             .select(F.col("node").alias("a"), "b").distinct().checkpoint())
@@ -203,12 +202,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     sets = (arrow_map(texts.join(bounded_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi"),
                       _sets(words), "node long, shingles binary")
             .drop("doc_id").dropDuplicates(["node"]).checkpoint())
-    links = verify_ties(ties, sets, percent).checkpoint()
-    groups = components(links)
-    more = compare_families(family, groups, sets, percent).checkpoint()
-    joined = components(links.union(more))
-    named = (rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-             .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    groups = components(verify_ties(ties, sets, percent)).checkpoint()
+    # Further links join whole groups, so the last search runs over groups only.
+    joined = components(compare_families(family, groups, sets, percent)).select(
+        F.col("node").alias("_group"), F.col("component").alias("_joined"))
+    grouped = (nodes.select("node", "first_id").join(groups, "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    named = grouped.join(joined, grouped["component"] == F.col("_group"), "left").select(
+        "node", "first_id", F.coalesce("_joined", "component").alias("component"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_node = named.join(names, "component").select("node", "component_id")
     return (rows.join(of_node, "node", "left")

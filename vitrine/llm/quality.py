@@ -120,8 +120,9 @@ def train_grades(docs: DataFrame, labels: DataFrame, target: str = "quality",
         sample.select("doc_id", "target").distinct(), "doc_id").select("features", "target").toPandas()
     if rows.empty:
         return OrdinalModel(np.zeros(1), np.zeros(FEATURES), np.zeros(0))
-    x = np.frombuffer(b"".join(rows["features"]), dtype=np.float32).reshape(len(rows), FEATURES)
-    return fit_ordinal(x, rows["target"].to_numpy())
+    target = rows["target"].to_numpy()
+    # The rows are let go as soon as they stand in one matrix.
+    return fit_ordinal(np.frombuffer(b"".join(rows.pop("features")), dtype=np.float32).reshape(-1, FEATURES), target)
 
 
 def grade_texts(docs: DataFrame, model: OrdinalModel, id_column: str = "doc_id",
