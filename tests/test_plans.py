@@ -1,7 +1,9 @@
 """Whole stage runs: idempotent reruns, replay against one-pass history, incremental mart."""
 
 import datetime as dt
+import os
 
+import pytest
 
 from vitrine.operators import calendar as cal
 from vitrine.operators import dimensions as dims
@@ -92,8 +94,6 @@ def test_attribute_dimensions_extend_keys(spark, small_dir):
 
 
 def test_replay_resumes_after_a_failed_run(spark, small_dir, scratch, monkeypatch):
-    import pytest
-
     listings = spark.read.parquet(f"{small_dir}/listings.parquet")
     dim = spark.read.parquet(f"{small_dir}/product_dim.parquet")
     log = ControlLog(spark, f"{scratch}/log", "batch_test")
@@ -110,7 +110,7 @@ def test_replay_resumes_after_a_failed_run(spark, small_dir, scratch, monkeypatc
     with pytest.raises(RuntimeError):
         transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log, days_per_run=5)
     statuses = sorted(r["status"] for r in log.table().collect())
-    assert statuses == ["failed", "success"]
+    assert statuses == ["failed", *["success"] * 5]
     monkeypatch.setattr(dims, "scd2_history", real)
     resumed = transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log,
                                                days_per_run=5)
@@ -119,6 +119,67 @@ def test_replay_resumes_after_a_failed_run(spark, small_dir, scratch, monkeypatc
     assert rows(resumed) == rows(history)
 
 
+def listings_of_days(spark, days):
+    """Listings made up here: (product, price) pairs of each day, two products named with outer white space."""
+    schema = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "listings.parquet")).schema
+    rows = []
+    for n, products in enumerate(days):
+        for i, (name, price) in enumerate(products):
+            row = dict.fromkeys(schema.names)
+            row |= {"file_name": f"shop_{n:02}.json", "record_no": i, "product_name": name, "price": price,
+                    "source": "shop", "crawl_date": f"2025-03-{n + 1:02}",
+                    "loaded_at": dt.datetime(2025, 3, n + 1, 8)}
+            rows.append(tuple(row[c] for c in schema.names))
+    return spark.createDataFrame(rows, schema)
+
+
+DAYS = [[("Pear 1", "10đ"), ("Plum X", "5đ")], [("Pear 1", "10đ"), ("Pear 1 ", "11đ")], [("Plum X", "5đ")],
+        [("Pear 1", "9đ"), ("Plum X", "6đ"), (" Fig", "7đ")], [("Fig", "7đ")], [("Fig", "8đ"), ("Pear 1", "10đ")],
+        [("Fig", "7đ"), ("Ash", None)]]
+
+
+def test_stopped_replays_give_the_same_versions_and_log_each_day_once(spark, small_dir, scratch):
+    listings = listings_of_days(spark, DAYS)
+    dim = spark.read.parquet(f"{small_dir}/product_dim.parquet").limit(20)
+    log = ControlLog(spark, f"{scratch}/plain_log", "batch_test")
+    want = rows(transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/plain", log))
+    log = ControlLog(spark, f"{scratch}/log", "batch_test")
+    for stop_day in (dt.date(2025, 3, 1), dt.date(2025, 3, 4), dt.date(2025, 3, 7)):
+        def stop(day):
+            if day == stop_day:
+                raise RuntimeError("stopped")
+        with pytest.raises(RuntimeError):
+            transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log, 3, stop)
+        assert max(transform.finished_days(log), default=dt.date(2025, 2, 28)) == stop_day - dt.timedelta(days=1)
+    for _ in range(2):  # a further run changes nothing
+        got = transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log, 3)
+        assert rows(got) == want
+        done = [r["target_table"][-10:] for r in log.table().filter("status = 'success'").collect()]
+        assert sorted(done) == [f"2025-03-{n:02}" for n in range(1, 8)]
+
+
+def test_daily_load_report_equals_daily_merges(spark, small_dir, scratch):
+    listings = listings_of_days(spark, DAYS)
+    dim = spark.read.parquet(f"{small_dir}/product_dim.parquet").limit(20)
+    log = ControlLog(spark, f"{scratch}/log", "batch_test")
+    transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log, days_per_run=4)
+    report = {r["day"]: tuple(r)[1:] for r in transform.daily_load_report(dim, f"{scratch}/replay", log).collect()}
+    staged = staging.stage_listings(listings, RUN)
+    want = {}
+    for n in range(len(DAYS)):
+        day = dt.date(2025, 3, n + 1)
+        latest = dims.latest_per_product(staging.snapshot_for_date(staged, day))
+        merged, labelled = dims.scd2_merge(dim, latest, cal.date_dimension(spark), cal.calendar_days())
+        merged = merged.checkpoint()
+        labels = [r["change"] for r in labelled.select("change").collect()]
+        before, after = (d.filter("is_current = 1").count() for d in (dim, merged))
+        inserted = labels.count("new") + labels.count("changed")
+        want[day] = (labels.count("new"), labels.count("changed"), labels.count("unchanged"),
+                     before + inserted - after, after, merged.count())
+        dim = merged
+    assert report == want
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
     from vitrine import jobs
 

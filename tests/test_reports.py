@@ -176,3 +176,13 @@ def test_durations_ignore_clock_changes(spark, small_dir):
         assert runlog.run_log_state(log, processes).first()["duration_s"] == 7200.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_price_changes_from_and_to_zero(spark):
+    rows = [("Pear 1", "shop", p, dt.datetime(2025, 3, d, h), dt.datetime(2025, 4, 1), "f", d * h)
+            for d, h, p in ((1, 1, "0đ"), (1, 2, "100000đ"), (2, 3, "0đ"), (3, 1, "0đ"))]
+    staged = spark.createDataFrame(rows, "product_name string, source string, price string, "
+                                         "crawled_at timestamp_ntz, loaded_at timestamp_ntz, "
+                                         "file_name string, record_no int")
+    changes = sorted(reports.price_change_events(staged).collect(), key=lambda r: r["changed_at"])
+    assert [r["pct_change"] for r in changes] == [None, -100.0]

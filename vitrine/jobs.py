@@ -590,13 +590,49 @@ def transform_insert_only_run(spark: SparkSession, base: str) -> DataFrame:
         "effective_start", "effective_end", "is_current", "version_no")
 
 
+VERSION_COLUMNS = ("product_id", "product_name", "price", "record_hash", "effective_start", "effective_end",
+                   "is_current", "version_no")
+
+
 def replay_daily_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """The dimension after loading every crawl day in order."""
     ws = _workspace(spark, "replay")
     log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
-    dim = transform.replay_daily_snapshots(_t(spark, base, "listings"),
-                                           _t(spark, base, "product_dim"), RUN_TIME, ws, log)
-    return dim.select("product_id", "product_name", "price", "record_hash", "effective_start",
-                      "effective_end", "is_current", "version_no")
+    return transform.replay_daily_snapshots(_t(spark, base, "listings"), _t(spark, base, "product_dim"),
+                                            RUN_TIME, ws, log).select(*VERSION_COLUMNS)
+
+
+class LoadStopped(RuntimeError):
+    """A load was stopped before it was logged."""
+
+
+def replay_daily_snapshots_restart(spark: SparkSession, base: str, stop_day: dt.date | None = None) -> DataFrame:
+    """The same dimension from a replay that stops on ``stop_day``, by default the middle one, and starts again."""
+    ws = _workspace(spark, "replay_restart")
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    listings, dim = _t(spark, base, "listings"), _t(spark, base, "product_dim")
+    if stop_day is None:
+        days = transform.crawl_days(_staged(spark, base))
+        stop_day = days[(len(days) - 1) // 2] if days else None
+
+    def stop(day: dt.date) -> None:
+        if day == stop_day:
+            raise LoadStopped(f"stopped on {day}")
+
+    try:
+        transform.replay_daily_snapshots(listings, dim, RUN_TIME, ws, log, before_logging=stop)
+    except LoadStopped:
+        pass
+    return transform.replay_daily_snapshots(listings, dim, RUN_TIME, ws, log).select(*VERSION_COLUMNS)
+
+
+def daily_load_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawl day, what its load changed in the product dimension and how large it was afterwards."""
+    ws = _workspace(spark, "daily_loads")
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    dim = _t(spark, base, "product_dim")
+    transform.replay_daily_snapshots(_t(spark, base, "listings"), dim, RUN_TIME, ws, log)
+    return transform.daily_load_report(dim, ws, log)
 
 
 def attribute_dimensions(spark: SparkSession, base: str) -> DataFrame:

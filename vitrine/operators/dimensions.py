@@ -16,6 +16,7 @@ costs one partial row per input partition rather than one huge task.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,7 @@ from vitrine.operators.calendar import calendar_side
 from vitrine.operators.combine import one_row
 from vitrine.operators.sequence import number_rows
 from vitrine.operators.staging import product_key
+from vitrine.session import shared_dir
 
 # Columns of the product dimension, in table order.
 DIM_COLUMNS: tuple[str, ...] = (
@@ -232,7 +234,7 @@ def without_late_rows(snapshot: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def scd2_history(dim: DataFrame, snapshot: DataFrame, calendar: DataFrame, days: int,
-                 base_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+                 base_id: int | None = None, track_days: bool = False) -> tuple[DataFrame, DataFrame]:
     """Version history from many daily snapshots in one pass; returns (dimension, late rows).
 
     Equal to merging each crawl day's newest-row snapshot in ascending day
@@ -240,7 +242,11 @@ def scd2_history(dim: DataFrame, snapshot: DataFrame, calendar: DataFrame, days:
     from the previous day's (or, on its first day, from the current
     version's). Late rows, older than their key's current version, are set
     aside first. New ids follow the largest existing id in (day, name) order.
+    With ``track_days`` the dimension also says on which day's load each version
+    was inserted and closed (``loaded_on``, ``closed_on``), null for versions of
+    ``dim`` and for what these loads did not close; see :func:`as_of_load`.
     """
+    shared_dir(dim.sparkSession)
     late = late_rows(snapshot, dim).drop("_key", "current_start")
     on_time = without_late_rows(snapshot, dim)
     daily = latest_per_product(on_time.withColumn("_day", F.to_date("crawled_at")), ("_day",))
@@ -255,7 +261,7 @@ def scd2_history(dim: DataFrame, snapshot: DataFrame, calendar: DataFrame, days:
         changes
         .withColumn("_n", F.row_number().over(by_day))
         .withColumn("_next_start", F.lead("crawled_at").over(by_day))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
     base = max_product_id(dim) if base_id is None else base_id
     rows = changes.select(
@@ -267,7 +273,7 @@ def scd2_history(dim: DataFrame, snapshot: DataFrame, calendar: DataFrame, days:
         (F.coalesce(F.col("max_version"), F.lit(0)) + F.col("_n")).cast("int").alias("version_no"),
     )
     rows = with_calendar_key(rows, "effective_start", calendar, days)
-    inserted = assign_product_ids(rows, base, ("_day", "product_name")).select(*DIM_COLUMNS)
+    inserted = assign_product_ids(rows, base, ("_day", "product_name"))
 
     first_change = changes.filter(F.col("_n") == 1).select(
         F.col("product_name").alias("_close_key"), F.col("crawled_at").alias("_close_at"),
@@ -276,17 +282,49 @@ def scd2_history(dim: DataFrame, snapshot: DataFrame, calendar: DataFrame, days:
     keyed_dim = dim.withColumn("_key", product_key("product_name"))
     with_close = keyed_dim.join(first_change, keyed_dim["_key"] == first_change["_close_key"], "left")
     closes = (F.col("is_current") == 1) & F.col("_close_key").isNotNull()
-    kept = with_close.select(
-        *[
-            F.when(closes, F.lit(0)).otherwise(F.col("is_current")).alias(c) if c == "is_current"
-            else F.when(closes, F.col("_close_at")).otherwise(F.col("effective_end")).alias(c)
-            if c == "effective_end" else F.col(c)
-            for c in DIM_COLUMNS
-        ]
-    )
+    kept = with_close.withColumns({
+        "closed_on": F.when(closes, F.to_date("_close_at")),
+        "is_current": F.when(closes, F.lit(0)).otherwise(F.col("is_current")),
+        "effective_end": F.when(closes, F.col("_close_at")).otherwise(F.col("effective_end"))})
+    if not track_days:
+        return kept.select(*DIM_COLUMNS).unionByName(inserted.select(*DIM_COLUMNS)), late
+    kept = kept.select(*DIM_COLUMNS, F.lit(None).cast("date").alias("loaded_on"), "closed_on")
+    inserted = inserted.select(*DIM_COLUMNS, F.col("_day").alias("loaded_on"),
+                               F.to_date("effective_end").alias("closed_on"))
     return kept.unionByName(inserted), late
 
 
+def as_of_load(tracked: DataFrame, day: dt.date) -> DataFrame:
+    """The dimension as the load of ``day`` left it, from a history with tracked days.
+
+    Versions inserted by later loads are left out, and those closed by later
+    loads are open again.
+    """
+    reopened = F.col("closed_on") > F.lit(day)
+    return tracked.filter(F.coalesce(F.col("loaded_on") <= F.lit(day), F.lit(True))).withColumns({
+        "is_current": F.when(reopened, F.lit(1)).otherwise(F.col("is_current")),
+        "effective_end": F.when(~F.coalesce(reopened, F.lit(False)), F.col("effective_end"))}).select(*DIM_COLUMNS)
+
+
+def load_counts(tracked: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """What each day's load did, one row per crawl day of ``snapshot``.
+
+    ``new_products``, ``changed_products`` and ``unchanged_products`` split the
+    day's products; ``closed_versions`` exceeds the changed ones if a product
+    had several current versions.
+    """
+    listed = snapshot.groupBy(F.to_date("crawled_at").alias("day")).agg(
+        F.countDistinct(product_key("product_name")).alias("listed"))
+    inserted = tracked.filter("loaded_on IS NOT NULL").groupBy(F.col("loaded_on").alias("day")).agg(
+        F.count("*").alias("inserted"))
+    closed = tracked.filter("closed_on IS NOT NULL").groupBy(F.col("closed_on").alias("day")).agg(
+        F.count("*").alias("closed"), F.countDistinct(product_key("product_name")).alias("changed"))
+    inserted_n, changed_n, closed_n = (F.coalesce(c, F.lit(0)) for c in ("inserted", "changed", "closed"))
+    return listed.filter("day IS NOT NULL").join(inserted, "day", "left").join(closed, "day", "left").select(
+        "day", (inserted_n - changed_n).alias("new_products"), changed_n.alias("changed_products"),
+        (F.col("listed") - inserted_n).alias("unchanged_products"), closed_n.alias("closed_versions"))
+
+
 def insert_only_rows(latest: DataFrame, dim: DataFrame, base_id: int | None = None) -> DataFrame:
     """Snapshot keys the dimension never held (any version), as version-1 rows with new ids."""
     seen = dim.select(product_key("product_name").alias("product_name")).distinct()

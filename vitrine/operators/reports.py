@@ -51,7 +51,7 @@ def price_change_events(staged: DataFrame) -> DataFrame:
     Rows are compared with their predecessor within a day, and each day's
     first price with the last one of the day before, so a product listed very
     often is split by day. Repeated rows are neighbours with equal prices and
-    need no removal.
+    need no removal. A change from a price of 0 has no ``pct_change``.
     """
     rows = (priced(staged).withColumn("_key", product_key("product_name")).filter(F.col("_key") != "")
             .withColumn("_day", F.to_date("crawled_at")))
@@ -70,7 +70,7 @@ def price_change_events(staged: DataFrame) -> DataFrame:
         F.col("_key").alias("product_name"), "source",
         F.col("crawled_at").alias("changed_at"),
         "old_price", F.col("price_value").alias("new_price"),
-        (F.lit(100.0) * (F.col("price_value") - F.col("old_price")) / F.col("old_price"))
+        F.try_divide(F.lit(100.0) * (F.col("price_value") - F.col("old_price")), F.col("old_price"))
         .cast("double").alias("pct_change"),
     )
 

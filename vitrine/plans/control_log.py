@@ -69,6 +69,19 @@ class ControlLog:
         now = dt.datetime.now().replace(tzinfo=None)
         self._append((*base, inserted, updated, skipped, error, status, started, now, 1))
 
+    def record_loads(self, process_id: int, source_table: str, targets: list[tuple[str, int, int, int]],
+                     started: dt.datetime) -> None:
+        """Log finished runs as successful in one write: (target, inserted, updated, skipped) of each.
+
+        The write is what publishes them: either all of these runs are logged or none.
+        """
+        now = dt.datetime.now().replace(tzinfo=None)
+        first = time.time_ns() // 1000 * 100
+        rows = [(first + n, self.batch_id, process_id, source_table, target, *counts, None, SUCCESS, started, now, 1)
+                for n, (target, *counts) in enumerate(targets)]
+        if rows:
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
     def fail_open(self, error: str) -> None:
         """Mark every run still open in this batch as failed with ``error``."""
         for etl_id in list(self._open):

@@ -16,9 +16,11 @@ repeated run leaves earlier tables intact. Counts are logged per stage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import parse_crawl_date
@@ -259,19 +261,34 @@ def crawl_days(staged: DataFrame) -> list[dt.date]:
     return [r["d"] for r in rows if r["d"] is not None]
 
 
+def finished_days(log: ControlLog) -> dict[dt.date, str]:
+    """Days whose load is logged as successful, with the dimension that holds each."""
+    runs = log.table().filter((F.col("process_id") == runlog.TRANSFORM) & (F.col("status") == SUCCESS)
+                              & F.col("target_table").contains("#")).select("target_table").collect()
+    loads = (r["target_table"].split("#") for r in runs)
+    return {dt.date.fromisoformat(day): table for table, day in loads}
+
+
 def replay_daily_snapshots(listings: DataFrame, dim: DataFrame, run_time: dt.datetime,
                            workspace: str, log: ControlLog, days_per_run: int = 31,
+                           before_logging: Callable[[dt.date], None] | None = None,
                            calendar_range: tuple[dt.date, dt.date] = (cal.CALENDAR_START,
                                                                        cal.CALENDAR_END)
                            ) -> DataFrame:
     """The dimension after applying every crawl day's snapshot in day order.
 
-    Days are processed in runs of ``days_per_run`` consecutive crawl days;
-    within a run the one-pass history merge gives the same versions and ids
-    as merging each day separately (ids ranked by day, then name). After
-    each run its dimension is written and its last day is logged as a
-    successful Transform run, so a restart resumes from the first day not
-    yet logged.
+    Each day is a load of its own: its log entry, written once, publishes it.
+    Days are computed in runs of ``days_per_run`` consecutive crawl days; the
+    one-pass history merge gives the same versions and ids as merging each day
+    separately (ids ranked by day, then name), and says which day changed what.
+    So a restart goes on from the last logged day even if that day's run was
+    stopped later on: what later days left in the written dimension is undone
+    by :func:`dimensions.as_of_load`, and folders without a success marker are
+    passed over.
+
+    ``before_logging`` is called with each day once its data is written. If it
+    raises, the days before are logged, the day itself is not, and the replay
+    stops.
     """
     spark = listings.sparkSession
     calendar = cal.date_dimension(spark, *calendar_range)
@@ -282,32 +299,62 @@ def replay_daily_snapshots(listings: DataFrame, dim: DataFrame, run_time: dt.dat
         written = spark.read.parquet(staged_path)
     else:
         written = write_staging(staging.stage_listings(listings, run_time), staged_path)
-    days = crawl_days(written)
 
-    done = log.table().filter((F.col("process_id") == runlog.TRANSFORM)
-                              & (F.col("status") == SUCCESS)
-                              & F.col("target_table").startswith("dim_product@"))
-    finished = [r["target_table"] for r in done.select("target_table").collect()]
+    finished = finished_days(log)
     current = dim
-    last_done = None
     if finished:
-        last_done = max(dt.date.fromisoformat(t.split("@", 1)[1]) for t in finished)
-        current = spark.read.parquet(
-            attempt_path(spark, f"{workspace}/dim_product@{last_done.isoformat()}")[0])
-    pending = [d for d in days if last_done is None or d > last_done]
+        last = max(finished)
+        current = dims.as_of_load(spark.read.parquet(f"{workspace}/{finished[last]}"), last)
+    pending = [d for d in crawl_days(written) if not finished or d > last]
     for start in range(0, len(pending), days_per_run):
-        chunk = pending[start:start + days_per_run]
-        target = f"dim_product@{chunk[-1].isoformat()}"
-        etl_id = log.start(runlog.TRANSFORM, "stg_products", target)
+        days = pending[start:start + days_per_run]
+        started = dt.datetime.now().replace(tzinfo=None)
+        ready: list[dt.date] = []
+        counts: dict[dt.date, tuple[int, int, int]] = {}
+        table = f"dim_product@{days[-1].isoformat()}-{uuid.uuid4().hex[:8]}"
         try:
             rows = staging.snapshot_for_date(written).filter(
-                F.to_date("crawled_at").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-            merged, _ = dims.scd2_history(current, rows, calendar, days_total)
-            path, _ = attempt_path(spark, f"{workspace}/{target}")
-            merged.write.mode("errorifexists").parquet(path)
-            current = spark.read.parquet(path)
-            log.finish(etl_id, SUCCESS, 0, 0, 0)
+                F.to_date("crawled_at").between(F.lit(days[0]), F.lit(days[-1])))
+            merged, _ = dims.scd2_history(current, rows, calendar, days_total, track_days=True)
+            merged.write.mode("errorifexists").parquet(f"{workspace}/{table}")
+            tracked = spark.read.parquet(f"{workspace}/{table}")
+            loads = dims.load_counts(tracked, rows).withColumn("target_table", F.lit(table))
+            loads.coalesce(1).write.mode("append").parquet(f"{workspace}/loads")
+            # At most ``days_per_run`` rows.
+            for r in spark.read.parquet(f"{workspace}/loads").filter(F.col("target_table") == table).collect():
+                counts[r["day"]] = (r["new_products"] + r["changed_products"], r["closed_versions"],
+                                    r["unchanged_products"])
+            for day in days:
+                if before_logging:
+                    before_logging(day)
+                ready.append(day)
         except Exception as exc:
-            log.finish(etl_id, FAILED, 0, 0, 0, str(exc))
+            failed = days[len(ready)]
+            log.finish(log.start(runlog.TRANSFORM, "stg_products", f"{table}#{failed.isoformat()}"),
+                       FAILED, 0, 0, 0, str(exc))
             raise
+        finally:
+            log.record_loads(runlog.TRANSFORM, "stg_products",
+                             [(f"{table}#{d.isoformat()}", *counts[d]) for d in ready], started)
+        current = tracked.select(*dims.DIM_COLUMNS)
     return current
+
+
+def daily_load_report(dim: DataFrame, workspace: str, log: ControlLog) -> DataFrame:
+    """What every logged load of a replay did, and the size of the dimension after it; one row per day.
+
+    ``dim`` is the dimension before the first load. Loads that were written but
+    never logged do not count.
+    """
+    spark = dim.sparkSession
+    logged = log.table().filter(F.col("status") == SUCCESS).select(F.col("target_table").alias("_logged"))
+    loads = spark.read.parquet(f"{workspace}/loads")
+    name = F.concat("target_table", F.lit("#"), F.col("day").cast("string"))
+    before = dim.agg(F.count("*").alias("_all"), F.count_if(F.col("is_current") == 1).alias("_current"))
+    # One row per day.
+    so_far = Window.orderBy("day")
+    inserted = F.sum(F.col("new_products") + F.col("changed_products")).over(so_far)
+    return loads.join(logged, name == F.col("_logged"), "left_semi").join(F.broadcast(before)).select(
+        "day", "new_products", "changed_products", "unchanged_products", "closed_versions",
+        (F.col("_current") + inserted - F.sum("closed_versions").over(so_far)).alias("current_versions"),
+        (F.col("_all") + inserted).alias("total_versions"))
