@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from vitrine.functions.html import first_match, parse_html, select, spec_pair
-from vitrine.operators import pages
+from vitrine.functions.html import read_elements
+from vitrine.operators import page_elements, pages
 
 LIST_PAGE = """<html><body><ul class="menu"><li><a href="/tin-tuc">news</a></li></ul>
 <div class="item-card"><a href="/dien-thoai-iphone-1.html">a</a></div>
@@ -28,16 +28,51 @@ PRODUCT_LIST = """<h1 class="name-title">Galaxy</h1><div class="price-area"><spa
 <li><p>RAM</p><div>8 GB</div></li></ul>"""
 
 
-def test_selectors_and_text():
-    root = parse_html(PRODUCT_TABLE)
-    assert [n.text() for n in select(root, ".product-title h1")] == ["iPhone 1 & Co\nĐỏ"]
-    assert first_match(root, [".missing", ".price-box .price-now"])[0].text() == "22.990.000đ"
-    rows = select(root, "table.spec-table tr.spec-row")
-    assert [spec_pair(r) for r in rows] == [("Hệ điều hành:", "iOS\n27"), None, ("Chip xử lý", "A1"),
-                                           ("Camera sau", "48MP")]
-    root = parse_html(PRODUCT_LIST)
-    assert [spec_pair(r) for r in select(root, "ul.spec-list li")] == [
-        ("Thẻ SIM", "2 SIM"), None, ("RAM", "8 GB")]
+def page_row(spark, html, **selectors):
+    """One page's elements and texts, with each list of selectors as a column of steps."""
+    elements, texts = read_elements(html, "https://shop.example/a/b")
+    row = spark.createDataFrame([(elements, texts)], f"elements {page_elements.ELEMENTS_TYPE}, texts array<string>")
+    return row.withColumns({name: F.transform(F.array(*map(F.lit, found)), page_elements.selector_steps)
+                            for name, found in selectors.items()})
+
+
+def test_selectors_and_text(spark):
+    elements, texts = F.col("elements"), F.col("texts")
+    row = page_row(spark, PRODUCT_TABLE, name=[".product-title h1"], price=[".missing", ".price-box .price-now"],
+                   specs=["table.spec-table tr.spec-row"]).select(
+        page_elements.first_text(elements, texts, F.col("name")),
+        page_elements.first_text(elements, texts, F.col("price")),
+        page_elements.spec_pairs(elements, texts, F.col("specs"))).first()
+    assert row[0] == "iPhone 1 & Co\nĐỏ" and row[1] == "22.990.000đ"
+    assert [tuple(p) for p in row[2]] == [(1, "Hệ điều hành:", "iOS\n27"), (3, "Chip xử lý", "A1"),
+                                         (4, "Camera sau", "48MP")]
+    row = page_row(spark, PRODUCT_LIST, specs=["ul.spec-list li"]).select(
+        page_elements.spec_pairs(elements, texts, F.col("specs"))).first()
+    assert [tuple(p) for p in row[0]] == [(1, "Thẻ SIM", "2 SIM"), (3, "RAM", "8 GB")]
+
+
+NESTED = """<div id="a" class="box big"><p>1<span class="x">2</p><section><div class="box"><p>3</p></div><p>4</section>
+</div><p class="big box x">5<script>no</script></p></i><ul><li>6<li>7<ul><li>8</ul></ul><br/><P>9"""
+
+
+def test_each_kind_of_selector(spark):
+    wanted = {"p": ["12", "3", "4", "5", "9"], "div p": ["12", "3", "4"], "div > p": ["12", "3"], "#a>p": ["12"],
+              ".box.big": ["1234", "5"], "div .box p": ["3"], "section p": ["3", "4"], "p.x.box": ["5"],
+              "ul > li > ul li": ["8"], "* > .x": ["2"], "ul li": ["6", "78", "8"], "b": [], "P": ["12", "3", "4", "5", "9"]}
+    row = page_row(spark, NESTED, **{f"s{i}": [s] for i, s in enumerate(wanted)})
+    found = row.select(*[F.transform(page_elements.first_match(F.col("elements"), F.col(f"s{i}")),
+                                     lambda e: page_elements.text_of(F.col("texts"), e)) for i in range(len(wanted))])
+    texts = [[t.replace("\n", "") for t in column] for column in found.first()]
+    assert dict(zip(wanted, texts)) == wanted
+
+
+def test_selectors_that_cannot_be_read_are_reported(spark):
+    _, rules, _, _ = _pages(spark)
+    assert pages.unsupported_selectors(rules).collect() == []
+    odd = rules.limit(1).withColumns({"rule_kind": F.lit("selector"), "rule_values": F.array(
+        *map(F.lit, ["a:hover", "a > b", "a + b", "[href]", "", ".x", "a > > b", "div.x#y p"]))})
+    assert [r["selector"] for r in pages.unsupported_selectors(odd).collect()] == [
+        "a:hover", "a + b", "[href]", "", "a > > b"]
 
 
 def _pages(spark):
@@ -101,9 +136,9 @@ def test_links_filter_and_dedup(spark):
         (3, "https://shop.example/bo-loc-samsung"),
         (4, "https://shop.example/dien-thoai-oppo-2.html"),
     ]
-    kept = pages.product_link_filter(links, extracted)
+    kept = pages.product_link_filter(links)
     assert [r["pos"] for r in kept.orderBy("pos").collect()] == [1, 2, 4]
-    deduped = pages.link_dedup(kept, extracted)
+    deduped = pages.link_dedup(kept)
     assert sorted((r["url"], r["pos"]) for r in deduped.collect()) == [
         ("https://shop.example/dien-thoai-iphone-1.html", 1),
         ("https://shop.example/dien-thoai-oppo-2.html", 2)]

@@ -1,22 +1,21 @@
-"""Reading stored HTML pages: a tolerant tree and a small CSS selector subset.
-
-Used inside ``mapInPandas`` over the fetched-pages table, one page at a
-time. Supported selectors: tag, ``.class``, ``#id`` and their compounds
-(``tr.spec-row``), joined by descendant (space) or child (``>``)
-combinators, which is what the site rules use. The tree builder closes
-elements the way browsers do for the common cases (void elements, a new
-``li``/``td``/``tr``/``p`` closing its open sibling), ignores stray end
-tags and keeps script text out of element text.
+"""Elements of stored HTML pages, as columns for Spark.
+
+The reader runs in ``mapInArrow`` over the fetched pages and only says which
+elements and pieces of text a page holds, in document order. Which of them are
+links, names, prices or specifications is decided in Spark
+(``operators/page_elements.py``). Elements are closed the way browsers do in
+the common cases: void elements, a new ``li``, ``td``, ``tr`` or ``p`` closing
+its open sibling, stray end tags ignored. Script, style and template text is
+left out.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
-import pandas as pd
+import pyarrow as pa
 
 VOID_TAGS = frozenset({
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
@@ -39,244 +38,105 @@ IMPLIED_END = {
     "option": ({"option"}, {"select"}),
 }
 
-HIDDEN_TEXT_TAGS = frozenset({"script", "style", "template"})
-
-
-class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
-
-    def __init__(self, tag: str, attrs: dict[str, str], parent: Node | None):
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list[Node | str] = []
-        self.parent = parent
-
-    @property
-    def classes(self) -> set[str]:
-        return set((self.attrs.get("class") or "").split())
-
-    def elements(self):
-        """Descendant elements in document order (iterative, so depth is unbounded)."""
-        pending = [c for c in reversed(self.children) if isinstance(c, Node)]
-        while pending:
-            node = pending.pop()
-            yield node
-            pending.extend(c for c in reversed(node.children) if isinstance(c, Node))
-
-    def text(self) -> str:
-        """Element text: tags removed, entities decoded, <br> as newline, stripped."""
-        parts: list[str] = []
-        _collect_text(self, parts)
-        return "".join(parts).strip()
+# Pages whose elements are held as Python objects at once.
+PAGES_AT_ONCE = 32
 
+HIDDEN_TEXT_TAGS = frozenset({"script", "style", "template"})
 
-def _collect_text(node: Node, parts: list[str]) -> None:
-    pending: list[Node | str] = list(reversed(node.children))
-    while pending:
-        child = pending.pop()
-        if isinstance(child, str):
-            parts.append(child)
-        elif child.tag == "br":
-            parts.append("\n")
-        elif child.tag not in HIDDEN_TEXT_TAGS:
-            pending.extend(reversed(child.children))
+# number: from 1 in document order; parent: its number, 0 for none; last: number of the last element inside;
+# first_text, texts: which of the page's pieces of text stand inside; link: absolute href.
+ELEMENT = pa.struct([
+    ("number", pa.int32()), ("parent", pa.int32()), ("last", pa.int32()), ("tag", pa.string()), ("id", pa.string()),
+    ("classes", pa.list_(pa.string())), ("first_text", pa.int32()), ("texts", pa.int32()), ("link", pa.string()),
+])
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+class _ElementReader(HTMLParser):
+    def __init__(self, page_url: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
-        self.stack = [self.root]
+        self.page_url = page_url
+        self.elements: list[dict] = []
+        self.texts: list[str] = []
+        self.open: list[dict] = []
+        self.hidden = 0
+
+    def _close_from(self, depth: int) -> None:
+        for element in self.open[depth:]:
+            element["last"] = len(self.elements)
+            element["texts"] = len(self.texts) - element["first_text"] + 1
+            self.hidden -= element["tag"] in HIDDEN_TEXT_TAGS
+        del self.open[depth:]
 
     def _close_to(self, names: set[str], stops: set[str]) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[i].tag
+        for depth in range(len(self.open) - 1, -1, -1):
+            tag = self.open[depth]["tag"]
             if tag in names:
-                del self.stack[i:]
+                self._close_from(depth)
                 return
             if tag in stops:
                 return
 
+    def _link(self, href: str) -> str | None:
+        href = href.strip()
+        return urljoin(self.page_url, href) if href and not href.lower().startswith("javascript:") else None
+
+    def _add(self, tag: str, attrs: list[tuple[str, str | None]]) -> dict:
+        named = dict(attrs)
+        element = {
+            "number": len(self.elements) + 1, "parent": self.open[-1]["number"] if self.open else 0,
+            "last": len(self.elements) + 1, "tag": tag, "id": named.get("id"),
+            "classes": (named.get("class") or "").split(), "first_text": len(self.texts) + 1, "texts": 0,
+            "link": self._link(named.get("href") or ""),
+        }
+        self.elements.append(element)
+        if tag == "br" and not self.hidden:
+            self.texts.append("\n")
+        return element
+
     def handle_starttag(self, tag, attrs):
-        if tag in P_CLOSERS and self.stack[-1].tag == "p":
-            self.stack.pop()
+        if tag in P_CLOSERS and self.open and self.open[-1]["tag"] == "p":
+            self._close_from(len(self.open) - 1)
         if tag in IMPLIED_END:
             self._close_to(*IMPLIED_END[tag])
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        element = self._add(tag, attrs)
         if tag not in VOID_TAGS:
-            self.stack.append(node)
+            self.open.append(element)
+            self.hidden += tag in HIDDEN_TEXT_TAGS
 
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        self._add(tag, attrs)
 
     def handle_endtag(self, tag):
         self._close_to({tag}, set())
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
-
-
-def parse_html(html: str) -> Node:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
-
-
-_COMPOUND = re.compile(r"([a-zA-Z][a-zA-Z0-9-]*|\*)?((?:[.#][A-Za-z0-9_-]+)*)$")
-
-
-def _parse_compound(text: str) -> tuple[str | None, str | None, frozenset[str]]:
-    m = _COMPOUND.match(text)
-    if not m:
-        raise ValueError(f"unsupported selector part: {text!r}")
-    tag = m.group(1) if m.group(1) not in (None, "*") else None
-    ident, classes = None, set()
-    for kind, name in re.findall(r"([.#])([A-Za-z0-9_-]+)", m.group(2)):
-        if kind == "#":
-            ident = name
-        else:
-            classes.add(name)
-    return (tag.lower() if tag else None), ident, frozenset(classes)
-
-
-def parse_selector(selector: str) -> list[tuple[str, tuple]]:
-    """``[(combinator, compound), ...]`` from left to right; the first combinator is ''."""
-    tokens = re.findall(r">|[^\s>]+", selector.strip())
-    steps, combinator = [], ""
-    for tok in tokens:
-        if tok == ">":
-            combinator = ">"
-            continue
-        steps.append((combinator or (" " if steps else ""), _parse_compound(tok)))
-        combinator = ""
-    if not steps:
-        raise ValueError(f"empty selector: {selector!r}")
-    return steps
-
+        if not self.hidden:
+            self.texts.append(data)
 
-def _matches(node: Node, compound: tuple) -> bool:
-    tag, ident, classes = compound
-    if tag and node.tag != tag:
-        return False
-    if ident and node.attrs.get("id") != ident:
-        return False
-    return not classes or classes <= node.classes
 
+def read_elements(html: str, page_url: str) -> tuple[list[dict], list[str]]:
+    """The page's elements and pieces of text, in document order."""
+    reader = _ElementReader(page_url)
+    reader.feed(html)
+    reader.close()
+    reader._close_from(0)
+    return reader.elements, reader.texts
 
-def _matches_chain(node: Node, steps: list, i: int) -> bool:
-    if not _matches(node, steps[i][1]):
-        return False
-    if i == 0:
-        return True
-    combinator = steps[i][0]
-    parent = node.parent
-    if combinator == ">":
-        return parent is not None and parent.tag != "#document" and _matches_chain(parent, steps, i - 1)
-    while parent is not None and parent.tag != "#document":
-        if _matches_chain(parent, steps, i - 1):
-            return True
-        parent = parent.parent
-    return False
 
+def element_reader(kept: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The ``mapInArrow`` function: the ``kept`` columns, then ``elements`` and ``texts``.
 
-def select(root: Node, selector: str) -> list[Node]:
-    """Elements matching ``selector``, in document order."""
-    steps = parse_selector(selector)
-    last = len(steps) - 1
-    return [n for n in root.elements() if _matches_chain(n, steps, last)]
-
-
-def first_match(root: Node, selectors: list[str]) -> list[Node]:
-    """Elements of the first selector in the list that selects anything."""
-    for sel in selectors or []:
-        try:
-            found = select(root, sel)
-        except ValueError:
-            continue
-        if found:
-            return found
-    return []
-
-
-def spec_pair(row: Node) -> tuple[str, str] | None:
-    """(label, value) of a spec row: two table cells, or a <p> label and a <div> value."""
-    cells = [n for n in row.elements() if n.tag == "td"]
-    if len(cells) >= 2:
-        return cells[0].text(), cells[1].text()
-    if row.tag != "li":
-        return None
-    ps = [n for n in row.elements() if n.tag == "p"]
-    divs = [n for n in row.elements() if n.tag == "div"]
-    if ps and divs:
-        return ps[0].text(), divs[0].text()
-    return None
-
-
-def _selector_list(selectors) -> list[str]:
-    return list(selectors) if selectors is not None else []
-
-
-def first_text(root: Node, selectors) -> str | None:
-    """Text of the first element of the first selector that matches; None if empty."""
-    found = first_match(root, _selector_list(selectors))
-    if not found:
-        return None
-    return found[0].text() or None
-
-
-def page_links(root: Node, selectors, page_url: str) -> list[dict]:
-    """Absolute hrefs of the selected anchors, numbered in document order."""
-    links, pos = [], 0
-    for node in first_match(root, _selector_list(selectors)):
-        href = (node.attrs.get("href") or "").strip()
-        if not href or href.lower().startswith("javascript:"):
-            continue
-        pos += 1
-        links.append({"pos": pos, "url": urljoin(page_url, href)})
-    return links
-
-
-def spec_rows(root: Node, selectors) -> list[dict]:
-    """Spec pairs of the selected rows; ``pos`` is the row's 1-based position."""
-    pairs = []
-    for pos, row in enumerate(first_match(root, _selector_list(selectors)), start=1):
-        pair = spec_pair(row)
-        if pair is not None:
-            pairs.append({"pos": pos, "label": pair[0], "value": pair[1]})
-    return pairs
-
-
-def extract_page_batch(batch: pd.DataFrame, meta: tuple[str, ...]) -> pd.DataFrame:
-    """Parse one Arrow batch of pages: links of list pages, fields of product pages.
-
-    Pages that were not fetched with status 200 or have no HTML are passed
-    through with empty results.
+    Both are null for pages without HTML or not fetched with status 200.
     """
-    out = []
-    for row in batch.itertuples(index=False):
-        links = name = price = specs = None
-        if row.html is not None and row.http_status == 200:
-            root = parse_html(row.html)
-            if row.is_list:
-                links = page_links(root, row.links_selectors, row.url)
-            else:
-                name = first_text(root, row.name_selectors)
-                price = first_text(root, row.price_selectors)
-                specs = spec_rows(root, row.spec_rows_selectors)
-        record = {column: getattr(row, column) for column in meta}
-        record.update(links=links, product_name=name, price=price, specs=specs)
-        out.append(record)
-    return pd.DataFrame(out, columns=[*meta, "links", "product_name", "price", "specs"])
-
-
-def page_extractor(meta: tuple[str, ...]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The ``mapInPandas`` function parsing pages and keeping the ``meta`` columns."""
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield extract_page_batch(batch, meta)
-
-    return extract
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                part = batch.slice(start, PAGES_AT_ONCE)
+                columns = (part.column(c).to_pylist() for c in ("html", "http_status", "url"))
+                found = [read_elements(html, url) if html is not None and status == 200 else (None, None)
+                         for html, status, url in zip(*columns)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in kept), pa.array([e for e, _ in found], pa.list_(ELEMENT)),
+                     pa.array([t for _, t in found], pa.list_(pa.string()))], [*kept, "elements", "texts"])
+
+    return read

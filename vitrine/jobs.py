@@ -470,20 +470,22 @@ def site_rules(spark: SparkSession, base: str) -> DataFrame:
                             _t(spark, base, "field_mapping"))
 
 
+LINK_COLUMNS = ("page_id", "site_id", "pos", "url")
+
+
 def page_links(spark: SparkSession, base: str) -> DataFrame:
     extracted, _, _ = _extracted(spark, base, lists=True)
-    return pages.page_links(extracted)
+    return pages.page_links(extracted).select(*LINK_COLUMNS)
 
 
 def product_link_filter(spark: SparkSession, base: str) -> DataFrame:
     extracted, _, _ = _extracted(spark, base, lists=True)
-    return pages.product_link_filter(pages.page_links(extracted), extracted)
+    return pages.product_link_filter(pages.page_links(extracted)).select(*LINK_COLUMNS)
 
 
 def link_dedup(spark: SparkSession, base: str) -> DataFrame:
     extracted, _, _ = _extracted(spark, base, lists=True)
-    filtered = pages.product_link_filter(pages.page_links(extracted), extracted)
-    return pages.link_dedup(filtered, extracted)
+    return pages.link_dedup(pages.product_link_filter(pages.page_links(extracted)))
 
 
 def links_per_source_limit(spark: SparkSession, base: str) -> DataFrame:
@@ -527,9 +529,7 @@ def extraction_yield(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resume_crawl_after_stop(spark: SparkSession, base: str) -> DataFrame:
-    extracted, _, _ = _extracted(spark, base)
-    filtered = pages.product_link_filter(pages.page_links(extracted), extracted)
-    deduped = pages.link_dedup(filtered, extracted)
+    deduped = link_dedup(spark, base)
     done = _t(spark, base, "listings").select(
         pages.cut_at(F.col("url"), "?").alias("url")).filter(F.col("url").isNotNull()).distinct()
     return deduped.join(done, "url", "left_anti").select("site_id", "url", "pos")

@@ -2,10 +2,10 @@
 
 Site rules (selectors per purpose and spec-label rules) are small per-site
 tables; they are resolved with ordinary DataFrame operations and attached
-to every page by a size-checked broadcast join. Each page's HTML is then
-parsed once, in ``mapInPandas``, into its links, name, price and spec
-pairs; everything downstream (URL filtering, de-duplication, label
-mapping, pivoting) is plain Spark again.
+to every page by a size-checked broadcast join. Each page's HTML is read
+once, in ``mapInArrow``, into the elements it holds; everything else
+(selectors, URL filtering, de-duplication, label mapping, pivoting) is plain
+Spark.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 from vitrine.functions import html as html_reader
 from vitrine.functions.fingerprint import SPEC_FIELDS
 from vitrine.functions.text import strip
+from vitrine.operators import page_elements
 from vitrine.operators.combine import bounded_broadcast
 from vitrine.operators.sequence import number_rows
 
-# The page parser runs in Python workers; ship its code with the task so
+# The page reader runs in Python workers; ship its code with the task so
 # executors do not need this package installed.
 cloudpickle.register_pickle_by_value(html_reader)
 
@@ -62,11 +63,19 @@ def site_rules(sites: DataFrame, selectors: DataFrame, fields: DataFrame) -> Dat
         F.col("priority").cast("int"))
 
 
+def unsupported_selectors(rules: DataFrame) -> DataFrame:
+    """Selectors of active sites that extraction passes over because it cannot read them."""
+    listed = rules.filter(F.col("rule_kind") == "selector").select(
+        "site_id", "site_name", "rule_key", F.explode("rule_values").alias("selector"))
+    return listed.filter(~page_elements.is_supported(F.col("selector")))
+
+
 def site_profiles(rules: DataFrame) -> DataFrame:
-    """One row per active site: its selector lists and its field rules sorted by priority."""
+    """One row per active site: its selector lists (as steps) and its field rules sorted by priority."""
     sel = rules.filter(F.col("rule_kind") == "selector")
-    profile = sel.groupBy("site_id", "site_name").agg(*[
-        F.max(F.when(F.col("rule_key") == k, F.col("rule_values"))).alias(f"{k}_selectors")
+    steps = F.transform(F.filter("rule_values", page_elements.is_supported), page_elements.selector_steps)
+    profile = sel.withColumn("steps", steps).groupBy("site_id", "site_name").agg(*[
+        F.max(F.when(F.col("rule_key") == k, F.col("steps"))).alias(f"{k}_selectors")
         for k in SELECTOR_KEYS
     ])
     fld = rules.filter(F.col("rule_kind") == "field").groupBy("site_id").agg(
@@ -104,43 +113,38 @@ def classify_pages(pages: DataFrame, sites: DataFrame, profiles: DataFrame,
     return joined.withColumn("is_list", is_list)
 
 
-_LINK = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("url", T.StringType())])
-_PAIR = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("label", T.StringType()),
-                      T.StructField("value", T.StringType())])
-# Page metadata carried through the parser unchanged.
-PAGE_META: tuple[tuple[str, T.DataType], ...] = (
-    ("page_id", T.LongType()), ("site_id", T.LongType()), ("url", T.StringType()),
-    ("source", T.StringType()), ("fetched_at", T.TimestampNTZType()),
-    ("http_status", T.IntegerType()), ("is_list", T.BooleanType()),
-    ("link_validation_pattern", T.StringType()),
-)
-EXTRACT_SCHEMA = T.StructType([
-    *[T.StructField(name, dtype) for name, dtype in PAGE_META],
-    T.StructField("links", T.ArrayType(_LINK)),
-    T.StructField("product_name", T.StringType()),
-    T.StructField("price", T.StringType()),
-    T.StructField("specs", T.ArrayType(_PAIR)),
-])
+# Columns of a page that its links and fields are reported with.
+PAGE_META: tuple[str, ...] = ("page_id", "site_id", "url", "source", "fetched_at", "http_status", "is_list",
+                              "link_validation_pattern")
 
 
 def extract_pages(classified: DataFrame) -> DataFrame:
-    """Parse each page once: links of list pages; name, price and spec pairs of product pages.
+    """Each page with the links of list pages, and the name, price and spec pairs of product pages.
 
-    Only the page metadata, the HTML and the selector lists cross into
-    Python; the metadata comes back unchanged, so no join is needed after.
+    Pages without HTML or not fetched with status 200 have none of them.
     """
-    needed = classified.select(
-        *[name for name, _ in PAGE_META], "html", "links_selectors",
-        "name_selectors", "price_selectors", "spec_rows_selectors")
-    meta = tuple(name for name, _ in PAGE_META)
-    return needed.mapInPandas(html_reader.page_extractor(meta), EXTRACT_SCHEMA)
+    selectors = [f"{key}_selectors" for key in SELECTOR_KEYS]
+    needed = classified.select(*PAGE_META, *selectors, "html")
+    kept = needed.drop("html")
+    schema = T.StructType([*kept.schema, *T.StructType.fromDDL(
+        f"elements {page_elements.ELEMENTS_TYPE}, texts array<string>")])
+    read = needed.mapInArrow(html_reader.element_reader(kept.columns), schema)
+    elements, texts = F.col("elements"), F.col("texts")
+    product = ~F.col("is_list") & elements.isNotNull()
+    pairs = page_elements.spec_pairs(elements, texts, F.col("spec_rows_selectors"))
+    return read.select(
+        *PAGE_META,
+        F.when(F.col("is_list"), page_elements.links(elements, F.col("links_selectors"))).alias("links"),
+        F.when(product, page_elements.first_text(elements, texts, F.col("name_selectors"))).alias("product_name"),
+        F.when(product, page_elements.first_text(elements, texts, F.col("price_selectors"))).alias("price"),
+        F.when(product, F.coalesce(pairs, F.array().cast(
+            "array<struct<pos: int, label: string, value: string>>"))).alias("specs"))
 
 
 def page_links(extracted: DataFrame) -> DataFrame:
-    """Link candidates of list pages: page_id, site_id, pos, absolute url."""
-    lists = extracted.filter(F.col("is_list"))
-    return lists.select("page_id", "site_id", F.inline("links")).select(
-        "page_id", "site_id", "pos", "url")
+    """Link candidates of list pages: page_id, site_id, pos, absolute url, and what later steps judge them by."""
+    return extracted.filter(F.col("is_list")).select(
+        "page_id", "site_id", "fetched_at", "link_validation_pattern", F.inline("links"))
 
 
 def link_passes(url: Column, pattern: Column, allow: tuple[str, ...] = ALLOW_WORDS,
@@ -153,25 +157,20 @@ def link_passes(url: Column, pattern: Column, allow: tuple[str, ...] = ALLOW_WOR
     return F.when(pattern.isNotNull(), by_pattern).otherwise(no_deny & some_allow)
 
 
-def product_link_filter(links: DataFrame, extracted: DataFrame,
-                        allow: tuple[str, ...] = ALLOW_WORDS,
+def product_link_filter(links: DataFrame, allow: tuple[str, ...] = ALLOW_WORDS,
                         deny: tuple[str, ...] = DENY_WORDS) -> DataFrame:
-    """Links that look like product pages."""
-    patterns = bounded_broadcast(extracted.select("site_id", "link_validation_pattern").distinct())
-    joined = links.join(patterns, "site_id")
-    kept = joined.filter(link_passes(F.col("url"), F.col("link_validation_pattern"), allow, deny))
-    return kept.select("page_id", "site_id", "pos", "url")
+    """Links (of :func:`page_links`) that look like product pages."""
+    return links.filter(link_passes(F.col("url"), F.col("link_validation_pattern"), allow, deny))
 
 
-def link_dedup(filtered: DataFrame, extracted: DataFrame) -> DataFrame:
+def link_dedup(links: DataFrame) -> DataFrame:
     """One row per site and URL (query string cut), numbered by first occurrence.
 
     Occurrences are ordered by the page's fetch time, page id and position.
     The per-site numbering uses :func:`number_rows`, so a site holding most
     links is still numbered by many tasks.
     """
-    fetched = extracted.select("page_id", "fetched_at")
-    rows = filtered.join(fetched, "page_id").withColumn("url", cut_at(F.col("url"), "?"))
+    rows = links.withColumn("url", cut_at(F.col("url"), "?"))
     first = rows.groupBy("site_id", "url").agg(
         F.min(F.struct("fetched_at", "page_id", "pos")).alias("_first"))
     first = first.select("site_id", "url", F.col("_first.fetched_at").alias("_f"),
