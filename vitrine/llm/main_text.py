@@ -26,7 +26,7 @@ _MARKUP = re.compile(
     r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^<>"']|"[^"]*"|'[^']*')*+)>"""
     r"|<[!?/a-zA-Z][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w:-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、]")
 
@@ -44,6 +44,8 @@ FURNITURE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb bre
 # Names of parts that can be longer than the article they stand beside.
 WORDY_NAMES = set("comment comments consent cookie cookies modal newsletter notice popup related replies reply".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# A header of one of these is part of the article and holds its title or a heading.
+TITLED_NAMES = set("article chapter content entry post section story".split())
 # Share of the page's content that the article's section must hold.
 HELD = 0.8
 
@@ -80,12 +82,21 @@ class Block:
         return 2 * self.linked > len(self.text) and "h1" not in self.tags
 
 
-def _furniture_names(tag: str, rest: str) -> frozenset[str]:
-    """The words in the element's class, id and role that name furniture; a form is named by its tag."""
-    if tag in ("body", "html"):
+def _furniture_names(tag: str, rest: str, in_article: bool) -> frozenset[str]:
+    """The words in the element's class, id and role that name furniture; a form is named by its tag.
+
+    Headings are never furniture by name, and paragraphs only if a whole name
+    says so (``advert``, but not ``share-price``). A header named after the
+    article's parts, or inside an article, is none either.
+    """
+    if tag in ("body", "html") or tag in HEADINGS:
         return frozenset()
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)) if rest else ""
-    found = FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names.lower()))
+    found = set()
+    for name in " ".join(a or b or c for a, b, c in _NAMES.findall(rest)).lower().split() if rest else ():
+        words = {name} if tag == "p" else set(re.split(r"[^a-z]+", name))
+        if in_article or words & TITLED_NAMES:
+            words.discard("header")
+        found |= words & FURNITURE_NAMES
     return frozenset(found | {"form"} if tag == "form" else found)
 
 
@@ -140,8 +151,9 @@ def blocks_of(page: str) -> list[Block]:
         number += 1
         furniture, marks = stack[-1][2:] if stack else (False, ())
         # An article's own header holds its title.
-        titled = tag == "header" and any(x[1] == "article" for x in stack)
-        names = _furniture_names(tag, m["rest"])
+        in_article = any(x[1] == "article" for x in stack)
+        titled = tag == "header" and in_article
+        names = _furniture_names(tag, m["rest"], in_article)
         if names:
             marks = (*marks, Mark(number, ((*(x[1] for x in stack), tag), names)))
         stack.append((number, tag, furniture or tag in FURNITURE and not titled, marks))

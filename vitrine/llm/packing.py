@@ -42,7 +42,8 @@ class ChunkEncoder:
     A chunk is a run of white space and the word after it. Byte-level BPE
     never joins a word with the white space behind it, so the chunks' ids in
     order are the text's ids. Texts with white space outside ASCII, which may
-    stand in the middle of such a run, are encoded as a whole.
+    stand in the middle of such a run, are encoded as a whole, and those that
+    hold an added token such as <|endoftext|> by the tokenizer file itself.
     """
 
     def __init__(self, path: str) -> None:
@@ -52,6 +53,8 @@ class ChunkEncoder:
         # tiktoken gives the same ids for a byte-level BPE, and is much faster on short chunks.
         own = Tokenizer.from_file(path)
         special = own.get_added_tokens_decoder()
+        self.whole = own
+        self.added = [token.content.encode() for token in special.values()]
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = (b for b in range(256) if b not in printable)
         byte = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
@@ -94,8 +97,22 @@ class ChunkEncoder:
         for i in np.flatnonzero(self.odd_rows(part)):
             whole = raw[bounds[i]:bounds[i + 1]].decode()
             out[i] = np.frombuffer(self.encode([whole])[0], dtype="<u4")
+        for i in self.rows_with_added_tokens(raw, bounds):
+            whole = raw[bounds[i]:bounds[i + 1]].decode()
+            out[i] = np.array(self.whole.encode(whole, add_special_tokens=False).ids, dtype="<u4")
         return out
 
+    def rows_with_added_tokens(self, raw: bytes, bounds: np.ndarray) -> set[int]:
+        rows = set()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                row = int(np.searchsorted(bounds, at, side="right")) - 1
+                if at + len(token) <= bounds[row + 1]:
+                    rows.add(row)
+                at = raw.find(token, at + 1)
+        return rows
+
     @staticmethod
     def odd_rows(part: Slice) -> np.ndarray:
         """Rows that hold white space outside ASCII, or a separator character \\x1C-\\x1F."""
