@@ -1,6 +1,8 @@
 """Crawl files and exports: parsing layouts, sinks and round trips with odd text."""
 
+import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -36,6 +38,36 @@ def test_arrays_and_lines(spark, scratch):
     ]
 
 
+def test_large_files_are_read_in_splits(spark, scratch):
+    """Made-up records full of braces, quotes and escapes, in files cut every 300 bytes."""
+    rng = random.Random(1)
+    records = [{"a": "".join(rng.choice('xyé{}[],:"\\ \n') for _ in range(rng.randint(0, 30))), "b": str(i)}
+               for i in range(200)]
+    lines = "\n".join(json.dumps(r) for r in records)
+    flat = {"list": json.dumps(records, indent=1, ensure_ascii=False), "compact": json.dumps(records, separators=",:"),
+            "lines": lines, "lines_closed": f"\ufeff{lines}\r\n", "marked": f"\ufeff{json.dumps(records)}"}
+    others = {"nested": ('[{"a": {"x": 1}, "b": "}"}]', [{"a": '{"x":1}', "b": "}"}]), "empty": ("", []), "none": ("[]", []),
+              "open": (flat["list"][:-1], []), "cut": (flat["list"][:-9], []), "no_comma": ('[{"a": "1"} {"a": "2"}]', [])}
+    for name, text in [*flat.items(), *((n, t) for n, (t, _) in others.items())]:
+        with open(f"{scratch}/{name}.json", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        assert spark.read.option("lineSep", "}").text(f"{scratch}/list.json").rdd.getNumPartitions() > 20
+        split = crawl_files.read_flat_records(spark, scratch).select("file_name", "lines").distinct().collect()
+        rows = crawl_files.read_records(spark, scratch).collect()
+        lists = crawl_files.read_records(spark, scratch, names=["list.json", "lines.json", "gone.json"], lists_only=True)
+        assert {r["file_name"] for r in lists.collect()} == {"list.json"}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert {r["file_name"]: r["lines"] for r in split} == {f"{n}.json": n.startswith("lines") for n in flat}
+    for name, want in [*((n, records) for n in flat), *((n, w) for n, (_, w) in others.items())]:
+        found = sorted((r["record_no"], r["rec"]) for r in rows if r["file_name"] == f"{name}.json")
+        assert found == list(enumerate(want, start=1)), name
+
+
 def test_envelopes(spark, scratch):
     write(scratch, "a.json", '{"meta": {"n": 1}, "items": "[not a list]", "data": [{"Giá": "1"}]}')
     write(scratch, "b.json", '{"source": "x", "rows": {"a": 1}, "items": [{"Giá": "2"}, {"Giá": "3"}]}')
