@@ -1,10 +1,10 @@
 """Whole stage runs: idempotent reruns, replay against one-pass history, incremental mart."""
 
 import datetime as dt
-import os
 
 import pytest
 
+from listing_rows import listings_of_days
 from vitrine.operators import calendar as cal
 from vitrine.operators import dimensions as dims
 from vitrine.operators import mart, staging
@@ -119,20 +119,6 @@ def test_replay_resumes_after_a_failed_run(spark, small_dir, scratch, monkeypatc
     assert rows(resumed) == rows(history)
 
 
-def listings_of_days(spark, days):
-    """Listings made up here: (product, price) pairs of each day, two products named with outer white space."""
-    schema = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "listings.parquet")).schema
-    rows = []
-    for n, products in enumerate(days):
-        for i, (name, price) in enumerate(products):
-            row = dict.fromkeys(schema.names)
-            row |= {"file_name": f"shop_{n:02}.json", "record_no": i, "product_name": name, "price": price,
-                    "source": "shop", "crawl_date": f"2025-03-{n + 1:02}",
-                    "loaded_at": dt.datetime(2025, 3, n + 1, 8)}
-            rows.append(tuple(row[c] for c in schema.names))
-    return spark.createDataFrame(rows, schema)
-
-
 DAYS = [[("Pear 1", "10đ"), ("Plum X", "5đ")], [("Pear 1", "10đ"), ("Pear 1 ", "11đ")], [("Plum X", "5đ")],
         [("Pear 1", "9đ"), ("Plum X", "6đ"), (" Fig", "7đ")], [("Fig", "7đ")], [("Fig", "8đ"), ("Pear 1", "10đ")],
         [("Fig", "7đ"), ("Ash", None)]]

@@ -18,6 +18,7 @@ Defaults used when a query has a parameter:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from vitrine.plans import crawl, transform, warehouse
 from vitrine.plans.control_log import ControlLog, batch_id_for
 from vitrine.session import new_work_path, shared_dir
 from vitrine.sources import crawl_files, exports
+from vitrine.sources.bucketed import BucketedDimension
 from vitrine.sources.tables import read_table, stream_source
 from vitrine.sources.tables import table_path as read_table_path
 from vitrine.streaming import jobs as streams
@@ -635,6 +637,26 @@ def daily_load_report(spark: SparkSession, base: str) -> DataFrame:
     return transform.daily_load_report(dim, ws, log)
 
 
+# Site loads that run side by side.
+LOADS_AT_ONCE = 4
+
+
+def concurrent_site_loads(spark: SparkSession, base: str) -> DataFrame:
+    """The product dimension after loading the newest listings of every site at the same time."""
+    dimension = BucketedDimension(spark, _workspace(spark, "site_loads"))
+    dimension.create(_t(spark, base, "product_dim"))
+    staged = _staged_table(spark, base, "site_loads_staging")
+    sites = [r["source"] for r in staged.select("source").distinct().collect()]
+
+    def load(site: str) -> dict[str, int]:
+        own = staged.filter(F.col("source") == site)
+        return dimension.merge(dims.latest_per_product(staging.snapshot_for_date(own)))
+
+    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
+        list(pool.map(load, sites))
+    return dimension.read().select(*VERSION_COLUMNS)
+
+
 def attribute_dimensions(spark: SparkSession, base: str) -> DataFrame:
     """Brand, category and source dimensions, each written as its own folder."""
     table = warehouse.attribute_dimensions(_staged(spark, base), _t(spark, base, "brand_dim"))
