@@ -1,9 +1,14 @@
 """Page extraction on hand-written pages (made up for these tests), odd markup included."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from vitrine.functions.html import read_elements
 from vitrine.operators import page_elements, pages
+from vitrine.plans import crawl
+from vitrine.plans.control_log import ControlLog
+from vitrine.sources import crawl_files
 
 LIST_PAGE = """<html><body><ul class="menu"><li><a href="/tin-tuc">news</a></li></ul>
 <div class="item-card"><a href="/dien-thoai-iphone-1.html">a</a></div>
@@ -75,7 +80,7 @@ def test_selectors_that_cannot_be_read_are_reported(spark):
         "a:hover", "a + b", "[href]", "", "a > > b"]
 
 
-def _pages(spark):
+def _tables(spark):
     sites = spark.createDataFrame([
         (1, "Shop", 1, "https://shop.example/dien-thoai", None),
         (2, "Other", 1, "https://other.example/dtdd", r"^https?://other\.example/dtdd/[a-z0-9-]+"),
@@ -101,8 +106,6 @@ def _pages(spark):
         (2, "sim", "[thẻ sim]", None, 1),
         (2, "ram", '["ram"]', None, 2),
     ], "site_id bigint, field_name string, mapping_keywords string, regex_pattern string, priority int")
-    import datetime as dt
-
     t = dt.datetime(2025, 5, 1)
     fetched = spark.createDataFrame([
         (1, 1, "https://shop.example/dien-thoai?page=2", t, 200, LIST_PAGE),
@@ -111,6 +114,11 @@ def _pages(spark):
         (4, 2, "https://other.example/dtdd/gone", t, 404, None),
         (5, 3, "https://closed.example/x/y", t, 200, PRODUCT_LIST),
     ], "page_id bigint, site_id bigint, url string, fetched_at timestamp_ntz, http_status int, html string")
+    return fetched, sites, selectors, fields
+
+
+def _pages(spark):
+    fetched, sites, selectors, fields = _tables(spark)
     rules = pages.site_rules(sites, selectors, fields)
     profiles = pages.site_profiles(rules)
     extracted = pages.extract_pages(pages.classify_pages(fetched, sites, profiles))
@@ -177,3 +185,25 @@ def test_rule_order_wins_over_label_position(spark):
     assert got == "chip"
     assert pages.spec_label_mapping(
         pairs.withColumn("label", F.lit("Chuẩn IP68")), profiles).first()["field"] == "ip_rating"
+
+
+def test_finished_crawl_reports_each_link_once(spark, scratch):
+    fetched, *rules = _tables(spark)
+    t = dt.datetime(2025, 5, 2)
+    again = spark.createDataFrame([
+        (11, 1, "https://shop.example/dien-thoai-iphone-1.html?x=1", t, 200, PRODUCT_TABLE.replace("22.990", "21.990")),
+        (12, 1, "https://shop.example/dien-thoai-iphone-1.html", t + dt.timedelta(1), 500, None),
+        (13, 1, "https://shop.example/dien-thoai-iphone-1", t, 200, PRODUCT_TABLE),
+        (14, 2, "https://shop.example/dien-thoai-oppo-2.html", t, 200, PRODUCT_LIST)], fetched.schema)
+    log = ControlLog(spark, f"{scratch}/log", "batch_test")
+
+    def report(table, name):
+        return sorted(map(tuple, crawl.finish_crawl(table, *rules, f"{scratch}/{name}", log).collect()))
+
+    assert report(fetched, "a") == [(1, "Shop", 2, 1, 0, 1, 1), (2, "Other", 0, 0, 0, 0, 0)]
+    gone = spark.createDataFrame([(15, 1, "https://shop.example/dien-thoai-oppo-2.html", t, 404, None)], fetched.schema)
+    assert report(fetched.union(again).union(gone), "b") == [(1, "Shop", 2, 1, 1, 0, 4), (2, "Other", 0, 0, 0, 0, 0)]
+    written = crawl_files.read_json_by_source(spark, f"{scratch}/b/listings").collect()
+    assert [(r["record_no"], r["price"], r["source"]) for r in written] == [(11, "21.990.000đ", "Shop")]
+    logged = sorted((r["target_table"], r["records_inserted"], r["records_skipped"]) for r in log.table().collect())
+    assert logged == [("Other", 0, 0), ("Other", 0, 0), ("Shop", 1, 1), ("Shop", 1, 1)]

@@ -537,6 +537,15 @@ def resume_crawl_after_stop(spark: SparkSession, base: str) -> DataFrame:
     return deduped.join(done, "url", "left_anti").select("site_id", "url", "pos")
 
 
+def crawl_source_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per active site, how many of its product links were extracted, failed or never fetched."""
+    ws = _workspace(spark, "crawl_report")
+    log = ControlLog(spark, f"{ws}/etl_log", batch_id_for(RUN_TIME))
+    report = crawl.finish_crawl(_t(spark, base, "fetched_pages"), _t(spark, base, "site_config"),
+                                _t(spark, base, "selector_config"), _t(spark, base, "field_mapping"), ws, log)
+    return report.select("site_id", "source", "links", "extracted", "failed", "pending", "fetches")
+
+
 # ---------------------------------------------------------------- files and plans
 
 
