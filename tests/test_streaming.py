@@ -138,3 +138,28 @@ def test_streams_read_tables_of_part_files(spark, scratch, small_dir):
     log.repartition(3).write.parquet(f"{scratch}/etl_log.parquet")
     assert sorted(map(tuple, jobs.run_log_stream_state(spark, scratch).collect())) == \
         sorted(map(tuple, jobs.run_log_stream_state(spark, small_dir).collect()))
+
+
+def test_stuck_runs_alert_once_across_restarts(spark, scratch):
+    """Made-up runs: in time, exactly on time, late, never finished, and due after the last event."""
+    start = dt.datetime(2025, 3, 30, 1, 50)  # clocks change in many places at 2:00 that night
+
+    def event(etl_id, is_start, minutes):
+        return etl_id, f"b{etl_id}", 3, is_start, start + dt.timedelta(minutes=minutes)
+
+    events = [event(1, True, 0), event(2, True, 0), event(3, True, 5), event(1, False, 10), event(4, True, 12),
+              event(2, False, 30), event(3, False, 36), event(5, True, 40), event(6, True, 50), event(6, False, 50),
+              event(7, True, 60), event(5, False, 70), event(7, False, 91), event(8, True, 95)]
+    schema = "etl_id bigint, batch_id string, process_id int, is_start boolean, at timestamp_ntz"
+    want = {3: 35, 4: 42, 7: 90}
+    for size in (1, 5, 14):
+        source, out = f"{scratch}/events{size}", f"{scratch}/alerts{size}"
+        for i in range(0, len(events), size):
+            spark.createDataFrame(events[i:i + size], schema).coalesce(1).write.mode("append").parquet(source)
+            if size == 5:  # a stream that stops and starts again for each file
+                streams.stream_stuck_runs(spark, source, schema, out, f"{out}_cp").awaitTermination()
+        if size != 5:
+            streams.stream_stuck_runs(spark, source, schema, out, f"{out}_cp", max_files=1).awaitTermination()
+        alerts = spark.read.parquet(out).collect()
+        assert sorted((r["etl_id"], r["due_at"]) for r in alerts) == [
+            (etl_id, start + dt.timedelta(minutes=m)) for etl_id, m in want.items()], size

@@ -9,6 +9,7 @@ micro-batch after a failure leaves the same table.
 - :func:`stream_listings_to_staging`: exactly one staged row per crawl
   record, the first landing winning; later landings and copies add nothing.
 - :func:`stream_run_log_totals`: per-stage running totals and latest status.
+- :func:`stream_stuck_runs`: one alert per stage run that exceeds its time limit.
 - :func:`stream_hourly_prices`: hourly price range per product, counting
   files that land late.
 - :func:`stream_snapshots_into_dimension`: merge each batch of staged
@@ -19,10 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vitrine.functions.price import price_value
 from vitrine.operators import calendar as cal
@@ -145,6 +148,65 @@ def stream_run_log_totals(spark: SparkSession, source: str, schema, out_path: st
                 available_now)
 
 
+# ------------------------------------------------------------ runs that do not finish
+
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def stuck_run_alerts(events: DataFrame, time_limit: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """One row per stage run without a finish event ``time_limit`` after its start, from a stream in time order.
+
+    ``events``: etl_id, batch_id, process_id, is_start and at (timestamp_ntz).
+    Every running stage holds one small state with a timer for its due time.
+    The timer goes off once events later than that were read (to the next
+    batch, or at the end of a run over what is there), and the state goes with
+    the alert or the finish event, so a run alerts once at most.
+    """
+    limit = time_limit // dt.timedelta(microseconds=1)
+
+    def follow(key, batches, state):
+        run, finished = (state.get if state.exists else None), None
+        if not state.hasTimedOut:
+            for batch in batches:
+                for event in batch.itertuples(index=False):
+                    if event.is_start:
+                        run = (event.micros, event.batch_id, event.process_id)
+                    else:
+                        finished = event.micros if finished is None else min(finished, event.micros)
+        if run is None:  # a finish event after the alert
+            return
+        due = run[0] + limit
+        late = state.hasTimedOut or (due // 1000 < state.getCurrentWatermarkMs() if finished is None else finished > due)
+        if late:
+            yield pd.DataFrame([(*key, *run, due)], columns=["etl_id", "started", "batch_id", "process_id", "due"])
+        if late or finished is not None:
+            if state.exists:
+                state.remove()
+        else:
+            state.update(run)
+            state.setTimeoutTimestamp(due // 1000)
+
+    # Clock times are followed as if in UTC, so that no change of clocks moves them. Rows as old as the
+    # watermark would be dropped, and the next batch may begin with the time the last one ended with.
+    micros = F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, at)")
+    timed = events.select("etl_id", "batch_id", F.col("process_id").cast("bigint").alias("process_id"), "is_start",
+                          micros.alias("micros"), F.timestamp_micros(micros).alias("event_time"))
+    alerts = timed.withWatermark("event_time", "1 millisecond").groupBy("etl_id").applyInPandasWithState(
+        follow, "etl_id bigint, started bigint, batch_id string, process_id bigint, due bigint",
+        "started bigint, batch_id string, process_id bigint", "append", GroupStateTimeout.EventTimeTimeout)
+    return alerts.select("etl_id", "batch_id", "process_id",
+                         F.expr(f"timestampadd(MICROSECOND, started, {EPOCH})").alias("start_time"),
+                         F.expr(f"timestampadd(MICROSECOND, due, {EPOCH})").alias("due_at"))
+
+
+def stream_stuck_runs(spark: SparkSession, source: str, schema, out_path: str, checkpoint: str,
+                      time_limit: dt.timedelta = dt.timedelta(minutes=30), max_files: int | None = None,
+                      available_now: bool = True) -> StreamingQuery:
+    """Write alerts to ``out_path`` while run events land in ``source``, in time order."""
+    alerts = stuck_run_alerts(read_stream(spark, source, schema, max_files=max_files), time_limit)
+    return _run(alerts, upsert_batch_writer(out_path, ("etl_id",)), checkpoint, available_now=available_now)
+
+
 # ------------------------------------------------------------ hourly prices
 
 
