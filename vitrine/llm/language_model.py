@@ -2,8 +2,8 @@
 
 A word's probability is factored: that of its class given the words before
 it, times the word's share of its class. The class is a softmax over hashed
-n-gram and skip features of the classes before; the shares come from counts
-over all training texts. Frequent words get classes by their spelling, so a
+features of what stands before: the last word itself, and n-grams and skips of
+classes. The shares come from counts over all training texts. Frequent words get classes by their spelling, so a
 class gathers words of one language and form; the most frequent ones have a
 class each, and all rare and unknown words share one.
 
@@ -26,11 +26,14 @@ from pyspark.sql import functions as F
 from vitrine.llm.words import Slice, arrow_map, byte_sums, mix, slices, span_hashes, texts_of, word_spans
 from vitrine.session import shared_dir
 
-# Words whose classes and counts are sent to the executors, 18 bytes each.
+# About as many words have their classes and counts sent to the executors, 18 bytes each.
 FREQUENT_WORDS = 300_000
 OWN_CLASS = 24
 CLASSES = 48
 HASHED = 2048
+HASHED_WORDS = 4096
+# Partitions whose weights are added up in one group before the groups are.
+MERGED = 256
 BATCH_TOKENS = 8192
 ROUNDS = 2
 END = np.uint64(0x2545F4914F6CDD1D)
@@ -62,6 +65,24 @@ def count_words(texts: DataFrame) -> DataFrame:
     return found.groupBy("hash", "word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> Column:
+    """Condition on ``counts`` that holds for its ``most`` most frequent words, or about as many.
+
+    Words are ranked by levels of their count, 64 to each doubling, so few
+    values reach the driver however large the counts are. Of the level at which
+    the number is reached, a share of the words is chosen by hash.
+    """
+    level = F.floor(F.log2("n") * 64)
+    sizes = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
+    room = most
+    for row in sizes:
+        if row["words"] > room:
+            share = F.pmod(F.xxhash64("hash"), F.lit(1 << 30)) < int(room / row["words"] * (1 << 30))
+            return (level > row["level"]) | ((level == row["level"]) & share)
+        room -= row["words"]
+    return F.lit(True)
+
+
 def spelling_classes(words: list[str], counts: np.ndarray, classes: int, seed: int = 3) -> np.ndarray:
     """Group words by the letter pairs they hold (k-means over hashed pair frequencies)."""
     part = next(slices(pa.array([f" {w} " for w in words], type=pa.string()), 1 << 40))
@@ -120,8 +141,12 @@ class Vocabulary:
         return np.where(known, self.classes[at], CLASSES - 1).astype(np.int16), np.where(known, self.counts[at], 0)
 
 
-def history(classes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """Weight rows of each token's features: the classes one, two and three back, and the last two together."""
+def history(hashes: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Weight rows of each token's features.
+
+    They are the classes one, two and three back, the last two together, and
+    the last word. A text's first token has no word before it.
+    """
     place = np.arange(len(classes)) - np.repeat(bounds[:-1], np.diff(bounds))
     back = []
     for k in (1, 2, 3):
@@ -131,10 +156,13 @@ def history(classes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         back.append(before)
     skips = [k * (CLASSES + 1) + b for k, b in enumerate(back)]
     pair = mix((back[0] * (CLASSES + 1) + back[1]).astype(np.uint64)) % np.uint64(HASHED)
-    return [*skips, 3 * (CLASSES + 1) + pair.astype(np.int64)]
+    word = np.zeros(len(hashes), dtype=np.int64)
+    word[1:] = 1 + (hashes[:-1] % np.uint64(HASHED_WORDS - 1)).astype(np.int64)
+    word[place == 0] = 0
+    return [*skips, 3 * (CLASSES + 1) + pair.astype(np.int64), 3 * (CLASSES + 1) + HASHED + word]
 
 
-ROWS = 3 * (CLASSES + 1) + HASHED
+ROWS = 3 * (CLASSES + 1) + HASHED + HASHED_WORDS
 
 
 def class_log_probabilities(weights: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
@@ -173,7 +201,7 @@ def train_classes(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                 for part in slices(batch.column("text")):
                     hashes, bounds = tokens(part)
                     classes = vocabulary.find(hashes)[0]
-                    gradient_steps(own, squares, classes, history(classes, bounds))
+                    gradient_steps(own, squares, classes, history(hashes, classes, bounds))
                     seen += len(hashes)
             if seen:
                 # Rows of the weight table, so that the averages are made in many tasks.
@@ -183,12 +211,15 @@ def train_classes(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
         def average(found: pd.DataFrame) -> pd.DataFrame:
             tables = (np.frombuffer(w, dtype=np.float32) * np.float32(n) for n, w in zip(found["n"], found["w"]))
-            mean = sum(tables) / np.float32(found["n"].sum())
-            return pd.DataFrame({"rows": found["rows"][:1], "w": [mean.astype(np.float32).tobytes()]})
+            n = found["n"].sum()
+            mean = sum(tables) / np.float32(n)
+            return pd.DataFrame({"rows": found["rows"][:1], "n": [n], "w": [mean.astype(np.float32).tobytes()]})
 
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k).select("text")
-        table = (share.mapInArrow(steps, "rows long, n long, w binary")
-                 .groupBy("rows").applyInPandas(average, "rows long, w binary").orderBy("rows").collect())
+        piece = "rows long, n long, w binary"
+        merged = (share.mapInArrow(steps, piece).withColumn("part", F.floor(F.spark_partition_id() / MERGED))
+                  .groupBy("rows", "part").applyInPandas(average, piece))
+        table = merged.groupBy("rows").applyInPandas(average, piece).orderBy("rows").collect()
         if table:
             weights = np.frombuffer(b"".join(r["w"] for r in table), dtype=np.float32).reshape(ROWS, CLASSES)
     return weights
@@ -201,7 +232,7 @@ def _score(vocabulary: Vocabulary, weights: np.ndarray):
     def of(part: Slice) -> dict[str, object]:
         hashes, bounds = tokens(part)
         classes, counts = vocabulary.find(hashes)
-        features = history(classes, bounds)
+        features = history(hashes, classes, bounds)
         chance = np.concatenate([
             class_log_probabilities(weights, [f[a:a + BATCH_TOKENS] for f in features])[
                 np.arange(len(classes[a:a + BATCH_TOKENS])), classes[a:a + BATCH_TOKENS]]
@@ -234,12 +265,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
     texts = marked.where("not held_out").select("doc_id", "text")
     counts = count_words(texts).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # The smallest count that at most FREQUENT_WORDS words reach.
-    sizes = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count("*").alias("words")).toPandas()
-    sizes = sizes.sort_values("n", ascending=False)
-    reached = sizes["n"][sizes["words"].cumsum() <= FREQUENT_WORDS]
-    least = int(reached.min()) if len(reached) else 1 << 62
-    vocabulary = Vocabulary.of(counts.where(F.col("n") >= least).toPandas(), total, distinct)
+    frequent = most_frequent(counts, FREQUENT_WORDS)
+    vocabulary = Vocabulary.of(counts.where(frequent).toPandas(), total, distinct)
     weights = train_classes(texts, vocabulary)
     keyed = marked.select(F.struct("doc_id", "held_out").alias("doc_id"), "text")
     scored = arrow_map(keyed, _score(vocabulary, weights),
@@ -247,7 +274,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
     # Row numbers of a written table stay the same however often it is read.
     rows = scored.withColumn("row", F.monotonically_increasing_id())
     rare = (rows.select("row", F.explode("rare").alias("hash"))
-            .join(counts.where(F.col("n") < least).select("hash", "n"), "hash", "left")
+            .join(counts.where(~frequent).select("hash", "n"), "hash", "left")
             .groupBy("row").agg(F.count("n").alias("known"),
                                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs")))
     logs = F.coalesce("logs", F.lit(0.0))
