@@ -3,10 +3,10 @@
 Patterns find assigned credentials, access keys and long hexadecimal runs.
 Other candidate strings are judged by the Shannon entropy of a sliding
 window, computed by counts that change by one character a step, against a
-threshold for the kinds of characters they use. Where a pattern's find is part
-of a candidate, the rest is judged by itself. Identifiers that look random but
-are none, such as UUIDs and alphabets, are on an allow-list, and so are strings
-of letters that read like words.
+threshold for the kinds of characters they use. Identifiers that look random
+but are none, such as UUIDs and alphabets, are on an allow-list. Where one of
+them or a pattern's find is part of a candidate, the rest is judged by itself.
+Numbers, and strings whose letters read like words, are no secrets.
 """
 
 from __future__ import annotations
@@ -29,10 +29,12 @@ WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Bits per character from which a window of each character class counts as random.
 ENTROPY = {"hex": 3.0, "alphanumeric": 3.6, "base64": 3.8}
-# Strings that only look random: UUIDs, runs of the alphabet or digits, numbers joined by marks.
-ALLOWED = (re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-           re.compile(r".*(abcdefghij|ABCDEFGHIJ|0123456789)"),
-           re.compile(r"[0-9/_=+-]*"))
+# Parts that only look random: UUIDs, and runs of the alphabet or digits.
+ALLOWED = (re.compile(r"(?<![0-9a-zA-Z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-zA-Z])"),
+           re.compile(r"abcdefghijk?l?m?n?o?p?q?r?s?t?u?v?w?x?y?z?"),
+           re.compile(r"ABCDEFGHIJK?L?M?N?O?P?Q?R?S?T?U?V?W?X?Y?Z?"),
+           re.compile(r"0123456789"))
+NUMBERS = re.compile(r"[0-9/_=+-]*")
 MARKS = "/_=+-"
 # Neighbouring letters that are frequent in European languages. Most pairs in words are among them, but only a
 # quarter of the pairs in random letters.
@@ -44,6 +46,8 @@ COMMON_PAIRS = set("ab ac ad ai al am an ar as at au be bj bl bu ca ce ch ci ck
 WORD_PAIRS = 0.5
 # With fewer pairs, marks stand between most letters.
 LEAST_PAIRS = 8
+# Places where a digit touches a letter; addresses and titles have few, random strings many.
+DIGIT_EDGE = re.compile(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")
 
 _PLOGP = [0.0] + [n / WINDOW * math.log2(n / WINDOW) for n in range(1, WINDOW + 1)]
 
@@ -75,12 +79,15 @@ def random_span(text: str) -> tuple[int, int] | None:
 
 
 def reads_like_words(text: str) -> bool:
-    """Whether the text is letters and marks only, and the letters follow each other as in words."""
-    if any(c.isdigit() for c in text):
+    """Whether the letters follow each other as in words, and numbers stand apart from them."""
+    numbers = any(c.isdigit() for c in text)
+    if numbers and len(DIGIT_EDGE.findall(text)) > 1:
         return False
     lower = text.lower()
     pairs = [lower[i:i + 2] for i in range(len(lower) - 1) if lower[i:i + 2].isalpha()]
-    return len(pairs) < LEAST_PAIRS or sum(p in COMMON_PAIRS for p in pairs) >= WORD_PAIRS * len(pairs)
+    if len(pairs) < LEAST_PAIRS:
+        return not numbers
+    return sum(p in COMMON_PAIRS for p in pairs) >= WORD_PAIRS * len(pairs)
 
 
 def pieces(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -107,10 +114,10 @@ def find_spans(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tup
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     taken = [(a, b) for a, b, _ in spans]
     for m in CANDIDATE.finditer(text):
-        for start, end in pieces(text, *m.span(), taken):
+        known = [a.span() for p in allowed for a in p.finditer(text, *m.span())]
+        for start, end in pieces(text, *m.span(), taken + known):
             piece = text[start:end]
-            if reads_like_words(piece) or any(
-                    p.fullmatch(piece) or (p.pattern.startswith(".*") and p.match(piece)) for p in allowed):
+            if NUMBERS.fullmatch(piece) or reads_like_words(piece):
                 continue
             found = random_span(piece)
             if found:
