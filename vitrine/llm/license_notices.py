@@ -5,6 +5,10 @@ overlapping windows of a few word shingles. Each band hashes a window to its
 smallest shingle under one permutation; a text window and a template window
 with equal bands make the template a candidate. A candidate is reported if
 the text holds enough of the template's shingles.
+
+Short declarations such as ``SPDX-License-Identifier: MIT``, ``License: MIT``
+or ``licensed under GPLv3`` have too few words for a shingle. Each is written
+out as a sentence at the end of its text, which then matches like any other.
 """
 
 from __future__ import annotations
@@ -73,6 +77,27 @@ for _name, _title in [("MIT", "MIT"), ("BSD", "BSD"), ("ISC", "ISC")]:
     NOTICES[_name].append(f"the terms of the {_title} License")
 
 
+# What names a licence in a declaration: SPDX identifiers, and GNU licences as GPLv3 or GPL-3.
+IDENTIFIERS = {
+    **{name: [name] for name in ("0BSD", "Apache-2.0", "Artistic-2.0", "BSL-1.0", "CC0-1.0", "EPL-2.0", "EUPL-1.2", "ISC",
+                                 "MIT", "MPL-2.0", "OFL-1.1", "Unlicense", "WTFPL", "Zlib")},
+    "BSD": ["BSD", "BSD-2-Clause", "BSD-3-Clause"],
+    "GFDL": [f"GFDL-{version}{end}" for version in ("1.1", "1.2", "1.3") for end in ("", "-only", "-or-later")],
+    **{name: [name] for name in NOTICES if name.startswith("CC-")},
+}
+for _gnu in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+    _family, _version = _gnu.split("-")
+    _short = _version.removesuffix(".0")
+    IDENTIFIERS[_gnu] = [_gnu, f"{_gnu}-only", f"{_gnu}-or-later", f"{_family}v{_short}", f"{_family}-{_short}"]
+DECLARED = "spdxdeclaration names the identifier {} alone"
+for _name, _own in IDENTIFIERS.items():
+    NOTICES[_name] += [DECLARED.format(x) for x in _own]
+# A declaration, and the identifiers in it; several are joined by AND, OR or WITH.
+_IDENTIFIER = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+DECLARATION = (r"(?i)\b(?:SPDX-License-Identifier:|Licen[sc]e:|(?:licensed|released|distributed|available|published) under"
+               rf"(?: the)?)[ \t]*({_IDENTIFIER}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_IDENTIFIER})*)")
+
+
 # Words of notices that are in many other texts too.
 COMMON = set("a and any available by copy distributed for free from in is it of or permission permitted provided public "
              "published purpose released rights software terms the this to under union universal version want what "
@@ -91,6 +116,17 @@ def _with_shingles(df: DataFrame, text: str, column: str) -> DataFrame:
         column, F.when(F.size("_words") > 0, runs).otherwise(none)).drop("_words")
 
 
+def write_out_declarations(text: Column) -> Column:
+    """The text with a sentence at its end for every licence identifier that it declares."""
+    declared = F.regexp_extract_all(text, F.lit(DECLARATION), F.lit(1))
+    names = F.flatten(F.transform(declared, lambda d: F.split(d, r"(?i)[ \t]+(?:AND|OR|WITH)[ \t]+")))
+    before, after = DECLARED.split("{}")
+    sentences = F.transform(F.array_distinct(names), lambda x: F.concat(
+        F.lit(before), F.regexp_replace(x, r"^\(+|[.+)]+$", ""), F.lit(after)))
+    return F.when(text.rlike("(?i)licen[sc]e|(?:released|distributed|available|published) under"),
+                  F.concat_ws("\n", text, F.array_join(sentences, "\n"))).otherwise(text)
+
+
 def _bands(shingles: Column) -> Column:
     """The distinct smallest shingles of all windows under all permutations.
 
@@ -151,7 +187,7 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     """
     notices = notices or NOTICES
     spark = docs.sparkSession
-    texts = texts_of(docs, id_column, text_column)
+    texts = texts_of(docs, id_column, text_column).withColumn("text", write_out_declarations(F.col("text")))
     rows = [(name, text) for name, own in notices.items() for text in own]
     templates = spark.createDataFrame(rows, "license string, notice string")
     templates = _with_shingles(templates, "notice", "template")
