@@ -6,7 +6,8 @@ in blocks of items with the word's largest weight. Every training passage is a q
 item is retrieved if its words in the passage reach a threshold share of its
 score, and reported if enough of its word shingles stand in the passage: of the
 whole text, or of the question and of the answer where they are given apart.
-Shingles are short enough that a copy with one changed word is found.
+Shingles are short enough that a copy with one changed word is found. Case and
+punctuation do not count, in whatever script and style they are written.
 
 Passages are two strides long and begin one stride after another; a stride is
 as long as the longest item, so each copy of an item lies whole in a passage.
@@ -19,7 +20,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import Slice, arrow_map, slices, texts_of, words
@@ -118,6 +119,15 @@ class ItemIndex:
         return hits
 
 
+def plain_text(text: Column) -> Column:
+    """Lower case, with a space for punctuation outside ASCII and nothing for invisible format characters.
+
+    ASCII texts stay as they are; the word hashes take care of their case and punctuation.
+    """
+    spaced = F.regexp_replace(F.regexp_replace(text, r"\p{Cf}+", ""), r"[\p{P}\p{S}\p{Z}&&[^\x00-\x7F]]+", " ")
+    return F.when(F.octet_length(text) > F.char_length(text), F.lower(spaced)).otherwise(text)
+
+
 def build_indexes(items: list[tuple]) -> list[ItemIndex]:
     """Indexes of at most ``INDEX_ITEMS`` items of like length each; items without words are left out.
 
@@ -177,7 +187,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = SCORE_SHARE, ov
     """One row per document and leaked item: doc_id, item_id, score, overlap, passage_word.
 
     ``items`` holds item_id and either question and answer or one text. Words
-    are runs of letters and digits, A-Z as a-z. ``score`` is the share of the
+    are runs of letters and digits in lower case. ``score`` is the share of the
     item's BM25 score in its best passage, which begins at ``passage_word``;
     ``overlap`` is the share of its shingles there, the smaller one of question
     and answer if they are given apart. A copy with one changed word is a leak,
@@ -186,9 +196,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = SCORE_SHARE, ov
     doc_id report their leaks each.
     """
     columns = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else ["text"]
-    items = items.where("item_id is not null").select("item_id", *columns)
+    items = items.where("item_id is not null").select("item_id", *[plain_text(F.col(c)).alias(c) for c in columns])
     passes = -(-items.count() // PASS_ITEMS) or 1
-    texts, leaks = texts_of(docs, id_column, text_column), None
+    texts, leaks = texts_of(docs, id_column, text_column).withColumn("text", plain_text(F.col("text"))), None
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id").collect()
         indexes = build_indexes([tuple(r) for r in own])
