@@ -35,6 +35,7 @@ HASHED_WORDS = 4096
 # Partitions whose weights are added up in one group before the groups are.
 MERGED = 256
 BATCH_TOKENS = 8192
+WORD_BLOCK = 16_384
 ROUNDS = 2
 END = np.uint64(0x2545F4914F6CDD1D)
 
@@ -83,8 +84,8 @@ def most_frequent(counts: DataFrame, most: int) -> Column:
     return F.lit(True)
 
 
-def spelling_classes(words: list[str], counts: np.ndarray, classes: int, seed: int = 3) -> np.ndarray:
-    """Group words by the letter pairs they hold (k-means over hashed pair frequencies)."""
+def letter_pairs(words: list[str]) -> np.ndarray:
+    """Hashed frequencies of each word's letter pairs, as vectors of length 1."""
     part = next(slices(pa.array([f" {w} " for w in words], type=pa.string()), 1 << 40))
     at = np.arange(len(part.data) - 1)
     row = np.searchsorted(part.bounds, at, side="right") - 1
@@ -93,16 +94,27 @@ def spelling_classes(words: list[str], counts: np.ndarray, classes: int, seed: i
     pair = mix(part.data[at].astype(np.uint64) * np.uint64(256) + part.data[at + 1]) % np.uint64(128)
     x = np.zeros((len(words), 128), dtype=np.float32)
     np.add.at(x, (row, pair.astype(np.int64)), 1)
-    x /= np.linalg.norm(x, axis=1, keepdims=True) + 1e-6
+    return x / (np.linalg.norm(x, axis=1, keepdims=True) + 1e-6)
+
+
+def spelling_classes(words: list[str], counts: np.ndarray, classes: int, seed: int = 3) -> np.ndarray:
+    """Group words by the letter pairs they hold (k-means, in blocks of words to spare memory)."""
+    blocks = [letter_pairs(words[a:a + WORD_BLOCK]).astype(np.float16) for a in range(0, len(words), WORD_BLOCK)]
     random, weight = np.random.default_rng(seed), np.sqrt(counts)
-    centres = x[random.choice(len(x), classes, p=weight / weight.sum())]
-    for _ in range(12):
-        own = np.argmax(x @ centres.T, axis=1)
-        for c in range(classes):
-            if (own == c).any():
-                centres[c] = np.average(x[own == c], axis=0, weights=weight[own == c])
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-6
-    return np.argmax(x @ centres.T, axis=1)
+    chosen = random.choice(len(words), classes, p=weight / weight.sum())
+    centres = np.stack([blocks[i // WORD_BLOCK][i % WORD_BLOCK] for i in chosen]).astype(np.float32)
+    own = np.zeros(len(words), dtype=np.int64)
+    for step in range(13):
+        sums = np.zeros_like(centres)
+        for k, block in enumerate(blocks):
+            x, here = block.astype(np.float32), slice(k * WORD_BLOCK, k * WORD_BLOCK + len(block))
+            own[here] = np.argmax(x @ centres.T, axis=1)
+            member = (own[here, None] == np.arange(classes)) * weight[here, None].astype(np.float32)
+            sums += member.T @ x
+        if step < 12:
+            size = np.linalg.norm(sums, axis=1, keepdims=True)
+            centres = np.where(size > 0, sums / np.maximum(size, 1e-6), centres)
+    return own
 
 
 @dataclass
