@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from vitrine.llm import spelling
@@ -65,3 +67,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch, filter_words):
 def test_no_words(spark):
     for rows in ([], [(1, None), (2, "short words only")]):
         assert spelling.group_spellings(spark.createDataFrame(rows, "doc_id long, text string")).collect() == []
+
+
+def test_counting_words_takes_little_memory_whatever_the_batch():
+    texts = pa.array([f"plain words number {i} " * 40 for i in range(10_000)])  # 9 MB
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    list(spelling.count_in_slices(iter([batch.slice(0, 10)]), 5))
+    tracemalloc.start()
+    counted = sum(sum(part["n"].to_pylist()) for part in spelling.count_in_slices(iter([batch]), 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 3 * 40 * len(texts)
+    assert peak < 80 << 20

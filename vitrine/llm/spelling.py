@@ -29,7 +29,8 @@ MORE_COMMON = 5
 # Vocabulary words in one filter of 16 bits each (16 MB); a larger vocabulary takes a pass for each filter.
 FILTER_WORDS = 1 << 23
 WORDS_PER_BLOCK = 4
-# Letters that are edited together, which bounds a task's memory.
+# Bytes of text that are read together, and letters that are edited together, which bounds a task's memory.
+READ_BYTES = 1 << 20
 EDITED_LETTERS = 1 << 18
 
 # Letters are a-z and U+00C0 to U+00FF: one byte each in Latin-1, and in UTF-8 the byte C3 and another.
@@ -57,21 +58,25 @@ def letter_runs(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, ends - starts - leads[ends] + leads[starts]
 
 
+def count_in_slices(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    """(word, n) of the runs of letters in each slice of the texts."""
+    for batch in batches:
+        for part in slices(batch.column(0), READ_BYTES):
+            if not len(part.data):
+                continue
+            starts, ends, letters = letter_runs(part)
+            starts, ends = starts[letters >= shortest], ends[letters >= shortest]
+            _, first, n = np.unique(span_hashes(byte_sums(part), starts, ends), return_index=True, return_counts=True)
+            raw = part.data.tobytes().lower()
+            words = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n, pa.int64())], ["word", "n"])
+
+
 def count_words(docs: DataFrame, shortest: int = SHORTEST, least: int = LEAST_COUNT,
                 text_column: str = "text") -> DataFrame:
     """(word, n) of every run of ``shortest`` letters that occurs ``least`` times in all texts; A-Z count as a-z."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column(0), 1 << 22):
-                if not len(part.data):
-                    continue
-                starts, ends, letters = letter_runs(part)
-                starts, ends = starts[letters >= shortest], ends[letters >= shortest]
-                _, first, n = np.unique(span_hashes(byte_sums(part), starts, ends), return_index=True,
-                                        return_counts=True)
-                raw = part.data.tobytes().lower()
-                words = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n, pa.int64())], ["word", "n"])
+        return count_in_slices(batches, shortest)
 
     texts = docs.select(F.coalesce(docs[text_column].cast("string"), F.lit("")).alias("text"))
     return (texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
