@@ -133,6 +133,14 @@ def test_csv_keeps_outer_white_space(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, scratch):
+    df = spark.range(0, 10, numPartitions=1).select(F.concat(F.lit("a\n"), F.col("id").cast("string")).alias("name"))
+    exports.write_csv(df, f"{scratch}/parts", rows_per_file=4)
+    back = exports.read_csv(spark, f"{scratch}/parts", df.schema)
+    assert len(back.inputFiles()) == 3
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_array_file_may_start_with_a_newline(spark):
     row = spark.range(1).select(crawl_files.parse_records(F.lit('\n [{"a": "1"}, {"a": "2"}]')).alias("r"))
     assert len(row.first()["r"]) == 2

@@ -25,13 +25,18 @@ def land_raw_text(records: DataFrame, path: str, previous: DataFrame | None = No
     return records.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+# Rows of one CSV file. Values may hold newlines, so a file cannot be split and is read by one task.
+ROWS_PER_FILE = 250_000
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """CSV with a header; values with newlines or quotes are quoted and escaped.
 
     CSV spells NULL and the empty string alike, so an empty string reads back
     as NULL (staged text has none: blank values are cleared to NULL).
     """
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("maxRecordsPerFile", rows_per_file)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("quoteAll", False).csv(path))
 
