@@ -141,6 +141,19 @@ def test_csv_files_stay_small_enough_for_one_task(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_import_looks_up_no_more_than_a_few_files_by_name(spark, scratch, monkeypatch):
+    """Made-up files, of which most cannot be read in splits."""
+    for i in range(103):
+        write(scratch, f"shop_20250101_{i:06}.json", '[{"Giá": {"x": 1}}]' if i else ARRAY_FILE)
+    write(scratch, "shop_20250102_000000.json", "")
+    named, paths = [], crawl_files._paths
+    monkeypatch.setattr(crawl_files, "_paths", lambda folder, names: named.append(names or []) or paths(folder, names))
+    result = crawl.import_crawl_folder(spark, scratch, f"{scratch}/raw").collect()
+    counts = {r["file_name"]: (r["records"], r["skipped"]) for r in result}
+    assert len(counts) == 105 and counts[None] == (104, 1)
+    assert max(map(len, named)) <= 100
+
+
 def test_array_file_may_start_with_a_newline(spark):
     row = spark.range(1).select(crawl_files.parse_records(F.lit('\n [{"a": "1"}, {"a": "2"}]')).alias("r"))
     assert len(row.first()["r"]) == 2
