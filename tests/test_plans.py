@@ -144,6 +144,16 @@ def test_stopped_replays_give_the_same_versions_and_log_each_day_once(spark, sma
         assert sorted(done) == [f"2025-03-{n:02}" for n in range(1, 8)]
 
 
+def test_long_replays_write_the_dimension_a_few_times(spark, small_dir, scratch):
+    dim = spark.read.parquet(f"{small_dir}/product_dim.parquet").limit(20)
+    log = ControlLog(spark, f"{scratch}/log", "batch_test")
+    transform.replay_daily_snapshots(listings_of_days(spark, DAYS), dim, RUN, f"{scratch}/replay", log, days_per_run=1)
+    days = {}
+    for name, day in (r["target_table"].split("#") for r in log.table().collect()):
+        days.setdefault(name, []).append(day)
+    assert sorted(map(len, days.values())) == [1, 2, 4]
+
+
 def test_daily_load_report_equals_daily_merges(spark, small_dir, scratch):
     listings = listings_of_days(spark, DAYS)
     dim = spark.read.parquet(f"{small_dir}/product_dim.parquet").limit(20)
