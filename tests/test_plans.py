@@ -154,6 +154,20 @@ def test_long_replays_write_the_dimension_a_few_times(spark, small_dir, scratch)
     assert sorted(map(len, days.values())) == [1, 2, 4]
 
 
+def test_restarted_replays_go_on_with_long_runs(spark, small_dir, scratch):
+    dim = spark.read.parquet(f"{small_dir}/product_dim.parquet").limit(20)
+    listings, log = listings_of_days(spark, DAYS), ControlLog(spark, f"{scratch}/log", "batch_test")
+
+    def stop(day):
+        if day == dt.date(2025, 3, 4):
+            raise RuntimeError("stopped")
+    with pytest.raises(RuntimeError):
+        transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log, 1, stop)
+    transform.replay_daily_snapshots(listings, dim, RUN, f"{scratch}/replay", log, 1)
+    tables = transform.finished_days(log)
+    assert len({tables[dt.date(2025, 3, n)] for n in range(4, 8)}) == 1
+
+
 def test_daily_load_report_equals_daily_merges(spark, small_dir, scratch):
     listings = listings_of_days(spark, DAYS)
     dim = spark.read.parquet(f"{small_dir}/product_dim.parquet").limit(20)
