@@ -125,6 +125,17 @@ def _pages(spark):
     return sites, rules, profiles, extracted
 
 
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark):
+    fetched, *rules = _tables(spark)
+    sites, profiles = rules[0], pages.site_profiles(pages.site_rules(*rules))
+    # One partition is what a row group of a Parquet file is read as.
+    many = spark.range(100, 200).withColumnRenamed("id", "page_id").join(
+        fetched.filter("page_id = 2").drop("page_id")).select(fetched.columns).coalesce(1)
+    extracted = pages.extract_pages(pages.classify_pages(many, sites, profiles))
+    sizes = [r["count"] for r in extracted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 and len(sizes) >= 4 and max(sizes) <= 50
+
+
 def test_site_rules_skip_bad_json_and_inactive_sites(spark):
     _, rules, _, _ = _pages(spark)
     got = {(r["site_id"], r["rule_kind"], r["rule_key"]): r["rule_values"] for r in rules.collect()}
