@@ -218,3 +218,12 @@ def test_finished_crawl_reports_each_link_once(spark, scratch):
     assert [(r["record_no"], r["price"], r["source"]) for r in written] == [(11, "21.990.000đ", "Shop")]
     logged = sorted((r["target_table"], r["records_inserted"], r["records_skipped"]) for r in log.table().collect())
     assert logged == [("Other", 0, 0), ("Other", 0, 0), ("Shop", 1, 1), ("Shop", 1, 1)]
+
+
+def test_page_ids_beyond_an_int_are_kept(spark, scratch):
+    fetched, *rules = _tables(spark)
+    large = fetched.withColumn("page_id", F.col("page_id") + 3_000_000_000)
+    report = crawl.finish_crawl(large, *rules, f"{scratch}/report")
+    assert sorted((r["source"], r["extracted"]) for r in report.collect()) == [("Other", 0), ("Shop", 1)]
+    written = crawl_files.read_json_by_source(spark, f"{scratch}/report/listings").collect()
+    assert [r["record_no"] for r in written] == [3_000_000_002]
