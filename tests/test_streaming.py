@@ -163,3 +163,18 @@ def test_stuck_runs_alert_once_across_restarts(spark, scratch):
         alerts = spark.read.parquet(out).collect()
         assert sorted((r["etl_id"], r["due_at"]) for r in alerts) == [
             (etl_id, start + dt.timedelta(minutes=m)) for etl_id, m in want.items()], size
+
+
+def test_runs_with_a_finish_event_before_their_start_are_not_stuck(spark, scratch):
+    """Made-up events of clocks that disagree, landing one by one; run 3 finishes after its alert."""
+    start = dt.datetime(2025, 3, 1, 10)
+    events = [(2, False, -1), (2, True, 0), (3, True, 1), (4, True, 40), (3, False, 41), (4, False, 42), (5, True, 90)]
+    source, out = f"{scratch}/early_finish", f"{scratch}/early_finish_alerts"
+    schema = "etl_id bigint, batch_id string, process_id int, is_start boolean, at timestamp_ntz"
+    for etl_id, is_start, minutes in events:
+        row = (etl_id, "b", 3, is_start, start + dt.timedelta(minutes=minutes))
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(source)
+    streams.stream_stuck_runs(spark, source, schema, out, f"{out}_cp", max_files=1).awaitTermination()
+    assert [r["etl_id"] for r in spark.read.parquet(out).collect()] == [3]
+    # Neither early nor late finish events are kept for good.
+    assert [r["etl_id"] for r in spark.read.parquet(f"{out}_cp_open/epoch={len(events) - 1}").collect()] == [5]

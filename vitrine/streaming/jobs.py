@@ -20,12 +20,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vitrine.functions.price import price_value
 from vitrine.operators import calendar as cal
@@ -150,61 +148,57 @@ def stream_run_log_totals(spark: SparkSession, source: str, schema, out_path: st
 
 # ------------------------------------------------------------ runs that do not finish
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+RUN_STATE = ("etl_id bigint, batch_id string, process_id bigint, start_time timestamp_ntz, due_at timestamp_ntz, "
+             "finished_at timestamp_ntz")
 
 
-def stuck_run_alerts(events: DataFrame, time_limit: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
-    """One row per stage run without a finish event ``time_limit`` after its start, from a stream in time order.
+def stuck_run_writer(out_path: str, open_path: str, time_limit: dt.timedelta = dt.timedelta(minutes=30)):
+    """The sink that alerts once for each stage run without a finish event ``time_limit`` after its start.
 
-    ``events``: etl_id, batch_id, process_id, is_start and at (timestamp_ntz).
-    Every running stage holds one small state with a timer for its due time.
-    The timer goes off once events later than that were read (to the next
-    batch, or at the end of a run over what is there), and the state goes with
-    the alert or the finish event, so a run alerts once at most.
+    Batches hold etl_id, batch_id, process_id, is_start and at (timestamp_ntz),
+    in time order. A run alerts once an event later than its due time was read.
+    Runs still undecided after batch N are written to ``<open_path>/epoch=N``,
+    and the next batch goes on from there, so a retried batch gives the same
+    tables. What is kept are the runs of the last ``time_limit`` and finish
+    events that came before their start, not the whole log.
     """
-    limit = time_limit // dt.timedelta(microseconds=1)
-
-    def follow(key, batches, state):
-        run, finished = (state.get if state.exists else None), None
-        if not state.hasTimedOut:
-            for batch in batches:
-                for event in batch.itertuples(index=False):
-                    if event.is_start:
-                        run = (event.micros, event.batch_id, event.process_id)
-                    else:
-                        finished = event.micros if finished is None else min(finished, event.micros)
-        if run is None:  # a finish event after the alert
-            return
-        due = run[0] + limit
-        late = state.hasTimedOut or (due // 1000 < state.getCurrentWatermarkMs() if finished is None else finished > due)
-        if late:
-            yield pd.DataFrame([(*key, *run, due)], columns=["etl_id", "started", "batch_id", "process_id", "due"])
-        if late or finished is not None:
-            if state.exists:
-                state.remove()
-        else:
-            state.update(run)
-            state.setTimeoutTimestamp(due // 1000)
-
-    # Clock times are followed as if in UTC, so that no change of clocks moves them. Rows as old as the
-    # watermark would be dropped, and the next batch may begin with the time the last one ended with.
-    micros = F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, at)")
-    timed = events.select("etl_id", "batch_id", F.col("process_id").cast("bigint").alias("process_id"), "is_start",
-                          micros.alias("micros"), F.timestamp_micros(micros).alias("event_time"))
-    alerts = timed.withWatermark("event_time", "1 millisecond").groupBy("etl_id").applyInPandasWithState(
-        follow, "etl_id bigint, started bigint, batch_id string, process_id bigint, due bigint",
-        "started bigint, batch_id string, process_id bigint", "append", GroupStateTimeout.EventTimeTimeout)
-    return alerts.select("etl_id", "batch_id", "process_id",
-                         F.expr(f"timestampadd(MICROSECOND, started, {EPOCH})").alias("start_time"),
-                         F.expr(f"timestampadd(MICROSECOND, due, {EPOCH})").alias("due_at"))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        process = F.col("process_id").cast("bigint").alias("process_id")
+        started = F.when(F.col("is_start"), F.struct("at", "batch_id", process))
+        events = batch.select("etl_id", started.alias("run"), F.when(~F.col("is_start"), F.col("at")).alias("finish"))
+        epochs = _epochs(spark, open_path, epoch_id)
+        if epochs:
+            kept = spark.read.schema(RUN_STATE).parquet(f"{open_path}/epoch={max(epochs)}")
+            run = F.when(F.col("start_time").isNotNull(), F.struct("start_time", "batch_id", "process_id"))
+            events = events.union(kept.select("etl_id", run, "finished_at"))
+        runs = events.groupBy("etl_id").agg(F.max("run").alias("run"), F.min("finish").alias("finished_at")).select(
+            "etl_id", "run.batch_id", "run.process_id", F.col("run.at").alias("start_time"),
+            (F.col("run.at") + F.lit(time_limit)).alias("due_at"), "finished_at")
+        in_time = F.coalesce(F.col("finished_at") <= F.col("due_at"), F.lit(False))
+        undecided = runs.filter(~in_time).persist()
+        newest = batch.agg(F.max("at")).first()[0]
+        late = F.coalesce(F.col("due_at") < F.lit(newest), F.lit(False))
+        upsert_batch_writer(out_path, ("etl_id",))(undecided.filter(late).drop("finished_at"), epoch_id)
+        # A finish event without a start belongs to a run that has alerted, or whose start is still to come.
+        alerted = spark.read.parquet(out_path).filter(F.col("epoch") < epoch_id).select("etl_id")
+        waiting = undecided.filter(~late)
+        waiting.filter("start_time IS NOT NULL").union(
+            waiting.filter("start_time IS NULL").join(alerted, "etl_id", "left_anti")
+        ).write.mode("overwrite").parquet(f"{open_path}/epoch={epoch_id}")
+        undecided.unpersist()
+
+    return write
 
 
 def stream_stuck_runs(spark: SparkSession, source: str, schema, out_path: str, checkpoint: str,
                       time_limit: dt.timedelta = dt.timedelta(minutes=30), max_files: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Write alerts to ``out_path`` while run events land in ``source``, in time order."""
-    alerts = stuck_run_alerts(read_stream(spark, source, schema, max_files=max_files), time_limit)
-    return _run(alerts, upsert_batch_writer(out_path, ("etl_id",)), checkpoint, available_now=available_now)
+    events = read_stream(spark, source, schema, max_files=max_files)
+    return _run(events, stuck_run_writer(out_path, f"{checkpoint}_open", time_limit), checkpoint,
+                available_now=available_now)
 
 
 # ------------------------------------------------------------ hourly prices
@@ -258,12 +252,8 @@ def dimension_batch_writer(dims_path: str, initial_dim: str, quarantine_path: st
     """
 
     def previous(spark: SparkSession, epoch_id: int) -> DataFrame:
-        if _exists(spark, dims_path):
-            epochs = [int(name.split("=", 1)[1]) for name in _list(spark, dims_path)
-                      if name.startswith("epoch=") and int(name.split("=", 1)[1]) < epoch_id]
-            if epochs:
-                return spark.read.parquet(f"{dims_path}/epoch={max(epochs)}")
-        return spark.read.parquet(initial_dim)
+        epochs = _epochs(spark, dims_path, epoch_id)
+        return spark.read.parquet(f"{dims_path}/epoch={max(epochs)}" if epochs else initial_dim)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -288,6 +278,12 @@ def _list(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in p.getFileSystem(conf).listStatus(p)]
 
 
+def _epochs(spark: SparkSession, path: str, before: int) -> list[int]:
+    """The batches earlier than ``before`` that have their folder below ``path``."""
+    names = _list(spark, path) if _exists(spark, path) else []
+    return [n for n in (int(name.split("=", 1)[1]) for name in names if name.startswith("epoch=")) if n < before]
+
+
 def current_dimension_version(spark: SparkSession, dims_path: str, initial_dim: str) -> DataFrame:
     epochs = [int(n.split("=", 1)[1]) for n in _list(spark, dims_path) if n.startswith("epoch=")] \
         if _exists(spark, dims_path) else []
