@@ -178,3 +178,19 @@ def test_runs_with_a_finish_event_before_their_start_are_not_stuck(spark, scratc
     assert [r["etl_id"] for r in spark.read.parquet(out).collect()] == [3]
     # Neither early nor late finish events are kept for good.
     assert [r["etl_id"] for r in spark.read.parquet(f"{out}_cp_open/epoch={len(events) - 1}").collect()] == [5]
+
+
+def test_staged_days_have_few_files(spark, scratch):
+    """Made-up records of two days, read by a stream whose shuffles have many partitions."""
+    t = dt.datetime(2025, 3, 5)
+    rows = [listing(f"shop_2025030{day}_090000.json", i, f"P{i}", "1.000đ", f"{day}/3/2025", t)
+            for day in (1, 2) for i in range(60)]
+    land(spark, f"{scratch}/many", [rows])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        streams.stream_listings_to_staging(spark, f"{scratch}/many", spark.read.parquet(f"{scratch}/many").schema,
+                                           f"{scratch}/few", f"{scratch}/few_cp", RUN).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    staged = spark.read.parquet(f"{scratch}/few")
+    assert staged.count() == 120 and len(staged.inputFiles()) == 2

@@ -85,19 +85,26 @@ def staging_batch_writer(out_path: str, junk_path: str, counts_path: str, run_ti
                          F.count("*").alias("rows_read"))
         junk.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite") \
             .parquet(f"{counts_path}/epoch={epoch_id}")
-        first = batch.groupBy(*RECORD_KEY).agg(
-            F.min_by(F.struct(*[c for c in batch.columns if c not in RECORD_KEY]), F.struct("loaded_at")).alias("_r")
-        ).select(*RECORD_KEY, "_r.*").withColumn("_day", file_day(F.col("file_name")))
         # Stated, since a table that has had no rows yet shows no schema.
         keys = T.StructType([*(batch.schema[c] for c in RECORD_KEY), T.StructField("file_day", T.StringType())])
-        for path in (out_path, junk_path):
-            if _exists(spark, path):
-                days = [r[0] for r in batch.select(file_day(F.col("file_name"))).distinct().collect()]
+        written = [path for path in (out_path, junk_path) if _exists(spark, path)]
+        days = [r[0] for r in batch.select(file_day(F.col("file_name"))).distinct().collect()] if written else []
+
+        def first_landings(rows: DataFrame) -> DataFrame:
+            first = rows.groupBy(*RECORD_KEY).agg(
+                F.min_by(F.struct(*[c for c in rows.columns if c not in RECORD_KEY]), F.struct("loaded_at")).alias("_r")
+            ).select(*RECORD_KEY, "_r.*")
+            for path in written:
                 done = spark.read.schema(keys).parquet(path).filter(F.col("file_day").isin(days)).select(*RECORD_KEY)
                 first = first.join(done, list(RECORD_KEY), "left_anti")
-        first.filter(staging.is_junk_name("product_name")).select(*RECORD_KEY, F.col("_day").alias("file_day")) \
-            .write.mode("append").partitionBy("file_day").parquet(junk_path)
-        staging.stage_listings(first, run_time).withColumn("file_day", file_day(F.col("file_name"))) \
+            return first
+
+        # Only what tells junk is shuffled for it. Rows are dealt by day, so that a day has few files.
+        staged = staging.stage_listings(first_landings(batch), run_time)
+        first_landings(batch.select(*RECORD_KEY, "loaded_at", staging.is_junk_name("product_name").alias("_junk"))) \
+            .filter("_junk").select(*RECORD_KEY, file_day(F.col("file_name")).alias("file_day")) \
+            .hint("rebalance", "file_day").write.mode("append").partitionBy("file_day").parquet(junk_path)
+        staged.withColumn("file_day", file_day(F.col("file_name"))).hint("rebalance", "file_day") \
             .write.mode("append").partitionBy("file_day").parquet(out_path)
 
     return write
